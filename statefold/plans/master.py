@@ -74,21 +74,20 @@ def county_fips_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- side members
 
-def keyed_lines(spark: SparkSession, data_dir: str, member: Member, exports_sel: DataFrame) -> DataFrame:
-    """Distinct lines of ``member`` in the selected exports where it has a state_id column."""
+def keyed_lines(rows: DataFrame, member: Member, exports_sel: DataFrame) -> DataFrame:
+    """Lines of ``member`` in the selected exports where it has a state_id column, keyed."""
     keyed_exports = exports_sel.where(~F.col(f"keyless_{member.name}")).select("export_id")
-    rows = table(spark, data_dir, member.table)
     return with_state_key(rows.join(keyed_exports, "export_id", "left_semi"))
 
 
-def first_lines(spark: SparkSession, data_dir: str, member: Member, exports_sel: DataFrame) -> DataFrame:
+def first_lines(rows: DataFrame, member: Member, exports_sel: DataFrame) -> DataFrame:
     """Per (export_id, state_key) the member line with the smallest row_ord, cleaned.
 
     Later lines never fill gaps in the first one. ``min_by`` combines
     map-side, so the hot state is reduced per partition before the shuffle.
     """
     raws = sorted({raw for _, raw, _ in member.fields})
-    lines = keyed_lines(spark, data_dir, member, exports_sel).select("export_id", "state_key", "row_ord", *raws)
+    lines = keyed_lines(rows, member, exports_sel).select("export_id", "state_key", "row_ord", *raws)
     first = lines.groupBy("export_id", "state_key").agg(
         F.min_by(F.struct(*raws), F.col("row_ord")).alias("_first")
     )
@@ -111,16 +110,18 @@ def spine_rows_per_export(exports_sel: DataFrame, spine: DataFrame) -> DataFrame
     return expanded.join(side, "ID")
 
 
-def build_master(spark: SparkSession, data_dir: str, exports_sel: DataFrame) -> DataFrame:
+def build_master(county: DataFrame, exports_sel: DataFrame, member_rows: dict[str, DataFrame]) -> DataFrame:
     """Master rows (export_id + the 26 columns) for each export in ``exports_sel``.
 
-    ``exports_sel`` comes from :func:`export_entries` (it carries the keyless flags).
+    ``exports_sel`` has export_id and the ``keyless_<member>`` flags (as from
+    :func:`export_entries`); ``member_rows`` maps member name to its landed
+    lines (export_id, row_ord, state_id and the raw field columns).
     """
     exports_sel = exports_sel.select("export_id", *[f"keyless_{m.name}" for m in MEMBERS])
-    spine = county_spine(table(spark, data_dir, "county_lookup"))
+    spine = county_spine(county)
     out = spine_rows_per_export(exports_sel, spine)
     for m in MEMBERS:
-        first = first_lines(spark, data_dir, m, exports_sel).withColumnRenamed("state_key", "State_ID")
+        first = first_lines(member_rows[m.name], m, exports_sel).withColumnRenamed("state_key", "State_ID")
         out = out.join(first, ["export_id", "State_ID"], "left")
     projected = {}
     for m in MEMBERS:
@@ -134,15 +135,24 @@ def build_master(spark: SparkSession, data_dir: str, exports_sel: DataFrame) ->
     return out.select("export_id", *cols)
 
 
+def landed_members(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {m.name: table(spark, data_dir, m.table) for m in MEMBERS}
+
+
+def build_master_from_tables(spark: SparkSession, data_dir: str, exports_sel: DataFrame) -> DataFrame:
+    county = table(spark, data_dir, "county_lookup")
+    return build_master(county, exports_sel, landed_members(spark, data_dir))
+
+
 def regional_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 26-column master table for each source's newest complete export."""
     newest = newest_complete_per_source(table(spark, data_dir, "exports"))
-    return build_master(spark, data_dir, newest)
+    return build_master_from_tables(spark, data_dir, newest)
 
 
 def regional_master_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master table for every complete landed export (a backfill)."""
-    return build_master(spark, data_dir, complete_exports(table(spark, data_dir, "exports")))
+    return build_master_from_tables(spark, data_dir, complete_exports(table(spark, data_dir, "exports")))
 
 
 # ----------------------------------------------------------- per-line views
@@ -262,7 +272,7 @@ def _state_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     base = exports_sel.select("export_id", F.explode(ids).alias("_k")).join(F.broadcast(states) if n <= SPINE_BROADCAST_MAX_ROWS else states, "_k")
     for m in MEMBERS:
         present = (
-            keyed_lines(spark, data_dir, m, exports_sel).select("export_id", F.col("state_key").alias("State_ID"))
+            keyed_lines(table(spark, data_dir, m.table), m, exports_sel).select("export_id", F.col("state_key").alias("State_ID"))
             .dropDuplicates().withColumn(f"has_{m.name}", F.lit(True))
         )
         base = base.join(present, ["export_id", "State_ID"], "left").fillna(False, [f"has_{m.name}"])
@@ -299,7 +309,7 @@ def master_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = complete_exports(table(spark, data_dir, "exports"))
     order = Window.partitionBy("source").orderBy(F.desc("export_month"), F.desc("landed_at"), F.desc("export_id"))
     ranked = complete.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= 2)
-    master = build_master(spark, data_dir, ranked).join(
+    master = build_master_from_tables(spark, data_dir, ranked).join(
         ranked.select("export_id", "source", "_rank"), "export_id"
     )
     compared = [c for c in MASTER_COLUMNS if c != "ID"]
