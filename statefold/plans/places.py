@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statefold.functions import responses as R
+from statefold.functions.render import integer_text, render_doubles
 from statefold.operators.relational import distinct_by, pick_by_key
 from statefold.operators.skew import salted_lookup_join
+from statefold.sources.sinks import write_csv
 from statefold.tables import table
 
 _BY_LATEST = [F.col("fetched_at"), F.col("response_id")]
@@ -137,14 +139,23 @@ def _usable_flat(details: DataFrame, with_ratings: bool) -> DataFrame:
     return latest.select("place_id", *R.flatten_details(F.col("_v"), with_ratings))
 
 
-def top_place_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every query: up to five matched places with their details, as 11 flat columns."""
-    hits = kept_hits(table(spark, data_dir, "search_responses"))
-    flat = _usable_flat(table(spark, data_dir, "details_responses"), True)
+def matches_from(search: DataFrame, details: DataFrame) -> DataFrame:
+    """Top-five matches from search and details responses (any number per query or place).
+
+    Only each query's and each place's latest response counts, so the input
+    may be the stored history or an already-reduced latest view.
+    """
+    hits = kept_hits(search)
+    flat = _usable_flat(details, True)
     joined = salted_lookup_join(hits, flat, "place_id", "inner", salt_by=["query_id", "rank"])
     return joined.select("query_id", "rank", *R.place_columns())
 
 
+def top_place_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every query: up to five matched places with their details, as 11 flat columns."""
+    return matches_from(table(spark, data_dir, "search_responses"), table(spark, data_dir, "details_responses"))
+
+
 def best_place_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every query: details of its first search hit only, as 9 flat columns."""
     first = kept_hits(table(spark, data_dir, "search_responses"), 1)
@@ -289,3 +300,37 @@ def details_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.select(
         "column_name", "total_rows", (F.col("total_rows") - F.col("missing")).alias("filled"), "missing"
     )
+
+
+# ------------------------------------------------------------ CSV exports
+
+# Header names of the exported place files, where they differ from the columns.
+CSV_HEADERS = {
+    "Place_ID": "Place ID",
+    "Total_Ratings": "Total Ratings",
+    "Business_Status": "Business Status",
+}
+
+
+def render_places(df: DataFrame) -> DataFrame:
+    """Place rows as export text: numbers as shortest decimals, missing numbers as 'N/A'."""
+    doubles = [c for c in ("Rating", "Latitude", "Longitude") if c in df.columns]
+    out = render_doubles(df, doubles)
+    if "Total_Ratings" in df.columns:
+        out = out.withColumn("Total_Ratings", integer_text(F.col("Total_Ratings")))
+    return out
+
+
+def places_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-five place rows as the text users receive in the CSV export."""
+    return render_places(top_place_matches(spark, data_dir))
+
+
+def best_match_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-match place rows as the text users receive in the CSV export."""
+    return render_places(best_place_match(spark, data_dir))
+
+
+def write_places_csv(rendered: DataFrame, path: str) -> bool:
+    """Write rendered place rows as the headered CSV export (nothing when there are no rows)."""
+    return write_csv(rendered, path, CSV_HEADERS)
