@@ -3,4 +3,6 @@
 Each ``<name>.sql`` runs over views named like the landed tables.
 """
 
-ORACLES = ()
+from pathlib import Path
+
+ORACLES = tuple(sorted(p.stem for p in Path(__file__).parent.glob("*.sql")))
