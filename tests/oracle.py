@@ -47,8 +47,8 @@ def multiset(rows, digits: int = 6) -> Counter:
 
 def assert_same(spark_df, data_dir: str, name: str, digits: int = 6) -> int:
     cols, expected = oracle_rows(data_dir, name)
-    got = [tuple(r) for r in spark_df.select(*[spark_df[c] for c in cols]).collect()] if cols == spark_df.columns else None
     assert cols == spark_df.columns, f"{name}: columns {spark_df.columns} != oracle {cols}"
+    got = [tuple(r) for r in spark_df.collect()]
     a, b = multiset(got, digits), multiset(expected, digits)
     if a != b:
         extra, missing = a - b, b - a
