@@ -28,16 +28,18 @@ def _shortest_scientific(c: Column) -> Column:
     """
     forms = [F.format_string(f"%.{k - 1}e", c) for k in (15, 16)]
     longest = F.format_string("%.16e", c)
-    return (
+    finite = c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
+    return F.when(
+        finite,
         F.when(forms[0].try_cast("double") == c, forms[0])
         .when(forms[1].try_cast("double") == c, forms[1])
-        .otherwise(longest)
+        .otherwise(longest),
     )
 
 
 def _digits_and_exponent(sci: Column) -> tuple[Column, Column, Column]:
     mantissa = F.substring_index(sci, "e", 1)
-    exp = F.substring_index(sci, "e", -1).cast("int")
+    exp = F.substring_index(sci, "e", -1).try_cast("int")
     digits = F.regexp_replace(F.regexp_replace(mantissa, r"[-.]", ""), "0+$", "")
     digits = F.when(digits == "", F.lit("0")).otherwise(digits)
     return mantissa.startswith("-"), digits, exp

@@ -18,7 +18,11 @@ from statefold.operators.skew import salted_lookup_join
 from statefold.sources.sinks import write_csv
 from statefold.tables import table
 
-_BY_LATEST = [F.col("fetched_at"), F.col("response_id")]
+
+
+def _by_latest() -> list[Column]:
+    """Order of stored responses: latest fetch, then greatest response id."""
+    return [F.col("fetched_at"), F.col("response_id")]
 
 
 # ------------------------------------------------------------------ searches
@@ -35,7 +39,7 @@ def kind_of() -> Column:
 def latest_search(search: DataFrame) -> DataFrame:
     """Each query's latest stored search response, parsed (column ``_v``)."""
     cols = ["query_id", "response_id", "fetched_at", "http_status", "failure_kind", "body"]
-    return with_parsed(pick_by_key(search.select(*cols), ["query_id"], _BY_LATEST))
+    return with_parsed(pick_by_key(search.select(*cols), ["query_id"], _by_latest()))
 
 
 def ok_searches(search: DataFrame) -> DataFrame:
@@ -111,7 +115,7 @@ def kept_hits(search: DataFrame, limit: int = R.TOP_N) -> DataFrame:
 def latest_details(details: DataFrame) -> DataFrame:
     """Each place's latest stored details response, parsed, with ``usable``."""
     cols = ["place_id", "response_id", "fetched_at", "http_status", "failure_kind", "body"]
-    latest = with_parsed(pick_by_key(details.select(*cols), ["place_id"], _BY_LATEST))
+    latest = with_parsed(pick_by_key(details.select(*cols), ["place_id"], _by_latest()))
     return latest.withColumn("usable", R.details_usable(F.col("http_status"), F.col("body"), F.col("_v")))
 
 
