@@ -327,3 +327,14 @@ def master_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("source", "ID", "newest_export_id", "previous_export_id", changed.alias("changed_columns")).where(
         F.size("changed_columns") > 0
     )
+
+
+def master_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, type and null/non-null counts of every column of the published master table.
+
+    The same figures :func:`statefold.sources.sinks.publish_snapshot` records
+    while it writes the snapshot, here as a query of their own.
+    """
+    from statefold.sources.sinks import null_profile
+
+    return null_profile(regional_master(spark, data_dir))
