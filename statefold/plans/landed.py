@@ -33,37 +33,58 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _row_hashes(cols: list[str]):
+    """Two independent hashes of a whole row; each value is preceded by its null flag,
+    so ('a', null) and (null, 'a') differ."""
+    parts = [x for c in cols for x in (F.col(c).isNull(), F.col(c))]
+    return F.xxhash64(*parts), F.hash(*parts)
+
+
 def duplicate_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Member lines landed more than once, and whether all copies are identical."""
+    """Member lines landed more than once, and whether all copies are identical.
+
+    One aggregation per table, combined map-side: copies are compared through
+    a 64-bit and a 32-bit hash of the whole row (min equals max for both), so
+    the text itself is never shuffled.
+    """
     parts = []
     for m in MEMBERS:
         rows = table(spark, data_dir, m.table)
-        dup_keys = rows.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-        dups = rows.join(dup_keys.select(*KEY_COLUMNS), list(KEY_COLUMNS), "left_semi")
-        whole = F.struct(*[F.col(c) for c in rows.columns if c not in KEY_COLUMNS])
-        agg = dups.groupBy(*KEY_COLUMNS).agg(
-            F.count(F.lit(1)).alias("copies"), F.min(whole).alias("_lo"), F.max(whole).alias("_hi")
+        h1, h2 = _row_hashes([c for c in rows.columns if c not in KEY_COLUMNS])
+        agg = rows.select(*KEY_COLUMNS, h1.alias("_h1"), h2.alias("_h2")).groupBy(*KEY_COLUMNS).agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min("_h1").alias("_lo1"), F.max("_h1").alias("_hi1"),
+            F.min("_h2").alias("_lo2"), F.max("_h2").alias("_hi2"),
         )
-        parts.append(agg.select(
+        parts.append(agg.where(F.col("copies") > 1).select(
             F.lit(m.table).alias("source_table"), *KEY_COLUMNS, "copies",
-            F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
+            ((F.col("_lo1") == F.col("_hi1")) & (F.col("_lo2") == F.col("_hi2"))).alias("identical"),
         ))
     return _union_all(parts)
 
 
+def _cell_class(c: str):
+    """0 present, 1 null, 2 empty, 3 null token: one byte per cell instead of the text."""
+    v = F.col(c)
+    return (
+        F.when(v.isNull(), F.lit(1)).when(v == "", F.lit(2)).when(T.is_token(v), F.lit(3)).otherwise(F.lit(0))
+    ).cast("tinyint").alias(c)
+
+
 def landed_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per landed column: distinct lines, and how many cells are null, empty or a null token."""
+    """Per landed column: distinct lines, and how many cells are null, empty or a null token.
+
+    Cells are reduced to a one-byte class before copies are dropped, so the
+    de-duplicating shuffle moves keys and classes, not the text.
+    """
     parts = []
     for m in MEMBERS:
-        rows = distinct_by(table(spark, data_dir, m.table), KEY_COLUMNS)
-        cols = _text_columns(rows)
+        raw = table(spark, data_dir, m.table)
+        cols = _text_columns(raw)
+        rows = distinct_by(raw.select(*KEY_COLUMNS, *[_cell_class(c) for c in cols]), KEY_COLUMNS)
         aggs = [F.count(F.lit(1)).alias("lines")]
         for c in cols:
-            aggs += [
-                F.count_if(F.col(c).isNull()).alias(f"{c}__null"),
-                F.count_if(F.col(c) == "").alias(f"{c}__empty"),
-                F.count_if(T.is_token(F.col(c))).alias(f"{c}__token"),
-            ]
+            aggs += [F.count_if(F.col(c) == k).alias(f"{c}__{name}") for k, name in ((1, "null"), (2, "empty"), (3, "token"))]
         wide = rows.agg(*aggs)
         per_col = [
             F.struct(

@@ -31,3 +31,23 @@ def test_drop_and_conform_are_case_exact(spark):
     df = spark.createDataFrame([(1, 2, 3)], "Code int, budget int, `State ID` int")
     assert drop_if_present(df, ["code", "budget"]).columns == ["Code", "State ID"]
     assert conform_schema(df, ["State ID", "Extra"], "Not Specified").first().asDict() == {"State ID": 3, "Extra": "Not Specified"}
+
+
+def test_duplicate_lines_detect_differing_copies(spark, scratch):
+    from statefold.plans.landed import duplicate_landed_lines
+
+    # Made-up landed lines: key (1, 1) has identical copies, (1, 2) differs only in where the null is.
+    cols = "export_id bigint, row_ord bigint, state_id string, first_name string, last_name string, organization_name string, " \
+           "phone string, email string, website_url string, address string, city string, zip string"
+    contact = spark.createDataFrame(
+        [(1, 1, "5", "a", None, "o", "p", "e", "w", "ad", "c", "z")] * 3
+        + [(1, 2, "5", "a", None, "o", "p", "e", "w", "ad", "c", "z"), (1, 2, "5", None, "a", "o", "p", "e", "w", "ad", "c", "z")]
+        + [(1, 3, "5", "x", "y", "o", "p", "e", "w", "ad", "c", "z")],
+        cols,
+    )
+    program = spark.createDataFrame([], "export_id bigint, row_ord bigint, state_id string, name string")
+    info = spark.createDataFrame([], "export_id bigint, row_ord bigint, state_id string, history string")
+    for name, df in (("contact_rows", contact), ("program_rows", program), ("state_info_rows", info)):
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    got = sorted((r.row_ord, r.copies, r.identical) for r in duplicate_landed_lines(spark, scratch).collect())
+    assert got == [(1, 3, True), (2, 2, False)]
