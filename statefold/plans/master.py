@@ -27,7 +27,7 @@ from statefold.tables import table
 
 # The county spine is a fixed reference list (about 1,400 rows). It is
 # broadcast only while its counted size stays under this bound.
-SPINE_BROADCAST_MAX_ROWS = 1_000_000
+SPINE_BROADCAST_MAX_ROWS = 200_000
 
 
 # ---------------------------------------------------------------- county list
