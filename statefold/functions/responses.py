@@ -165,3 +165,21 @@ def request_params(params: Column) -> Column:
     kept = F.map_filter(F.coalesce(params, F.create_map().cast("map<string,string>")), lambda k, v: k != "key")
     pairs = F.transform(F.map_entries(kept), lambda e: F.concat(e["key"], F.lit("="), F.coalesce(e["value"], F.lit(""))))
     return F.array_sort(pairs)
+
+
+def merge_params(defaults: Column, extra: Column) -> Column:
+    """Request parameters: ``defaults`` overridden by the caller's ``extra`` (both map<string,string>).
+
+    ``map_concat`` would fail on a key present in both, so the maps are zipped
+    and the caller's value wins wherever it is given.
+    """
+    empty = F.create_map().cast("map<string,string>")
+    return F.map_zip_with(
+        F.coalesce(defaults, empty), F.coalesce(extra, empty),
+        lambda k, base, caller: F.coalesce(caller, base),
+    )
+
+
+def details_fields(mask: Column) -> Column:
+    """The field mask sent with a details request: the default fields when none (null or '') is given."""
+    return F.when(mask.isNull() | (mask == ""), F.lit(DEFAULT_DETAILS_FIELDS)).otherwise(mask)

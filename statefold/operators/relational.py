@@ -70,3 +70,8 @@ def drop_if_present(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Drop listed columns by exact, case-sensitive name (``DataFrame.drop`` ignores case)."""
     gone = set(names)
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in gone])
+
+
+def ordered_head(df: DataFrame, order_col: str, n: int) -> DataFrame:
+    """The first ``n`` rows in ``order_col`` order (a top-n that keeps input order)."""
+    return df.orderBy(order_col).limit(n)
