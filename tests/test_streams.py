@@ -61,3 +61,19 @@ def test_stream_results_equal_batch_results(spark, data_root):
     data_dir = str(data_root / "odd")
     assert sorted(jobs.stream_top_place_matches(spark, data_dir).collect()) == sorted(top_place_matches(spark, data_dir).collect())
     assert sorted(jobs.stream_latest_archive(spark, data_dir).collect()) == sorted(latest_archive_per_source(spark, data_dir).collect())
+
+
+def test_hourly_kind_counts_over_several_epochs(spark, data_root, scratch):
+    from statefold.functions import responses as R
+
+    src = str(data_root / "odd")
+    files = _land(src, "search_responses", scratch + "/data", 3)
+    # The first part lands again later, so every one of its responses arrives twice.
+    _write(files + [(files[0][0].replace("part-000", "part-500"), files[0][1])])
+    got = jobs.stream_search_kind_counts(spark, scratch + "/data", root=scratch + "/streams")
+    rows = spark.read.parquet(f"{src}/search_responses.parquet").dropDuplicates(["response_id"])
+    parsed = rows.withColumn("_v", R.parse_body(F.col("body")))
+    kind = R.response_kind(F.col("failure_kind"), F.col("http_status"), F.col("body"), F.col("_v"))
+    expected = parsed.groupBy(R.utc_hour(F.col("fetched_at")).alias("window_start"), kind.alias("kind")).agg(
+        F.count(F.lit(1)).alias("responses"))
+    assert sorted(got.collect()) == sorted(expected.collect())
