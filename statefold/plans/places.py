@@ -155,6 +155,38 @@ def matches_from(search: DataFrame, details: DataFrame) -> DataFrame:
     return joined.select("query_id", "rank", *R.place_columns())
 
 
+def search_summary(search: DataFrame) -> DataFrame:
+    """Each stored search response reduced to what matching needs: ok and its kept top-five hits."""
+    parsed = with_parsed(search.select("query_id", "response_id", "fetched_at", "http_status", "failure_kind", "body"))
+    ok = R.search_ok(F.col("failure_kind"), F.col("http_status"), F.col("body"), F.col("_v"))
+    top = F.transform(
+        F.slice(R.results_array(F.col("_v")), 1, R.TOP_N),
+        lambda h, i: F.struct((i + 1).cast("bigint").alias("rank"), R.vget(h, "$.place_id", "string").alias("place_id")),
+    )
+    kept = F.filter(top, lambda h: R.present_id(h["place_id"]))
+    return parsed.select("query_id", "response_id", "fetched_at", ok.alias("ok"), F.when(ok, kept).alias("hits"))
+
+
+def details_summary(details: DataFrame) -> DataFrame:
+    """Each stored details response reduced to usable and its flattened place columns."""
+    parsed = with_parsed(details.select("place_id", "response_id", "fetched_at", "http_status", "body"))
+    usable = R.details_usable(F.col("http_status"), F.col("body"), F.col("_v"))
+    return parsed.select(
+        "place_id", "response_id", "fetched_at", usable.alias("usable"),
+        F.struct(*R.flatten_details(F.col("_v"))).alias("flat"),
+    )
+
+
+def matches_from_summaries(latest_search: DataFrame, latest_details: DataFrame) -> DataFrame:
+    """Top-five matches from each query's latest search summary and each place's latest details summary."""
+    hits = latest_search.where("ok").select("query_id", F.explode("hits").alias("_h")).select(
+        "query_id", "_h.rank", "_h.place_id"
+    )
+    flat = latest_details.where("usable").select("place_id", "flat.*")
+    joined = salted_lookup_join(hits, flat, "place_id", "inner", salt_by=["query_id", "rank"])
+    return joined.select("query_id", "rank", *R.place_columns())
+
+
 def top_place_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every query: up to five matched places with their details, as 11 flat columns."""
     return matches_from(table(spark, data_dir, "search_responses"), table(spark, data_dir, "details_responses"))

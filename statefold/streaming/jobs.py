@@ -189,12 +189,9 @@ def stream_latest_archive(spark: SparkSession, data_dir: str, root: str | None =
     )
 
 
-_RESPONSE_STRUCT = "struct<response_id:bigint,fetched_at:timestamp,http_status:int,failure_kind:string,body:string>"
-
-
-def _latest_response_stream(responses: DataFrame, key: str) -> DataFrame:
-    value = F.struct("response_id", "fetched_at", "http_status", "failure_kind", "body")
-    return responses.groupBy(key).agg(
+def _latest_summary_stream(summaries: DataFrame, key: str) -> DataFrame:
+    value = F.struct(*[c for c in summaries.columns if c != key])
+    return summaries.groupBy(key).agg(
         F.max_by(value, F.struct(F.col("fetched_at"), F.col("response_id"))).alias("_r")
     )
 
@@ -202,12 +199,21 @@ def _latest_response_stream(responses: DataFrame, key: str) -> DataFrame:
 def stream_top_place_matches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Top-five place matches kept current as search and details responses stream in.
 
-    Two streams keep the latest response per query and per place; the
+    Each response is parsed once on arrival and reduced to what matching
+    needs (kept hits of a search; usable flag and flat columns of details),
+    so the state holds one small summary per query and per place. The
     matches are then derived from those two current views.
     """
     base = root or _fresh(spark)
-    search_stream = _latest_response_stream(read_stream(spark, data_dir, "search_responses"), "query_id")
-    details_stream = _latest_response_stream(read_stream(spark, data_dir, "details_responses"), "place_id")
-    search = _run(spark, "latest_search", search_stream, ["query_id"], f"query_id bigint, _r {_RESPONSE_STRUCT}", base)
-    details = _run(spark, "latest_details", details_stream, ["place_id"], f"place_id string, _r {_RESPONSE_STRUCT}", base)
-    return places.matches_from(search.select("query_id", "_r.*"), details.select("place_id", "_r.*"))
+    search = places.search_summary(read_stream(spark, data_dir, "search_responses"))
+    details = places.details_summary(read_stream(spark, data_dir, "details_responses"))
+    search_schema = "query_id bigint, _r " + _struct_ddl(search, "query_id")
+    details_schema = "place_id string, _r " + _struct_ddl(details, "place_id")
+    latest_search = _run(spark, "latest_search", _latest_summary_stream(search, "query_id"), ["query_id"], search_schema, base)
+    latest_details = _run(spark, "latest_details", _latest_summary_stream(details, "place_id"), ["place_id"], details_schema, base)
+    return places.matches_from_summaries(latest_search.select("query_id", "_r.*"), latest_details.select("place_id", "_r.*"))
+
+
+def _struct_ddl(df: DataFrame, key: str) -> str:
+    fields = [f for f in df.schema.fields if f.name != key]
+    return "struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in fields) + ">"
