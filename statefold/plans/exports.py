@@ -15,14 +15,16 @@ def export_entries(exports: DataFrame) -> DataFrame:
 
     Columns: export_id, source, href, export_month, landed_at (latest), members,
     keyless_members (of the latest entry), times_logged, first_landed_at,
-    complete (all required members loaded) and ``keyless_<member>`` flags, true
-    when any entry of the export lists that member as keyless.
+    complete (all required members loaded) and ``keyless_<member>``: how many
+    entries of the export list that member as keyless (0 means it has a
+    state_id column). A count rather than a flag, so that ``== 0`` stays a
+    comparison Spark can use to prune partitions of the member tables.
     """
     latest = F.max_by(
         F.struct("source", "href", "export_month", "landed_at", "members", "keyless_members"),
         F.col("landed_at"),
     )
-    flags = [F.bool_or(F.array_contains("keyless_members", m.file)).alias(f"keyless_{m.name}") for m in MEMBERS]
+    flags = [F.count_if(F.array_contains("keyless_members", m.file)).alias(f"keyless_{m.name}") for m in MEMBERS]
     agg = exports.groupBy("export_id").agg(
         latest.alias("_latest"),
         F.count(F.lit(1)).alias("times_logged"),
@@ -40,7 +42,7 @@ def export_entries(exports: DataFrame) -> DataFrame:
 
 def complete_exports(exports: DataFrame) -> DataFrame:
     """Exports whose latest entry lists all three required members."""
-    return export_entries(exports).where("complete")
+    return export_entries(exports).where(F.col("complete") == F.lit(True))
 
 
 def newest_complete_per_source(exports: DataFrame) -> DataFrame:

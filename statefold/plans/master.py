@@ -76,7 +76,10 @@ def county_fips_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_lines(rows: DataFrame, member: Member, exports_sel: DataFrame) -> DataFrame:
     """Lines of ``member`` in the selected exports where it has a state_id column, keyed."""
-    keyed_exports = exports_sel.where(~F.col(f"keyless_{member.name}")).select("export_id")
+    # Written as an integer comparison, which Spark keeps as a selective
+    # predicate, so member tables partitioned by export_id are pruned to the
+    # selected exports at run time (dynamic partition pruning).
+    keyed_exports = exports_sel.where(F.col(f"keyless_{member.name}") == F.lit(0)).select("export_id")
     return with_state_key(rows.join(keyed_exports, "export_id", "left_semi"))
 
 
@@ -113,8 +116,8 @@ def spine_rows_per_export(exports_sel: DataFrame, spine: DataFrame) -> DataFrame
 def build_master(county: DataFrame, exports_sel: DataFrame, member_rows: dict[str, DataFrame]) -> DataFrame:
     """Master rows (export_id + the 26 columns) for each export in ``exports_sel``.
 
-    ``exports_sel`` has export_id and the ``keyless_<member>`` flags (as from
-    :func:`export_entries`); ``member_rows`` maps member name to its landed
+    ``exports_sel`` has export_id and the ``keyless_<member>`` counts (as from
+    :func:`export_entries`; above 0 means keyless); ``member_rows`` maps member name to its landed
     lines (export_id, row_ord, state_id and the raw field columns).
     """
     exports_sel = exports_sel.select("export_id", *[f"keyless_{m.name}" for m in MEMBERS])
@@ -127,7 +130,7 @@ def build_master(county: DataFrame, exports_sel: DataFrame, member_rows: dict[st
     for m in MEMBERS:
         for out_col, _, how in m.fields:
             projected[out_col] = (
-                F.when(F.col(f"keyless_{m.name}"), keyless_value(how))
+                F.when(F.col(f"keyless_{m.name}") > 0, keyless_value(how))
                 .otherwise(F.coalesce(F.col(out_col), unmatched_value(how)))
                 .alias(out_col)
             )
@@ -180,7 +183,7 @@ def _all_exports_keyless(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _member_lines_unless_keyless(spark: SparkSession, data_dir: str, member: Member) -> DataFrame:
     """Distinct lines of a member, leaving out exports that log the member as keyless."""
-    keyless = _all_exports_keyless(spark, data_dir).where(F.col(f"keyless_{member.name}")).select("export_id")
+    keyless = _all_exports_keyless(spark, data_dir).where(F.col(f"keyless_{member.name}") > 0).select("export_id")
     rows = table(spark, data_dir, member.table).join(keyless, "export_id", "left_anti")
     return with_state_key(distinct_by(rows, ["export_id", "row_ord"]))
 
@@ -202,7 +205,7 @@ def bad_side_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member lines whose state id is missing or not a number; they all collapse onto key -1."""
     parts = []
     for m in MEMBERS:
-        keyless = _all_exports_keyless(spark, data_dir).where(F.col(f"keyless_{m.name}")).select("export_id")
+        keyless = _all_exports_keyless(spark, data_dir).where(F.col(f"keyless_{m.name}") > 0).select("export_id")
         rows = table(spark, data_dir, m.table).select("export_id", "row_ord", "state_id")
         bad = rows.where(T.parse_number(F.col("state_id")).isNull()).join(keyless, "export_id", "left_anti")
         parts.append(distinct_by(bad, ["export_id", "row_ord"]).select(F.lit(m.name).alias("member"), "export_id", "row_ord", "state_id"))
@@ -243,7 +246,7 @@ def county_program_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         _program_budget_lines(spark, data_dir).join(newest.select("export_id"), "export_id", "left_semi")
     ).withColumnRenamed("state_key", "State_ID")
     joined = base.join(totals, ["export_id", "State_ID"], "left")
-    keep = ~F.col("keyless_program")
+    keep = F.col("keyless_program") == 0
     return joined.select(
         "export_id", "ID", "State_ID",
         F.when(keep, F.coalesce("lines", F.lit(0))).otherwise(0).cast("bigint").alias("programs"),
