@@ -40,15 +40,33 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_token_literals: tuple = (None, ())
+
+
+def _tokens() -> tuple[Column, ...]:
+    """Literal columns of the null tokens, built once per Spark context.
+
+    Building an expression costs one call into the JVM per literal, and the
+    cleaning functions use the tokens dozens of times per plan.
+    """
+    global _token_literals
+    from pyspark import SparkContext
+
+    ctx = SparkContext._active_spark_context
+    if _token_literals[0] is not ctx:
+        _token_literals = (ctx, tuple(F.lit(t) for t in NULL_TOKENS))
+    return _token_literals[1]
+
+
 def is_missing(c) -> Column:
     """True for null, '' or a null token; never null itself."""
     c = _col(c)
-    return c.isNull() | (c == F.lit("")) | c.isin(*NULL_TOKENS)
+    return c.isNull() | (c == F.lit("")) | c.isin(*_tokens())
 
 
 def is_token(c) -> Column:
     """True when the value is exactly one of the non-empty null tokens."""
-    return F.coalesce(_col(c).isin(*NULL_TOKENS), F.lit(False))
+    return F.coalesce(_col(c).isin(*_tokens()), F.lit(False))
 
 
 def strip_whitespace(c) -> Column:

@@ -100,13 +100,13 @@ def first_lines(rows: DataFrame, member: Member, exports_sel: DataFrame) -> Data
     )
 
 
-def spine_rows_per_export(exports_sel: DataFrame, spine: DataFrame) -> DataFrame:
+def spine_rows_per_export(exports_sel: DataFrame, spine: DataFrame, n: int | None = None) -> DataFrame:
     """Every spine row for every selected export, as an equi-join on the spine ID.
 
-    Each export expands to IDs 1..N (N counted once on the small spine); the
-    spine is broadcast when N is within ``SPINE_BROADCAST_MAX_ROWS``.
+    Each export expands to IDs 1..N (N, the spine size, counted once if not
+    given); the spine is broadcast when N is within ``SPINE_BROADCAST_MAX_ROWS``.
     """
-    n = spine.count()
+    n = spine.count() if n is None else n
     ids = F.sequence(F.lit(1).cast("bigint"), F.lit(n).cast("bigint")) if n > 0 else F.array().cast("array<bigint>")
     expanded = exports_sel.select("*", F.explode(ids).alias("ID"))
     side = F.broadcast(spine) if n <= SPINE_BROADCAST_MAX_ROWS else spine
@@ -122,7 +122,7 @@ def build_master(county: DataFrame, exports_sel: DataFrame, member_rows: dict[st
     """
     exports_sel = exports_sel.select("export_id", *[f"keyless_{m.name}" for m in MEMBERS])
     spine = county_spine(county)
-    out = spine_rows_per_export(exports_sel, spine)
+    out = spine_rows_per_export(exports_sel, spine, clean_lookup(county).count())
     for m in MEMBERS:
         first = first_lines(member_rows[m.name], m, exports_sel).withColumnRenamed("state_key", "State_ID")
         out = out.join(first, ["export_id", "State_ID"], "left")
@@ -240,8 +240,9 @@ def budget_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_program_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every county of each source's newest complete export: its state's programs and budget."""
     newest = newest_complete_per_source(table(spark, data_dir, "exports")).select("export_id", "keyless_program")
-    spine = county_spine(table(spark, data_dir, "county_lookup")).select("ID", "State_ID")
-    base = spine_rows_per_export(newest, spine)
+    county = table(spark, data_dir, "county_lookup")
+    spine = county_spine(county).select("ID", "State_ID")
+    base = spine_rows_per_export(newest, spine, clean_lookup(county).count())
     totals = _budget_totals(
         _program_budget_lines(spark, data_dir).join(newest.select("export_id"), "export_id", "left_semi")
     ).withColumnRenamed("state_key", "State_ID")
