@@ -64,3 +64,10 @@ def test_replay_modes_run_offline(spark, data_root):
     assert got.where("kind = 'search'").count() == spark.read.parquet(f"{data_dir}/search_responses.parquet").select("query_id").distinct().count()
     fetched = fetch_archives(spark, data_dir).collect()
     assert fetched and {r.status for r in fetched} <= {"ok", "not_downloaded"}
+
+
+def test_http_transport_turns_bad_requests_into_data():
+    from statefold.sources.lookup import HttpTransport
+
+    # A malformed URL fails before any connection is attempted.
+    assert HttpTransport(api_key="made-up-key")("not a url", {"q": "x"}, 1.0) == (None, "request", None)
