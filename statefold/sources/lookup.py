@@ -43,12 +43,13 @@ class HttpTransport:
         self.user_agent = user_agent
 
     def __call__(self, url: str, params: Mapping[str, str], timeout: float):
+        """Outcome as (http_status, failure_kind, body); errors never carry the URL (or key) out."""
         query = dict(params)
         if self.api_key:
             query["key"] = self.api_key
         full = f"{url}?{urllib.parse.urlencode(query)}" if query else url
-        req = urllib.request.Request(full, headers={"User-Agent": self.user_agent})
         try:
+            req = urllib.request.Request(full, headers={"User-Agent": self.user_agent})
             with urllib.request.urlopen(req, timeout=timeout) as resp:
                 return resp.status, None, resp.read()
         except urllib.error.HTTPError as err:
