@@ -17,7 +17,7 @@ from statefold.plans.archives import latest_downloads
 from statefold.plans.listings import newest_archive_links
 from statefold.plans.places import kept_hits, latest_details, latest_search
 from statefold.sources.lookup import Transport, call_each
-from statefold.tables import table
+from statefold.tables import path_exists, table
 
 RAW_RESPONSE_COLUMNS = ("kind", "request", "response_id", "http_status", "failure_kind", "body")
 
@@ -75,7 +75,8 @@ def place_lookup_live(
 
     Live (with a transport, endpoints and ``out_dir``): each distinct search
     request and each distinct place id is called once, and the responses are
-    appended under ``out_dir`` before they are parsed. Replay (no
+    appended under ``out_dir`` before they are parsed; a rerun sends only the
+    requests that have no stored response yet. Replay (no
     transport): each query's and place's latest stored response answers.
     Rows: kind ('search' or 'details'), request (query text or place id),
     response_id, http_status, failure_kind, body.
@@ -100,7 +101,10 @@ def place_lookup_live(
         F.col("params"), F.array(F.concat(F.lit("query="), F.coalesce("query", F.lit(""))))
     ))
     requests = requests.withColumn("sent", sent)
-    called = call_each(requests.select("sent"), transport, url=search_url, params_col="sent",
+    to_send = requests.select("sent")
+    if path_exists(spark, f"{out_dir}/search_calls"):
+        to_send = to_send.join(spark.read.parquet(f"{out_dir}/search_calls").select("sent"), "sent", "left_anti")
+    called = call_each(to_send, transport, url=search_url, params_col="sent",
                        partitions=partitions, min_interval=min_interval)
     called.write.mode("append").parquet(f"{out_dir}/search_calls")
     stored = spark.read.parquet(f"{out_dir}/search_calls")
@@ -114,6 +118,9 @@ def place_lookup_live(
         "place_id",
         F.array(F.concat(F.lit("place_id="), F.col("place_id")), F.lit(f"fields={R.DEFAULT_DETAILS_FIELDS}")).alias("params"),
     )
+    if path_exists(spark, f"{out_dir}/details_calls"):
+        done = spark.read.parquet(f"{out_dir}/details_calls").select("place_id")
+        detail_requests = detail_requests.join(done, "place_id", "left_anti")
     details = call_each(detail_requests, transport, url=details_url, params_col="params",
                         partitions=partitions, min_interval=min_interval)
     details.write.mode("append").parquet(f"{out_dir}/details_calls")

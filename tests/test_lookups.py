@@ -56,6 +56,11 @@ def test_live_lookup_with_fake_transport(spark, data_root, scratch):
     assert set(details) <= {"P0", "P1", "P2", "P3", "P9"} and "P9" in details
     assert details["P9"].failure_kind == "timeout"
     assert "" not in details
+    # A rerun sends nothing new: every request already has a stored response.
+    again = place_lookup_live(spark, data_dir, FakePlaces(), "https://places.invalid/search",
+                              "https://places.invalid/details", scratch + "/calls", partitions=2, min_interval=0.0)
+    assert again.count() == len(rows)
+    assert spark.read.parquet(scratch + "/calls/search_calls").count() == spark.read.parquet(scratch + "/calls/search_calls").select("sent").distinct().count()
 
 
 def test_replay_modes_run_offline(spark, data_root):
