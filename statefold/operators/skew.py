@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statefold.operators.materialize import checkpointed
+
 DEFAULT_HOT_ROWS = 200_000
 DEFAULT_SALTS = 32
 
@@ -26,18 +28,22 @@ def salted_lookup_join(
     salt_by: Sequence[str] = (),
     hot_rows: int = DEFAULT_HOT_ROWS,
     salts: int = DEFAULT_SALTS,
+    materialize_probe: bool = True,
 ) -> DataFrame:
     """Join ``probe`` to ``lookup`` (at most one row per ``key``) on ``key``.
 
     ``salt_by`` are probe columns hashed to spread a hot key's rows; they
-    should identify a probe row (for example query_id and rank).
+    should identify a probe row (for example query_id and rank). The probe
+    is read twice (to count keys, then to join), so by default it is
+    checkpointed first and its upstream work runs once; pass a narrow probe.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_lookup_join supports inner and left joins")
+    if materialize_probe:
+        probe = checkpointed(probe)
     hot = (
-        probe.where(F.col(key).isNotNull())
-        .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > hot_rows)
+        probe.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col(key).isNotNull() & (F.col("_rows") > hot_rows))
         .select(key, F.lit(True).alias("_hot"))
     )
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salts)) if salt_by else F.lit(0)
