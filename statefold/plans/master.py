@@ -20,7 +20,7 @@ from statefold.functions import text as T
 from statefold.operators.relational import distinct_by, sequential_id
 from statefold.plans.exports import complete_exports, export_entries, newest_complete_per_source
 from statefold.plans.members import (
-    CONTACT, MASTER_COLUMNS, MEMBERS, PROGRAM, STATE_INFO, Member,
+    CONTACT, MASTER_COLUMNS, MEMBERS, PROGRAM, Member,
     clean_field, cleaned_fields, keyless_value, unmatched_value, with_state_key,
 )
 from statefold.tables import table

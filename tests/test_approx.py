@@ -1,7 +1,6 @@
 """Approximate queries against exact brute force over the same rows."""
 
 import bisect
-import datetime as dt
 
 import duckdb
 import pytest
