@@ -18,6 +18,11 @@ from statefold.operators.materialize import checkpointed
 
 DEFAULT_HOT_ROWS = 200_000
 DEFAULT_SALTS = 32
+# Each hot key holds more than ``hot_rows`` probe rows, so there are few of
+# them; the hot-key set is broadcast only while its counted size stays under
+# this bound. Above it the probe is tagged through a shuffle join, which
+# adaptive execution's skew handling can split.
+HOT_KEYS_BROADCAST_MAX = 1_000_000
 
 
 def salted_lookup_join(
@@ -46,11 +51,14 @@ def salted_lookup_join(
         .where(F.col(key).isNotNull() & (F.col("_rows") > hot_rows))
         .select(key, F.lit(True).alias("_hot"))
     )
+    # Tagging the probe must not shuffle it by key, or every row of a hot key
+    # would land in one task before the salt spreads them.
+    hot_side = F.broadcast(hot) if hot.count() <= HOT_KEYS_BROADCAST_MAX else hot
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salts)) if salt_by else F.lit(0)
-    probe_salted = probe.join(hot, key, "left").withColumn(
+    probe_salted = probe.join(hot_side, key, "left").withColumn(
         "_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int")
     ).drop("_hot")
-    lookup_salted = lookup.join(hot, key, "left").withColumn(
+    lookup_salted = lookup.join(hot_side, key, "left").withColumn(
         "_salt",
         F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
     ).drop("_hot")
