@@ -15,22 +15,18 @@ from statefold.functions.links import archive_file_month
 from statefold.operators.materialize import checkpointed
 from statefold.plans.archives import ingest_latest_archives, unlanded_archives
 from statefold.plans.listings import latest_pages, links_of
-from statefold.plans.members import MEMBERS, REQUIRED_FILES
+from statefold.plans.members import MEMBERS, REQUIRED_FILES, header_names
 from statefold.sources.sinks import write_by_export
 from statefold.sources.zipcsv import member_records, member_status, read_members
 from statefold.tables import table
 
-# Landed column -> header name in the member file, where they differ.
-HEADER_OF = {"program_rows": {"program_id": "id"}}
-
 
 def _landed_rows(records: DataFrame, member, file: str) -> DataFrame:
-    rename = HEADER_OF.get(member.table, {})
     cols = ["state_id", *member.raw_columns]
     rows = records.where(F.col("member") == file)
     return rows.select(
         F.col("archive_id").alias("export_id"), "row_ord",
-        *[F.try_element_at(F.col("fields"), F.lit(rename.get(c, c))).alias(c) for c in cols],
+        *[F.try_element_at(F.col("fields"), F.lit(h)).alias(c) for c, h in zip(cols, header_names(member))],
     )
 
 

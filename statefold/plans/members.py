@@ -67,6 +67,15 @@ CONTACT = Member(
 
 MEMBERS = (PROGRAM, STATE_INFO, CONTACT)
 
+# Landed column -> header name in the member file, where they differ.
+HEADER_OF = {"program_rows": {"program_id": "id"}}
+
+
+def header_names(member: Member) -> list[str]:
+    """Header names landing reads from a member file, in landed column order."""
+    rename = HEADER_OF.get(member.table, {})
+    return [rename.get(c, c) for c in ("state_id", *member.raw_columns)]
+
 # Columns of the published master table, in order.
 MASTER_COLUMNS = (
     "ID", "County", "State_ID", "FIPS", "State",
