@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from statefold.functions import responses as R
 from statefold.functions.render import integer_text, render_doubles
+from statefold.operators.materialize import checkpointed
 from statefold.operators.relational import distinct_by, pick_by_key
 from statefold.operators.skew import salted_lookup_join
 from statefold.sources.sinks import write_csv
@@ -138,6 +139,52 @@ def details_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reject_reason(latest.where(~F.col("usable"))).select("place_id", "response_id", "kind", "reason")
 
 
+def place_detail_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per place, the flat columns that differ between its two latest usable details responses.
+
+    Only places with at least two usable responses and at least one changed
+    column appear; ``changed_fields`` lists the changed columns in output
+    order (null-safe: a value appearing or disappearing is a change).
+
+    Every body is parsed once to find the usable responses; that narrow
+    (place, response, time) list is checkpointed because both picks read it.
+    The latest is a ``max_by`` per place; the previous one is the ``max_by``
+    over the rest, found by an anti-join on the unique response id, so a
+    place holding a large share of all responses is never shuffled into one
+    task. Only the two chosen bodies per place are flattened.
+    """
+    details = table(spark, data_dir, "details_responses")
+    parsed = with_parsed(details.select("place_id", "response_id", "fetched_at", "http_status", "body"))
+    usable = checkpointed(
+        parsed.where(R.details_usable(F.col("http_status"), F.col("body"), F.col("_v")))
+        .select("place_id", "response_id", "fetched_at")
+    )
+    latest = pick_by_key(usable, ["place_id"], _by_latest())
+    rest = usable.join(latest.select("response_id"), "response_id", "left_anti")
+    previous = pick_by_key(rest, ["place_id"], _by_latest())
+
+    def flat(ids: DataFrame, prefix: str) -> DataFrame:
+        bodies = with_parsed(ids.join(details.select("response_id", "body"), "response_id"))
+        cols = bodies.select("place_id", "response_id", "fetched_at", *R.flatten_details(F.col("_v")))
+        return cols.select("place_id", *[
+            c.alias(f"{prefix}_{name}")
+            for name, c in zip(("response_id", "fetched_at", *R.PLACE_COLUMNS),
+                               (F.col("response_id"), F.col("fetched_at"), *R.place_columns()))
+        ])
+
+    pairs = flat(latest, "latest").join(flat(previous, "previous"), "place_id")
+    changed = F.filter(
+        F.array(*[
+            F.when(~F.col(f"latest_{c}").eqNullSafe(F.col(f"previous_{c}")), F.lit(c)) for c in R.PLACE_COLUMNS
+        ]),
+        lambda name: name.isNotNull(),
+    )
+    return pairs.select(
+        "place_id", "latest_response_id", "latest_fetched_at", "previous_response_id", "previous_fetched_at",
+        changed.alias("changed_fields"),
+    ).where(F.size("changed_fields") > 0)
+
+
 def _usable_flat(details: DataFrame, with_ratings: bool) -> DataFrame:
     latest = latest_details(details).where("usable")
     return latest.select("place_id", *R.flatten_details(F.col("_v"), with_ratings))
