@@ -146,36 +146,34 @@ def place_detail_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     column appear; ``changed_fields`` lists the changed columns in output
     order (null-safe: a value appearing or disappearing is a change).
 
-    Every body is parsed once to find the usable responses; that narrow
-    (place, response, time) list is checkpointed because both picks read it.
-    The latest is a ``max_by`` per place; the previous one is the ``max_by``
-    over the rest, found by an anti-join on the unique response id, so a
-    place holding a large share of all responses is never shuffled into one
-    task. Only the two chosen bodies per place are flattened.
+    Every body is parsed and flattened once, in one scan; the flat rows of
+    usable responses are checkpointed because both picks read them, so the
+    large JSON bodies are never shuffled or read twice. The latest is a
+    ``max_by`` per place; the previous one is the ``max_by`` over the rest,
+    found by an anti-join on the unique response id, so a place holding a
+    large share of all responses is never shuffled into one task.
     """
     details = table(spark, data_dir, "details_responses")
     parsed = with_parsed(details.select("place_id", "response_id", "fetched_at", "http_status", "body"))
-    usable = checkpointed(
+    flat = checkpointed(
         parsed.where(R.details_usable(F.col("http_status"), F.col("body"), F.col("_v")))
-        .select("place_id", "response_id", "fetched_at")
+        .select("place_id", "response_id", "fetched_at", *R.flatten_details(F.col("_v")))
     )
-    latest = pick_by_key(usable, ["place_id"], _by_latest())
-    rest = usable.join(latest.select("response_id"), "response_id", "left_anti")
+    latest = pick_by_key(flat, ["place_id"], _by_latest())
+    rest = flat.join(latest.select("response_id"), "response_id", "left_anti")
     previous = pick_by_key(rest, ["place_id"], _by_latest())
 
-    def flat(ids: DataFrame, prefix: str) -> DataFrame:
-        bodies = with_parsed(ids.join(details.select("response_id", "body"), "response_id"))
-        cols = bodies.select("place_id", "response_id", "fetched_at", *R.flatten_details(F.col("_v")))
-        return cols.select("place_id", *[
-            c.alias(f"{prefix}_{name}")
-            for name, c in zip(("response_id", "fetched_at", *R.PLACE_COLUMNS),
-                               (F.col("response_id"), F.col("fetched_at"), *R.place_columns()))
-        ])
+    def prefixed(df: DataFrame, prefix: str) -> DataFrame:
+        return df.select("place_id", *[F.col(c).alias(f"{prefix}_{c}") for c in df.columns if c != "place_id"])
 
-    pairs = flat(latest, "latest").join(flat(previous, "previous"), "place_id")
+    pairs = prefixed(latest, "latest").join(prefixed(previous, "previous"), "place_id")
+    # The result's own place id keeps its internal name (names are matched
+    # without regard to case, so ``Place_ID`` would clash with ``place_id``).
+    stored = {c: R.RESULT_PLACE_ID if c == "Place_ID" else c for c in R.PLACE_COLUMNS}
     changed = F.filter(
         F.array(*[
-            F.when(~F.col(f"latest_{c}").eqNullSafe(F.col(f"previous_{c}")), F.lit(c)) for c in R.PLACE_COLUMNS
+            F.when(~F.col(f"latest_{stored[c]}").eqNullSafe(F.col(f"previous_{stored[c]}")), F.lit(c))
+            for c in R.PLACE_COLUMNS
         ]),
         lambda name: name.isNotNull(),
     )
