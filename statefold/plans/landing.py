@@ -2,12 +2,16 @@
 
 Only complete archives (all three members loaded) are landed; incomplete
 ones are left out, with no fallback to an older archive. Member rows are
-written partitioned by export, replacing only the partitions of the exports
-being landed, so landing the same archive again does not double its lines.
+appended partitioned by export, and exports already in the target's export
+log are skipped, so landing the same archive again does not double its
+lines and nothing landed before is removed. A run stopped after writing
+member rows but before its log entry lands those rows again on rerun; such
+copies are equal on (export_id, row_ord), which every job collapses.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +34,18 @@ def _landed_rows(records: DataFrame, member, file: str) -> DataFrame:
     )
 
 
+def _landed_exports(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Export ids already in ``<out_dir>/exports.parquet`` (as ``archive_id``), or None before the first landing."""
+    try:
+        return spark.read.parquet(f"{out_dir}/exports.parquet").select(F.col("export_id").alias("archive_id"))
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def land_archives(spark: SparkSession, data_dir: str, archive_ids: DataFrame, out_dir: str) -> DataFrame:
-    """Land the complete archives among ``archive_ids`` into ``out_dir``; returns the export-log rows appended.
+    """Land the complete archives among ``archive_ids`` not yet landed in ``out_dir``; returns the log rows appended.
 
     Each landed archive becomes export ``archive_id``: its members go to
     ``<out_dir>/<member table>.parquet`` (partitioned by export_id) and one
@@ -39,7 +53,11 @@ def land_archives(spark: SparkSession, data_dir: str, archive_ids: DataFrame, ou
     listing page that links it, the month in its file name, and which
     loaded members had no state_id column.
     """
-    archives = table(spark, data_dir, "export_archives").join(archive_ids.select("archive_id"), "archive_id", "left_semi")
+    wanted = archive_ids.select("archive_id")
+    landed = _landed_exports(spark, out_dir)
+    if landed is not None:
+        wanted = wanted.join(landed, "archive_id", "left_anti")
+    archives = table(spark, data_dir, "export_archives").join(wanted, "archive_id", "left_semi")
     read = checkpointed(read_members(archives, REQUIRED_FILES, raw=True))
     status = member_status(read)
     complete = status.groupBy("archive_id").agg(

@@ -413,5 +413,5 @@ def best_match_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_places_csv(rendered: DataFrame, path: str) -> bool:
-    """Write rendered place rows as the headered CSV export (nothing when there are no rows)."""
+    """Write rendered place rows as the headered CSV export into the new folder ``path`` (nothing when there are no rows)."""
     return write_csv(rendered, path, CSV_HEADERS)

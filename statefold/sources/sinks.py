@@ -9,20 +9,21 @@ from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> bool:
-    """Write ``df`` as headered UTF-8 CSV at ``path``, replacing what was there.
+    """Write ``df`` as headered UTF-8 CSV into the new folder ``path``.
 
     Fields holding commas, quotes or line breaks are quoted with quotes
-    doubled; empty text stays empty. Nothing is written (and an earlier
-    export is left alone) when ``df`` has no rows. The output is a folder of
-    part files written in parallel, each with the header line. Returns
-    whether anything was written.
+    doubled; empty text stays empty. Nothing is written when ``df`` has no
+    rows. The output is a folder of part files written in parallel, each
+    with the header line. ``path`` must not exist yet (give each export its
+    own folder, for example by date): an existing path is an error, so no
+    earlier export is ever removed. Returns whether anything was written.
     """
     if df.isEmpty():
         return False
     headers = dict(headers or {})
     named = df.select(*[F.col(f"`{c}`").alias(headers.get(c, c)) for c in df.columns])
     (
-        named.write.mode("overwrite")
+        named.write.mode("errorifexists")
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("quote", '"')
@@ -36,27 +37,24 @@ def write_csv(df: DataFrame, path: str, headers: Mapping[str, str] | None = None
 
 
 def publish_snapshot(df: DataFrame, path: str, name: str = "snapshot") -> dict[str, int]:
-    """Replace the published table at ``path`` (Parquet, columns in order).
+    """Publish ``df`` as a Parquet table (columns in order) in the new folder ``path``.
 
-    Returns the row count and per-column null counts, gathered by an
-    ``Observation`` during the same write rather than by a second pass.
+    Each snapshot gets its own folder (an existing path is an error, so an
+    earlier snapshot is never removed). Returns the row count and per-column
+    null counts, gathered by an ``Observation`` during the same write rather
+    than by a second pass.
     """
     obs = Observation(name)
     metrics = [F.count(F.lit(1)).alias("rows")] + [
         F.count_if(F.col(f"`{c}`").isNull()).alias(f"null:{c}") for c in df.columns
     ]
-    df.observe(obs, *metrics).write.mode("overwrite").parquet(path)
+    df.observe(obs, *metrics).write.mode("errorifexists").parquet(path)
     return dict(obs.get)
 
 
 def write_by_export(df: DataFrame, path: str, column: str = "export_id") -> None:
-    """Write ``df`` partitioned by ``column``, replacing only the partitions it contains."""
-    (
-        df.repartition(column).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+    """Append ``df`` to the table at ``path``, partitioned by ``column``; nothing there is removed."""
+    df.repartition(column).write.mode("append").partitionBy(column).parquet(path)
 
 
 def null_profile(df: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 Every stream reads a stored table as a file stream, keeps its state in the
 streaming state store, and writes each micro-batch's changed rows (update
-mode) into ``<log>/epoch=<n>`` through ``foreachBatch``. Rewriting the same
-epoch folder on replay makes the sink idempotent, so a restart from the
-checkpoint neither loses nor doubles rows. The current result is the latest
-epoch's row per key, read back with an ordinary batch query.
+mode) into ``<log>/epoch=<n>`` through ``foreachBatch``. The log is only
+appended to: a micro-batch replayed after a restart from the checkpoint
+writes the same rows for the same epoch again, and the current result (the
+latest epoch's row per key, read back with an ordinary batch query) keeps
+one of those copies, so a restart neither loses nor doubles rows.
 
 Checkpoints and logs go under the session's ``spark.checkpoint.dir``; only a
 local session without one gets a fresh temporary folder.
@@ -63,7 +64,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int =
 def run_to_log(stream: DataFrame, log: str, checkpoint: str, mode: str = "update") -> None:
     """Run ``stream`` over everything available, writing each epoch's output to ``log/epoch=n``."""
     def write_epoch(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/{_EPOCH[1:]}={epoch}")
+        batch.write.mode("append").parquet(f"{log}/{_EPOCH[1:]}={epoch}")
 
     query = (
         stream.writeStream.outputMode(mode)

@@ -3,6 +3,9 @@
 import csv
 import glob
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from statefold.plans.places import CSV_HEADERS, places_csv_export, write_places_csv
 from statefold.sources.sinks import null_profile, publish_snapshot, write_by_export, write_csv
 
@@ -53,5 +56,17 @@ def test_snapshot_profile_and_partitions(spark, scratch):
     assert prof == {"export_id": (3, 0), "State ID": (3, 1), "Budget": (3, 2)}
     write_by_export(df, scratch + "/parts")
     write_by_export(df.where("export_id = 2").selectExpr("export_id", "'z' AS `State ID`", "Budget"), scratch + "/parts")
-    back = sorted((r.export_id, r["State ID"]) for r in spark.read.parquet(scratch + "/parts").collect())
-    assert back == [(1, "a"), (2, "z"), (2, "z")]
+    back = sorted((r.export_id, r["State ID"] or "") for r in spark.read.parquet(scratch + "/parts").collect())
+    assert back == [(1, "a"), (2, ""), (2, "c"), (2, "z"), (2, "z")]
+
+
+def test_sinks_never_replace_an_existing_path(spark, scratch):
+    df = spark.createDataFrame([(1, "a")], "export_id long, name string")
+    publish_snapshot(df, scratch + "/snap")
+    assert write_csv(df, scratch + "/csv")
+    with pytest.raises(AnalysisException):
+        publish_snapshot(df.selectExpr("2 AS export_id", "name"), scratch + "/snap")
+    with pytest.raises(AnalysisException):
+        write_csv(df.selectExpr("2 AS export_id", "name"), scratch + "/csv")
+    assert [r.export_id for r in spark.read.parquet(scratch + "/snap").collect()] == [1]
+    assert [r.export_id for r in spark.read.option("header", True).csv(scratch + "/csv").collect()] == ["1"]
