@@ -346,6 +346,30 @@ def search_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def details_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored details responses per UTC day and outcome kind, with how many could be flattened.
+
+    ``usable`` counts responses that :func:`details_flat` can use; an ``OK``
+    kind with fewer usable responses means answers without a result object.
+    Places are counted per (day, kind) after a first grouping by place, so
+    both steps combine map-side however many responses one place has.
+    """
+    details = table(spark, data_dir, "details_responses").select(
+        "place_id", "fetched_at", "http_status", "failure_kind", "body"
+    )
+    parsed = with_parsed(details).select(
+        R.utc_date(F.col("fetched_at")).alias("fetch_date"), kind_of().alias("kind"), "place_id",
+        R.details_usable(F.col("http_status"), F.col("body"), F.col("_v")).alias("_usable"),
+    )
+    per_place = parsed.groupBy("fetch_date", "kind", "place_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("_usable").alias("_u")
+    )
+    return per_place.groupBy("fetch_date", "kind").agg(
+        F.sum("_n").cast("bigint").alias("responses"), F.count(F.lit(1)).alias("places"),
+        F.sum("_u").cast("bigint").alias("usable"),
+    )
+
+
 def search_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per UTC submit day: how long queries waited for their first stored search response."""
     first = table(spark, data_dir, "search_responses").groupBy("query_id").agg(F.min("fetched_at").alias("_first"))

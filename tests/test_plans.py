@@ -12,6 +12,7 @@ JVM_ONLY = [
     landed.landed_null_profile, landed.duplicate_landed_lines, listings.page_links, listings.latest_archive_per_source,
     places.top_place_matches, places.best_place_match, places.hit_rejects, places.places_csv_export,
     places.search_attempts, places.popular_places, places.place_detail_changes,
+    places.details_kind_counts,
 ]
 
 
