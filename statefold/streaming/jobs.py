@@ -155,6 +155,27 @@ def stream_search_kind_counts(spark: SparkSession, data_dir: str, root: str | No
                 "window_start timestamp, kind string, responses bigint", root or _fresh(spark))
 
 
+def details_kind_counts_stream(details: DataFrame) -> DataFrame:
+    """Details responses per UTC hour and outcome kind, with how many are usable.
+
+    Stored details responses have no copies, so no de-duplication state is
+    kept; the only state is one count per (hour, kind).
+    """
+    parsed = details.withColumn("_v", R.parse_body(F.col("body")))
+    kind = R.response_kind(F.col("failure_kind"), F.col("http_status"), F.col("body"), F.col("_v"))
+    usable = R.details_usable(F.col("http_status"), F.col("body"), F.col("_v"))
+    return parsed.groupBy(R.utc_hour(F.col("fetched_at")).alias("window_start"), kind.alias("kind")).agg(
+        F.count(F.lit(1)).alias("responses"), F.count_if(usable).alias("usable")
+    )
+
+
+def stream_details_kind_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Details responses per UTC hour and outcome kind as they stream in; late rows count in their hour."""
+    stream = details_kind_counts_stream(read_stream(spark, data_dir, "details_responses"))
+    return _run(spark, "stream_details_kind_counts", stream, ["window_start", "kind"],
+                "window_start timestamp, kind string, responses bigint, usable bigint", root or _fresh(spark))
+
+
 def _page_best_link(html: Column) -> Column:
     """The page's valid archive candidate with the greatest month, earliest position on ties."""
     links = L.extract_links(html)

@@ -5,6 +5,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from oracle import assert_same
 from statefold.functions.text import state_key
 from statefold.plans.listings import latest_archive_per_source
 from statefold.plans.places import top_place_matches
@@ -77,3 +78,10 @@ def test_hourly_kind_counts_over_several_epochs(spark, data_root, scratch):
     expected = parsed.groupBy(R.utc_hour(F.col("fetched_at")).alias("window_start"), kind.alias("kind")).agg(
         F.count(F.lit(1)).alias("responses"))
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_details_kind_counts_over_several_epochs(spark, data_root, scratch):
+    src = str(data_root / "odd")
+    _write(_land(src, "details_responses", scratch + "/data", 3))
+    got = jobs.stream_details_kind_counts(spark, scratch + "/data", root=scratch + "/streams")
+    assert_same(got, src, "stream_details_kind_counts")
