@@ -70,6 +70,11 @@ def fit_lengths(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarra
         if gap > KNAPSACK_WORDS and take[i] < counts[i] and sizes[i] <= gap:
             take[i] += 1
             gap -= int(sizes[i])
+    # The knapsack works with what it may choose anew, so short documents are put back first.
+    for i in np.argsort(sizes):
+        back = min(int(take[i]), max(KNAPSACK_WORDS - gap, 0) // int(sizes[i]))
+        take[i] -= back
+        gap += back * int(sizes[i])
     return take + _knapsack(sizes, counts - take, min(gap, KNAPSACK_WORDS))
 
 
@@ -100,6 +105,7 @@ def _knapsack(sizes: np.ndarray, counts: np.ndarray, room: int) -> np.ndarray:
 
 def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
     """How many documents of each length of one source get a copy beyond the whole passes."""
+    rows = rows.sort_values("size")  # else the choice among equally good fits depends on the order of arrival
     source_size, target = int(rows["source_size"].iloc[0]), float(rows["target"].iloc[0])
     budget = round(target) - int(target // source_size) * source_size
     extra = fit_lengths(rows["size"].to_numpy(), rows["n"].to_numpy(), budget)

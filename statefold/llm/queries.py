@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statefold.llm import decontamination, language_id, mixing, near_duplicates, sharding
+from statefold.llm import decontamination, language_id, language_model, mixing, near_duplicates, nearest_vectors, quality, sharding, warc
+from statefold.operators.materialize import ensure_checkpoint_dir
 from statefold.tables import table
 
 
@@ -39,3 +42,38 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document consists of benchmark passages."""
     return decontamination.benchmark_hits(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product for every fiftieth embedding."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest_vectors.top_matches(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the archives say of every page after all pages were written to them and read back."""
+    pages = warc.with_revisits(table(spark, data_dir, "pages"))
+    ensure_checkpoint_dir(pages)
+    folder = f"{spark.sparkContext.getCheckpointDir()}/warc-{uuid.uuid4()}"
+    records = warc.read_archives(warc.write_archives(pages, folder)).where("record_type != 'gap'")
+    return records.select(
+        warc.page_of("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_of("refers_to").alias("refers_to"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labels of two of three folds; the third is ``held_out``."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = table(spark, data_dir, "labels").where(_fold(3) != 1).select("doc_id", "quality")
+    model = quality.learn_quality(docs.join(labels, "doc_id"))
+    return quality.score_quality(docs.select("doc_id", (_fold(3) == 1).alias("held_out"), "text"), model)
+
+
+def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document's text, learned from six of seven folds; the seventh is ``held_out``."""
+    docs = table(spark, data_dir, "documents").select("doc_id", (_fold(7) == 2).alias("held_out"), "text")
+    return language_model.score_texts(docs, docs.where("NOT held_out"))
