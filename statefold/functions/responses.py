@@ -83,10 +83,11 @@ def result_object(parsed: Column) -> Column:
     return vget(parsed, "$.result", "map<string,variant>")
 
 
-def details_usable(http_status: Column, body: Column, parsed: Column) -> Column:
-    """A details response that can be flattened: HTTP < 400, status OK, result an object."""
+def details_usable(failure_kind: Column, http_status: Column, body: Column, parsed: Column) -> Column:
+    """A details response that can be flattened: no failure, HTTP < 400, status OK, result an object."""
     return F.coalesce(
-        (http_status < 400)
+        failure_kind.isNull()
+        & (http_status < 400)
         & is_json_object(body, parsed)
         & (status_text(parsed) == "OK")
         & result_object(parsed).isNotNull(),

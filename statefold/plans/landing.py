@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from statefold.functions.links import archive_file_month
 from statefold.operators.materialize import checkpointed
 from statefold.plans.archives import ingest_latest_archives, unlanded_archives
-from statefold.plans.listings import latest_pages, links_of
+from statefold.plans.listings import candidates_of, links_of
 from statefold.plans.members import MEMBERS, REQUIRED_FILES, header_names
 from statefold.sources.sinks import write_by_export
 from statefold.sources.zipcsv import member_records, member_status, read_members
@@ -34,29 +34,40 @@ def _landed_rows(records: DataFrame, member, file: str) -> DataFrame:
     )
 
 
-def _landed_exports(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """Export ids already in ``<out_dir>/exports.parquet`` (as ``archive_id``), or None before the first landing."""
+def _landed_links(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Links (as ``url``) of the exports in ``<out_dir>/exports.parquet``, or None before the first landing."""
     try:
-        return spark.read.parquet(f"{out_dir}/exports.parquet").select(F.col("export_id").alias("archive_id"))
+        return spark.read.parquet(f"{out_dir}/exports.parquet").select(F.col("href").alias("url"))
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
 
+def _sources_of_links(pages: DataFrame) -> DataFrame:
+    """(url, source) of every archive link: the source of the latest page that has it, then the first by name."""
+    dated = pages.where(F.col("source").isNotNull()).select("page_id", "source", "fetched_at").dropDuplicates(["page_id"])
+    links = candidates_of(links_of(pages)).select("page_id", F.col("href").alias("url")).join(dated, "page_id")
+    newest = F.min(F.struct((-F.unix_micros("fetched_at")).alias("age"), "source")).alias("by")
+    return links.groupBy("url").agg(newest).select("url", "by.source")
+
+
 def land_archives(spark: SparkSession, data_dir: str, archive_ids: DataFrame, out_dir: str) -> DataFrame:
     """Land the complete archives among ``archive_ids`` not yet landed in ``out_dir``; returns the log rows appended.
 
     Each landed archive becomes export ``archive_id``: its members go to
     ``<out_dir>/<member table>.parquet`` (partitioned by export_id) and one
-    entry to ``<out_dir>/exports.parquet`` with the source of the latest
-    listing page that links it, the month in its file name, and which
-    loaded members had no state_id column.
+    entry to ``<out_dir>/exports.parquet`` with the source whose pages linked it
+    last, the month in its file name, and which loaded members had no state_id
+    column. A link landed before is skipped, whatever its export was called, and
+    so is an archive that no page with a source links.
     """
-    wanted = archive_ids.select("archive_id")
-    landed = _landed_exports(spark, out_dir)
+    urls = table(spark, data_dir, "export_archives").select("archive_id", "url")
+    linked = checkpointed(_sources_of_links(table(spark, data_dir, "listing_pages")))
+    wanted = urls.join(archive_ids.select("archive_id"), "archive_id", "left_semi").join(linked, "url", "left_semi")
+    landed = _landed_links(spark, out_dir)
     if landed is not None:
-        wanted = wanted.join(landed, "archive_id", "left_anti")
+        wanted = wanted.join(landed, "url", "left_anti")
     archives = table(spark, data_dir, "export_archives").join(wanted, "archive_id", "left_semi")
     read = checkpointed(read_members(archives, REQUIRED_FILES, raw=True))
     status = member_status(read)
@@ -69,13 +80,8 @@ def land_archives(spark: SparkSession, data_dir: str, archive_ids: DataFrame, ou
     for m, f in zip(MEMBERS, REQUIRED_FILES):
         write_by_export(_landed_rows(records, m, f), f"{out_dir}/{m.table}.parquet")
 
-    pages = table(spark, data_dir, "listing_pages")
-    linked = links_of(pages.join(latest_pages(pages).select("page_id"), "page_id", "left_semi")).join(
-        latest_pages(pages), "page_id"
-    ).select(F.col("href").alias("url"), "source").dropDuplicates(["url"])
-    urls = table(spark, data_dir, "export_archives").select("archive_id", "url")
     log = (
-        complete.join(urls, "archive_id").join(linked, "url", "left")
+        complete.join(urls, "archive_id").join(linked, "url")
         .select(
             F.col("archive_id").alias("export_id"), "source", F.col("url").alias("href"),
             archive_file_month(F.col("url")).alias("export_month"),

@@ -37,6 +37,7 @@ def fetch_archives(
     """
     links = newest_archive_links(table(spark, data_dir, "listing_pages")).select(F.col("href").alias("url")).distinct()
     if transport is None:
+        stored = ["http_status", "failure_kind", "body"]  # the bodies themselves are the result here
         stored = latest_downloads(table(spark, data_dir, "export_archives")).select("url", "archive_id")
         content = table(spark, data_dir, "export_archives").select("archive_id", "content")
         found = links.join(stored, "url", "left").join(content, "archive_id", "left")
@@ -83,10 +84,11 @@ def place_lookup_live(
     """
     requests = _search_requests(spark, data_dir)
     if transport is None:
-        search = latest_search(table(spark, data_dir, "search_responses"))
+        stored = ["http_status", "failure_kind", "body"]  # the bodies themselves are the result here
+        search = latest_search(table(spark, data_dir, "search_responses"), *stored)
         hits = kept_hits(table(spark, data_dir, "search_responses")).select("place_id").distinct()
-        details = latest_details(table(spark, data_dir, "details_responses")).join(hits, "place_id", "left_semi")
-        answered = requests.join(search.drop("_v"), "query_id").select(
+        details = latest_details(table(spark, data_dir, "details_responses"), *stored).join(hits, "place_id", "left_semi")
+        answered = requests.join(search, "query_id").select(
             F.lit("search").alias("kind"), F.col("query").alias("request"),
             "response_id", "http_status", "failure_kind", "body",
         )

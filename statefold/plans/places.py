@@ -37,68 +37,72 @@ def kind_of() -> Column:
     return R.response_kind(F.col("failure_kind"), F.col("http_status"), F.col("body"), F.col("_v"))
 
 
-def latest_search(search: DataFrame) -> DataFrame:
-    """Each query's latest stored search response, parsed (column ``_v``)."""
-    cols = ["query_id", "response_id", "fetched_at", "http_status", "failure_kind", "body"]
-    return with_parsed(pick_by_key(search.select(*cols), ["query_id"], _by_latest()))
+def latest_search(search: DataFrame, *outputs: Column | str) -> DataFrame:
+    """``query_id``, ``response_id``, ``fetched_at`` and ``outputs`` of each query's latest stored search response.
+
+    ``outputs`` may use the parsed body (``_v``). They are computed before the
+    latest response is picked, so bodies are neither sorted nor shuffled.
+    """
+    parsed = with_parsed(search).select("query_id", "response_id", "fetched_at", *outputs)
+    return pick_by_key(parsed, ["query_id"], _by_latest())
 
 
-def ok_searches(search: DataFrame) -> DataFrame:
-    """Latest responses that answered OK with at least one result (``_results``)."""
-    latest = latest_search(search)
+def ok_searches(search: DataFrame, results: Column) -> DataFrame:
+    """``query_id`` and ``_results`` of the latest responses that answered OK with at least one result."""
     ok = R.search_ok(F.col("failure_kind"), F.col("http_status"), F.col("body"), F.col("_v"))
-    return latest.where(ok).select("query_id", "response_id", R.results_array(F.col("_v")).alias("_results"))
+    latest = latest_search(search, ok.alias("_ok"), F.when(ok, results).alias("_results"))
+    return latest.where("_ok").select("query_id", "_results")
 
 
 def search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route every answered query to ok, zero results or error, with the kind and reason."""
-    latest = latest_search(table(spark, data_dir, "search_responses")).withColumn("kind", kind_of())
     has_results = F.coalesce(F.size(R.results_array(F.col("_v"))) > 0, F.lit(False))
+    latest = latest_search(
+        table(spark, data_dir, "search_responses"),
+        kind_of().alias("kind"), has_results.alias("_found"), R.error_message(F.col("_v")).alias("_message"),
+    )
     outcome = (
-        F.when((F.col("kind") == "OK") & has_results, F.lit("ok"))
+        F.when((F.col("kind") == "OK") & F.col("_found"), F.lit("ok"))
         .when(F.col("kind") == "ZERO_RESULTS", F.lit("zero"))
         .otherwise(F.lit("error"))
     )
     return latest.select(
         "query_id", "response_id", "kind", outcome.alias("outcome"),
-        F.when(outcome == "error", F.coalesce(R.error_message(F.col("_v")), F.col("kind"))).alias("reason"),
+        F.when(outcome == "error", F.coalesce("_message", "kind")).alias("reason"),
     )
 
 
 def search_result_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per successful query: hits found and hits that will be detailed."""
-    ok = ok_searches(table(spark, data_dir, "search_responses"))
-    found = F.size("_results").cast("bigint")
+    ok = ok_searches(table(spark, data_dir, "search_responses"), F.size(R.results_array(F.col("_v"))))
+    found = F.col("_results").cast("bigint")
     return ok.select("query_id", found.alias("found"), F.least(found, F.lit(R.TOP_N)).cast("bigint").alias("to_process"))
 
 
-def _hits(ok: DataFrame, limit: int | None) -> DataFrame:
-    arr = F.slice("_results", 1, limit) if limit else F.col("_results")
-    return ok.select("query_id", F.posexplode(arr).alias("_p", "_hit")).select(
-        "query_id", (F.col("_p") + 1).cast("bigint").alias("rank"), "_hit"
+def _hits(search: DataFrame, limit: int | None, **fields: str) -> DataFrame:
+    """``query_id``, ``rank`` and the named fields (with their types) of the first ``limit`` hits, or of all."""
+    found = R.results_array(F.col("_v"))
+    hits = F.transform(
+        F.slice(found, 1, limit) if limit else found,
+        lambda hit: F.struct(*[R.vget(hit, f"$.{name}", kind).alias(name) for name, kind in fields.items()]),
+    )
+    return ok_searches(search, hits).select("query_id", F.posexplode("_results").alias("_p", "_hit")).select(
+        "query_id", (F.col("_p") + 1).cast("bigint").alias("rank"), "_hit.*"
     )
 
 
 def top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five hits of every successful query, with whether each can be detailed."""
-    hits = _hits(ok_searches(table(spark, data_dir, "search_responses")), R.TOP_N)
-    pid = R.vget(F.col("_hit"), "$.place_id", "string")
-    return hits.select(
-        "query_id", "rank", pid.alias("place_id"), R.vget(F.col("_hit"), "$.name", "string").alias("name"),
-        R.present_id(pid).alias("kept"),
-    )
+    hits = _hits(table(spark, data_dir, "search_responses"), R.TOP_N, place_id="string", name="string")
+    return hits.withColumn("kept", R.present_id(F.col("place_id")))
 
 
 def search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hit of every successful search response, all positions."""
-    hits = _hits(ok_searches(table(spark, data_dir, "search_responses")), None)
-    return hits.select(
-        "query_id", F.col("rank").alias("pos"),
-        R.vget(F.col("_hit"), "$.place_id", "string").alias("place_id"),
-        R.vget(F.col("_hit"), "$.name", "string").alias("name"),
-        R.vget(F.col("_hit"), "$.formatted_address", "string").alias("formatted_address"),
-        R.vget(F.col("_hit"), "$.rating", "double").alias("rating"),
-    )
+    return _hits(
+        table(spark, data_dir, "search_responses"), None,
+        place_id="string", name="string", formatted_address="string", rating="double",
+    ).withColumnRenamed("rank", "pos")
 
 
 def kept_hits(search: DataFrame, limit: int = R.TOP_N) -> DataFrame:
@@ -106,37 +110,45 @@ def kept_hits(search: DataFrame, limit: int = R.TOP_N) -> DataFrame:
 
     Hits without an id drop out after the cut, never backfilled; repeats stay.
     """
-    hits = _hits(ok_searches(search), limit)
-    pid = R.vget(F.col("_hit"), "$.place_id", "string")
-    return hits.select("query_id", "rank", pid.alias("place_id")).where(R.present_id(F.col("place_id")))
+    return _hits(search, limit, place_id="string").where(R.present_id(F.col("place_id")))
 
 
 # ------------------------------------------------------------------ details
 
-def latest_details(details: DataFrame) -> DataFrame:
-    """Each place's latest stored details response, parsed, with ``usable``."""
-    cols = ["place_id", "response_id", "fetched_at", "http_status", "failure_kind", "body"]
-    latest = with_parsed(pick_by_key(details.select(*cols), ["place_id"], _by_latest()))
-    return latest.withColumn("usable", R.details_usable(F.col("http_status"), F.col("body"), F.col("_v")))
+def usable_details() -> Column:
+    """Whether a parsed details response can be flattened."""
+    return R.details_usable(F.col("failure_kind"), F.col("http_status"), F.col("body"), F.col("_v"))
+
+
+def latest_details(details: DataFrame, *outputs: Column | str) -> DataFrame:
+    """``place_id``, ``response_id``, ``fetched_at``, ``usable`` and ``outputs`` of each place's latest stored response.
+
+    As in :func:`latest_search`, ``outputs`` are computed from the parsed body
+    before the latest response is picked.
+    """
+    parsed = with_parsed(details).select("place_id", "response_id", "fetched_at", usable_details().alias("usable"), *outputs)
+    return pick_by_key(parsed, ["place_id"], _by_latest())
 
 
 def details_flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest usable details response of every place, as the 11 flat columns."""
-    latest = latest_details(table(spark, data_dir, "details_responses"))
-    flat = latest.where("usable").select("place_id", *R.flatten_details(F.col("_v")))
-    return flat.select("place_id", *R.place_columns())
+    """The latest usable details response of every place, as the 11 flat columns.
 
+    The place asked for is ``requested_place_id``: next to the result's own
+    ``Place_ID``, a column ``place_id`` could not be written to a table, as
+    names are compared without regard to case.
+    """
+    flat = _usable_flat(table(spark, data_dir, "details_responses"), True)
+    return flat.select(F.col("place_id").alias("requested_place_id"), *R.place_columns())
 
-def _reject_reason(latest: DataFrame) -> DataFrame:
-    return latest.withColumn("kind", kind_of()).withColumn(
-        "reason", F.coalesce(R.error_message(F.col("_v")), F.col("kind"))
-    )
+
+def _reject_reason() -> Column:
+    return F.coalesce(R.error_message(F.col("_v")), kind_of()).alias("reason")
 
 
 def details_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places whose latest details response failed, with the failure kind and reason."""
-    latest = latest_details(table(spark, data_dir, "details_responses"))
-    return _reject_reason(latest.where(~F.col("usable"))).select("place_id", "response_id", "kind", "reason")
+    latest = latest_details(table(spark, data_dir, "details_responses"), kind_of().alias("kind"), _reject_reason())
+    return latest.where(~F.col("usable")).select("place_id", "response_id", "kind", "reason")
 
 
 def place_detail_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,9 +166,9 @@ def place_detail_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     large share of all responses is never shuffled into one task.
     """
     details = table(spark, data_dir, "details_responses")
-    parsed = with_parsed(details.select("place_id", "response_id", "fetched_at", "http_status", "body"))
+    parsed = with_parsed(details.select("place_id", "response_id", "fetched_at", "failure_kind", "http_status", "body"))
     flat = checkpointed(
-        parsed.where(R.details_usable(F.col("http_status"), F.col("body"), F.col("_v")))
+        parsed.where(usable_details())
         .select("place_id", "response_id", "fetched_at", *R.flatten_details(F.col("_v")))
     )
     latest = pick_by_key(flat, ["place_id"], _by_latest())
@@ -184,8 +196,8 @@ def place_detail_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usable_flat(details: DataFrame, with_ratings: bool) -> DataFrame:
-    latest = latest_details(details).where("usable")
-    return latest.select("place_id", *R.flatten_details(F.col("_v"), with_ratings))
+    flat = R.flatten_details(F.col("_v"), with_ratings)
+    return latest_details(details, *flat).where("usable").drop("response_id", "fetched_at", "usable")
 
 
 def matches_from(search: DataFrame, details: DataFrame) -> DataFrame:
@@ -214,10 +226,8 @@ def search_summary(search: DataFrame) -> DataFrame:
 
 def details_summary(details: DataFrame) -> DataFrame:
     """Each stored details response reduced to usable and its flattened place columns."""
-    parsed = with_parsed(details.select("place_id", "response_id", "fetched_at", "http_status", "body"))
-    usable = R.details_usable(F.col("http_status"), F.col("body"), F.col("_v"))
-    return parsed.select(
-        "place_id", "response_id", "fetched_at", usable.alias("usable"),
+    return with_parsed(details).select(
+        "place_id", "response_id", "fetched_at", usable_details().alias("usable"),
         F.struct(*R.flatten_details(F.col("_v"))).alias("flat"),
     )
 
@@ -248,8 +258,9 @@ def best_place_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def hit_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept top-five hits that produced no place row, with the reason details failed."""
     hits = kept_hits(table(spark, data_dir, "search_responses"))
-    latest = _reject_reason(latest_details(table(spark, data_dir, "details_responses")))
-    status = latest.select("place_id", "usable", "reason")
+    status = latest_details(table(spark, data_dir, "details_responses"), _reject_reason()).select(
+        "place_id", "usable", "reason"
+    )
     joined = salted_lookup_join(hits, status, "place_id", "left", salt_by=["query_id", "rank"])
     return joined.where(~F.coalesce(F.col("usable"), F.lit(False))).select(
         "query_id", "rank", "place_id", F.coalesce(F.col("reason"), F.lit("not_fetched")).alias("reason")
@@ -318,8 +329,12 @@ def pending_details_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per query: how many stored search attempts, when, and how the first and last ended."""
-    search = distinct_by(table(spark, data_dir, "search_responses"), ["response_id"])
-    parsed = with_parsed(search).select("query_id", "fetched_at", "response_id", kind_of().alias("kind"))
+    parsed = distinct_by(
+        with_parsed(table(spark, data_dir, "search_responses")).select(
+            "query_id", "fetched_at", "response_id", kind_of().alias("kind")
+        ),
+        ["response_id"],
+    )
     order = F.struct("fetched_at", "response_id")
     per_query = parsed.groupBy("query_id").agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -336,9 +351,11 @@ def search_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored search responses per UTC day and outcome kind."""
-    search = distinct_by(table(spark, data_dir, "search_responses"), ["response_id"])
-    parsed = with_parsed(search).select(
-        R.utc_date(F.col("fetched_at")).alias("fetch_date"), kind_of().alias("kind"), "query_id"
+    parsed = distinct_by(
+        with_parsed(table(spark, data_dir, "search_responses")).select(
+            "response_id", R.utc_date(F.col("fetched_at")).alias("fetch_date"), kind_of().alias("kind"), "query_id"
+        ),
+        ["response_id"],
     )
     per_query = parsed.groupBy("fetch_date", "kind", "query_id").agg(F.count(F.lit(1)).alias("_n"))
     return per_query.groupBy("fetch_date", "kind").agg(
@@ -359,7 +376,7 @@ def details_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     parsed = with_parsed(details).select(
         R.utc_date(F.col("fetched_at")).alias("fetch_date"), kind_of().alias("kind"), "place_id",
-        R.details_usable(F.col("http_status"), F.col("body"), F.col("_v")).alias("_usable"),
+        usable_details().alias("_usable"),
     )
     per_place = parsed.groupBy("fetch_date", "kind", "place_id").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if("_usable").alias("_u")

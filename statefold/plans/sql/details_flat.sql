@@ -3,7 +3,7 @@ WITH latest AS (
   SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM details_responses
   QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY fetched_at DESC, response_id DESC) = 1
 )
-SELECT place_id,
+SELECT place_id AS requested_place_id,
   coalesce(json_extract_string(j, '$.result.name'), 'N/A') AS Name,
   coalesce(json_extract_string(j, '$.result.place_id'), 'N/A') AS Place_ID,
   coalesce(json_extract_string(j, '$.result.formatted_address'), 'N/A') AS Address,

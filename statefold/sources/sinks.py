@@ -1,22 +1,46 @@
-"""Writing results: headered CSV exports, published snapshots and per-export partitions."""
+"""Writing results: headered CSV exports, published snapshots and per-export partitions.
+
+A published result replaces the one before without removing it: every run
+writes a version of its own, and readers take the newest complete one. A run
+that fails leaves the earlier result in place.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_VERSION = "_published"
+
+
+def _new_version() -> str:
+    """Names that sort by time of writing."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def published(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete result that :func:`write_csv` or :func:`publish_snapshot` wrote to ``path``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = [s.getPath() for s in fs.listStatus(root) if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+    return max((p.toString() for p in done), default=None)
+
 
 def write_csv(df: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> bool:
-    """Write ``df`` as headered UTF-8 CSV into the new folder ``path``.
+    """Write ``df`` as headered UTF-8 CSV, as the newest version in the folder ``path``.
 
     Fields holding commas, quotes or line breaks are quoted with quotes
     doubled; empty text stays empty. Nothing is written when ``df`` has no
     rows. The output is a folder of part files written in parallel, each
-    with the header line. ``path`` must not exist yet (give each export its
-    own folder, for example by date): an existing path is an error, so no
-    earlier export is ever removed. Returns whether anything was written.
+    with the header line; :func:`published` finds it. Returns whether anything
+    was written.
     """
     if df.isEmpty():
         return False
@@ -31,16 +55,15 @@ def write_csv(df: DataFrame, path: str, headers: Mapping[str, str] | None = None
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(f"{path}/{_new_version()}")
     )
     return True
 
 
 def publish_snapshot(df: DataFrame, path: str, name: str = "snapshot") -> dict[str, int]:
-    """Publish ``df`` as a Parquet table (columns in order) in the new folder ``path``.
+    """Publish ``df`` as a Parquet table (columns in order), as the newest version in the folder ``path``.
 
-    Each snapshot gets its own folder (an existing path is an error, so an
-    earlier snapshot is never removed). Returns the row count and per-column
+    :func:`published` finds it. Returns the row count and per-column
     null counts, gathered by an ``Observation`` during the same write rather
     than by a second pass.
     """
@@ -48,7 +71,7 @@ def publish_snapshot(df: DataFrame, path: str, name: str = "snapshot") -> dict[s
     metrics = [F.count(F.lit(1)).alias("rows")] + [
         F.count_if(F.col(f"`{c}`").isNull()).alias(f"null:{c}") for c in df.columns
     ]
-    df.observe(obs, *metrics).write.mode("errorifexists").parquet(path)
+    df.observe(obs, *metrics).write.mode("errorifexists").parquet(f"{path}/{_new_version()}")
     return dict(obs.get)
 
 
@@ -57,6 +80,19 @@ def write_by_export(df: DataFrame, path: str, column: str = "export_id") -> None
     df.repartition(column).write.mode("append").partitionBy(column).parquet(path)
 
 
+def publish_by_export(df: DataFrame, path: str, column: str = "export_id") -> None:
+    """Publish ``df`` per export: :func:`read_by_export` then gives these rows for the exports it holds, instead of earlier ones."""
+    versioned = df.withColumn(_VERSION, F.lit(_new_version()))
+    versioned.repartition(column).write.mode("append").partitionBy(column, _VERSION).parquet(path)
+
+
+def read_by_export(spark: SparkSession, path: str, column: str = "export_id") -> DataFrame:
+    """The newest published rows of every export. Only the partitions that hold them are read."""
+    stored = spark.read.parquet(path)
+    newest = stored.groupBy(column).agg(F.max(_VERSION).alias(_VERSION))
+    return stored.join(newest, [column, _VERSION], "left_semi").drop(_VERSION)
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """Row count and per-column null and non-null counts, one row per column."""
     aggs = [F.count(F.lit(1)).alias("rows")] + [F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)]

@@ -47,7 +47,7 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1000) -> DataFrame:
     """A stored table as a file stream, in stored (file) order.
 
     ``<data_dir>/<name>.parquet`` may be a folder of part files that keeps
@@ -107,7 +107,7 @@ def details_flat_stream(details: DataFrame) -> DataFrame:
     The result's place id is in ``responses.RESULT_PLACE_ID``.
     """
     parsed = details.withColumn("_v", R.parse_body(F.col("body")))
-    usable = R.details_usable(F.col("http_status"), F.col("body"), F.col("_v"))
+    usable = R.details_usable(F.col("failure_kind"), F.col("http_status"), F.col("body"), F.col("_v"))
     return parsed.where(usable).select("response_id", "place_id", "fetched_at", *R.flatten_details(F.col("_v")))
 
 
@@ -123,7 +123,9 @@ def stream_details_flat(spark: SparkSession, data_dir: str, root: str | None = N
     # Stored under the internal result-id name: Parquet treats place_id and
     # Place_ID as the same column, so the final name is applied on read.
     stored = spark.read.schema(stream.schema).parquet(f"{base}/out")
-    return stored.select("response_id", "place_id", "fetched_at", *R.place_columns())
+    return stored.select(
+        "response_id", F.col("place_id").alias("requested_place_id"), "fetched_at", *R.place_columns()
+    )
 
 
 def landed_line_counts_stream(program: DataFrame) -> DataFrame:
@@ -141,9 +143,10 @@ def stream_landed_line_counts(spark: SparkSession, data_dir: str, root: str | No
 
 
 def search_kind_counts_stream(search: DataFrame) -> DataFrame:
-    distinct = search.dropDuplicates(["response_id"]).withColumn("_v", R.parse_body(F.col("body")))
-    kind = R.response_kind(F.col("failure_kind"), F.col("http_status"), F.col("body"), F.col("_v"))
-    return distinct.groupBy(R.utc_hour(F.col("fetched_at")).alias("window_start"), kind.alias("kind")).agg(
+    kinds = places.with_parsed(search).select(
+        "response_id", R.utc_hour(F.col("fetched_at")).alias("window_start"), places.kind_of().alias("kind")
+    )
+    return kinds.dropDuplicates(["response_id"]).groupBy("window_start", "kind").agg(
         F.count(F.lit(1)).alias("responses")
     )
 
@@ -163,7 +166,7 @@ def details_kind_counts_stream(details: DataFrame) -> DataFrame:
     """
     parsed = details.withColumn("_v", R.parse_body(F.col("body")))
     kind = R.response_kind(F.col("failure_kind"), F.col("http_status"), F.col("body"), F.col("_v"))
-    usable = R.details_usable(F.col("http_status"), F.col("body"), F.col("_v"))
+    usable = R.details_usable(F.col("failure_kind"), F.col("http_status"), F.col("body"), F.col("_v"))
     return parsed.groupBy(R.utc_hour(F.col("fetched_at")).alias("window_start"), kind.alias("kind")).agg(
         F.count(F.lit(1)).alias("responses"), F.count_if(usable).alias("usable")
     )
