@@ -198,7 +198,7 @@ class AttentionModel:
         to_e[:, STRIDE:] += to_h + to_q @ self.query.T
         to_embed = np.zeros_like(self.embed)
         np.add.at(to_embed, self.rows[ids.ravel()], to_e.reshape(-1, WIDTH))
-        flat = lambda x: x.reshape(-1, WIDTH).T
+        flat = lambda x: x.reshape(-1, WIDTH).T
         return [
             to_embed,
             to_e.sum(axis=0),
@@ -323,7 +323,7 @@ def train_attention(texts: DataFrame, counts: np.ndarray, tokenizer: str, seed:
     classes = subword_classes(ids, counts)
     in_class = np.bincount(classes, counts + 1)
     draw = np.random.default_rng(seed)
-    size = lambda *shape: (draw.normal(size=shape) * 0.2).astype(np.float32)
+    size = lambda *shape: (draw.normal(size=shape) * 0.2).astype(np.float32)
     rows = np.cumsum(counts > 0) * (counts > 0)
     model = AttentionModel(
         rows, size(rows.max() + 1, WIDTH), size(2 * STRIDE, WIDTH), size(WIDTH, WIDTH), size(WIDTH, WIDTH), size(WIDTH, WIDTH),

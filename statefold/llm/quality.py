@@ -93,7 +93,7 @@ class QualityModel:
     @classmethod
     def untrained(cls, seed: int = 0) -> QualityModel:
         draw = np.random.default_rng(seed)
-        size = lambda a, b: (draw.normal(size=(a, b)) / np.sqrt(a)).astype(np.float32)
+        size = lambda a, b: (draw.normal(size=(a, b)) / np.sqrt(a)).astype(np.float32)
         return cls(
             size(FEATURES + 1, HIDDEN), size(HIDDEN, HIDDEN), size(HIDDEN, HIDDEN), size(HIDDEN, 1), size(HIDDEN + 1, 1)
         )

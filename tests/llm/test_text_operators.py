@@ -238,7 +238,7 @@ def test_attention_scores_do_not_depend_on_what_follows():
     ids = np.append(rng.integers(0, end, 99), end).astype(np.int32)
     classes = language_model.subword_classes(ids, counts)
     in_class = np.bincount(classes, counts + 1)
-    draw = lambda *s: rng.normal(size=s).astype(np.float32) * 0.3
+    draw = lambda *s: rng.normal(size=s).astype(np.float32) * 0.3
     w = language_model.WIDTH
     model = language_model.AttentionModel(
         np.arange(end + 1) % 50, draw(50, w), draw(32, w), draw(w, w), draw(w, w), draw(w, w),
