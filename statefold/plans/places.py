@@ -54,21 +54,25 @@ def ok_searches(search: DataFrame, results: Column) -> DataFrame:
     return latest.where("_ok").select("query_id", "_results")
 
 
+def search_outcome() -> Column:
+    """'ok', 'zero' or 'error': how a parsed search response ended for its query."""
+    has_results = F.coalesce(F.size(R.results_array(F.col("_v"))) > 0, F.lit(False))
+    return (
+        F.when((kind_of() == "OK") & has_results, F.lit("ok"))
+        .when(kind_of() == "ZERO_RESULTS", F.lit("zero"))
+        .otherwise(F.lit("error"))
+    )
+
+
 def search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route every answered query to ok, zero results or error, with the kind and reason."""
-    has_results = F.coalesce(F.size(R.results_array(F.col("_v"))) > 0, F.lit(False))
     latest = latest_search(
         table(spark, data_dir, "search_responses"),
-        kind_of().alias("kind"), has_results.alias("_found"), R.error_message(F.col("_v")).alias("_message"),
-    )
-    outcome = (
-        F.when((F.col("kind") == "OK") & F.col("_found"), F.lit("ok"))
-        .when(F.col("kind") == "ZERO_RESULTS", F.lit("zero"))
-        .otherwise(F.lit("error"))
+        kind_of().alias("kind"), search_outcome().alias("outcome"), R.error_message(F.col("_v")).alias("_message"),
     )
     return latest.select(
-        "query_id", "response_id", "kind", outcome.alias("outcome"),
-        F.when(outcome == "error", F.coalesce("_message", "kind")).alias("reason"),
+        "query_id", "response_id", "kind", "outcome",
+        F.when(F.col("outcome") == "error", F.coalesce("_message", "kind")).alias("reason"),
     )
 
 

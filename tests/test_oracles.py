@@ -3,12 +3,12 @@
 import pytest
 
 from oracle import assert_same
-from statefold.plans import archives, exports, landed, listings, master, places
+from statefold.plans import archives, exports, followups, landed, listings, master, places
 from statefold.plans.sql import ORACLES
 from statefold.streaming import jobs
 
 QUERIES = {}
-for module in (master, exports, landed, listings, archives, places, jobs):
+for module in (master, exports, landed, listings, archives, places, followups, jobs):
     for name in ORACLES:
         if hasattr(module, name):
             QUERIES[name] = getattr(module, name)
