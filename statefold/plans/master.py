@@ -23,6 +23,8 @@ from statefold.plans.members import (
     CONTACT, MASTER_COLUMNS, MEMBERS, PROGRAM, Member,
     clean_field, cleaned_fields, keyless_value, unmatched_value, with_state_key,
 )
+from statefold.sources.csvio import read_csv
+from statefold.sources.sinks import null_profile, publish_snapshot, published
 from statefold.tables import table
 
 # The county spine is a fixed reference list (about 1,400 rows). It is
@@ -32,6 +34,44 @@ SPINE_BROADCAST_MAX_ROWS = 200_000
 
 # ---------------------------------------------------------------- county list
 
+# Header of each county column in the county list's CSV file.
+COUNTY_HEADERS = {
+    "COUNTY": "county", "State ID": "state_id", "STATE": "state", "FIPS": "fips", "Is_Appalachian": "is_appalachian",
+}
+
+
+def _imports(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/county_lookup_imports"
+
+
+def county_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored county list: the newest imported one, else the ``county_lookup`` table."""
+    imported = published(spark, _imports(data_dir))
+    return spark.read.parquet(imported) if imported else table(spark, data_dir, "county_lookup")
+
+
+def read_county_list(spark: SparkSession, csv_path: str) -> DataFrame:
+    """County rows of a CSV file, numbered by ``row_ord`` in file order, as text with missing fields null.
+
+    Columns are found by their header; others are ignored. A file that does
+    not exist or has no 'State ID' column is an error.
+    """
+    rows = read_csv(spark, csv_path, columns=COUNTY_HEADERS)
+    if "state_id" not in rows.columns:
+        raise ValueError(f"no 'State ID' column in {csv_path}")
+    absent = [F.lit(None).cast("string").alias(c) for c in COUNTY_HEADERS.values() if c not in rows.columns]
+    return rows.select("*", *absent).select("row_ord", *COUNTY_HEADERS.values())
+
+
+def import_county_list(spark: SparkSession, csv_path: str, data_dir: str) -> DataFrame:
+    """Make the CSV file at ``csv_path`` the county list that the master reads; returns its rows.
+
+    The list stored before is kept and stays in use if the import fails.
+    """
+    publish_snapshot(read_county_list(spark, csv_path), _imports(data_dir))
+    return county_list(spark, data_dir)
+
+
 def clean_lookup(county: DataFrame) -> DataFrame:
     """County rows with a numeric state id, names title-cased and FIPS padded."""
     return county.where(T.parse_number(F.col("state_id")).isNotNull()).select(
@@ -51,19 +91,19 @@ def county_spine(county: DataFrame) -> DataFrame:
 
 def clean_county_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised county list: numeric state ids only, names title-cased, FIPS padded."""
-    cleaned = clean_lookup(table(spark, data_dir, "county_lookup"))
+    cleaned = clean_lookup(county_list(spark, data_dir))
     return cleaned.select("row_ord", "County", "State_ID", "FIPS", "State", "Is_Appalachian")
 
 
 def dropped_lookup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """County rows the master drops because their state id is not a number, as they are."""
-    county = table(spark, data_dir, "county_lookup")
+    county = county_list(spark, data_dir)
     return county.where(T.parse_number(F.col("state_id")).isNull()).select("row_ord", "state_id", "county", "state")
 
 
 def county_fips_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned FIPS codes shared by county rows that disagree on county, state or state id."""
-    cleaned = clean_lookup(table(spark, data_dir, "county_lookup"))
+    cleaned = clean_lookup(county_list(spark, data_dir))
     per_variant = cleaned.groupBy("FIPS", "County", "State", "State_ID").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_variant.groupBy("FIPS")
@@ -143,7 +183,7 @@ def landed_members(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def build_master_from_tables(spark: SparkSession, data_dir: str, exports_sel: DataFrame) -> DataFrame:
-    county = table(spark, data_dir, "county_lookup")
+    county = county_list(spark, data_dir)
     return build_master(county, exports_sel, landed_members(spark, data_dir))
 
 
@@ -240,7 +280,7 @@ def budget_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_program_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every county of each source's newest complete export: its state's programs and budget."""
     newest = newest_complete_per_source(table(spark, data_dir, "exports")).select("export_id", "keyless_program")
-    county = table(spark, data_dir, "county_lookup")
+    county = county_list(spark, data_dir)
     spine = county_spine(county).select("ID", "State_ID")
     base = spine_rows_per_export(newest, spine, clean_lookup(county).count())
     totals = _budget_totals(
@@ -260,7 +300,7 @@ def county_program_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _spine_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct spine state keys with their county counts, numbered 1..K."""
-    spine = clean_lookup(table(spark, data_dir, "county_lookup"))
+    spine = clean_lookup(county_list(spark, data_dir))
     states = spine.groupBy("State_ID").agg(F.count(F.lit(1)).alias("counties"))
     return sequential_id(states, "State_ID", "_k")
 
@@ -339,6 +379,4 @@ def master_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     The same figures :func:`statefold.sources.sinks.publish_snapshot` records
     while it writes the snapshot, here as a query of their own.
     """
-    from statefold.sources.sinks import null_profile
-
     return null_profile(regional_master(spark, data_dir))

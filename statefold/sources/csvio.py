@@ -9,7 +9,7 @@ file's line order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,16 +17,31 @@ from pyspark.sql import functions as F
 from statefold.functions.text import NULL_TOKENS
 
 
+def _chosen(present: Sequence[str], columns: Mapping[str, str]) -> dict[str, str]:
+    """Column as Spark names it -> wanted name.
+
+    Headers that differ only in case count as repeated, and Spark adds their position to each.
+    """
+    found = {}
+    for header, name in columns.items():
+        match = [c for c in present if c == header] or [c for i, c in enumerate(present) if c == f"{header}{i}"]
+        if match:
+            found[match[0]] = name
+    return found
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     null_tokens: Sequence[str] = NULL_TOKENS,
     ordinal: str = "row_ord",
+    columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Rows of the CSV file(s) at ``path`` as strings, plus ``source_file`` and a 1-based ``ordinal``.
 
     The ordinal restarts at 1 in every file; it is numbered within each file
-    (one partition per file under multi-line parsing).
+    (one partition per file under multi-line parsing). ``columns`` maps the
+    header names to read to column names; those that the file lacks are left out.
     """
     raw = (
         spark.read.option("header", True)
@@ -41,15 +56,15 @@ def read_csv(
         .option("inferSchema", False)
         .csv(path)
     )
-    cols = raw.columns
+    cols = {c: c for c in raw.columns} if columns is None else _chosen(raw.columns, columns)
     tokens = set(null_tokens) | {""}
     tagged = raw.select(
-        *[F.col(f"`{c}`") for c in cols],
+        *[F.col(f"`{c}`").alias(name) for c, name in cols.items()],
         F.col("_metadata.file_path").alias("source_file"),
         F.monotonically_increasing_id().alias("_scan_id"),
     )
     cleaned = tagged.select(
-        *[F.when(F.col(f"`{c}`").isin(*tokens), None).otherwise(F.col(f"`{c}`")).alias(c) for c in cols],
+        *[F.when(F.col(f"`{c}`").isin(*tokens), None).otherwise(F.col(f"`{c}`")).alias(c) for c in cols.values()],
         "source_file",
         F.row_number().over(Window.partitionBy("source_file").orderBy("_scan_id")).cast("bigint").alias(ordinal),
     )
