@@ -9,13 +9,17 @@ with joins, which is how the jobs run offline.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statefold.functions import responses as R
-from statefold.plans.archives import latest_downloads
+from statefold.operators.materialize import checkpointed
+from statefold.plans.archives import latest_downloads, pending_archive_downloads
+from statefold.plans.followups import place_profiles
 from statefold.plans.listings import newest_archive_links
-from statefold.plans.places import kept_hits, latest_details, latest_search
+from statefold.plans.places import kept_hits, latest_details, latest_search, pending_details_requests, pending_search_requests
 from statefold.sources.lookup import Transport, call_each
 from statefold.tables import path_exists, table
 
@@ -37,7 +41,6 @@ def fetch_archives(
     """
     links = newest_archive_links(table(spark, data_dir, "listing_pages")).select(F.col("href").alias("url")).distinct()
     if transport is None:
-        stored = ["http_status", "failure_kind", "body"]  # the bodies themselves are the result here
         stored = latest_downloads(table(spark, data_dir, "export_archives")).select("url", "archive_id")
         content = table(spark, data_dir, "export_archives").select("archive_id", "content")
         found = links.join(stored, "url", "left").join(content, "archive_id", "left")
@@ -47,19 +50,76 @@ def fetch_archives(
             "content",
         )
     fetched = call_each(links, transport, url_col="url", partitions=partitions, timeout=timeout)
-    status = (
+    return fetched.select("url", _download_status().alias("status"), _downloaded().alias("content"))
+
+
+def _download_status() -> Column:
+    return (
         F.when(F.col("failure_kind").isNotNull(), F.upper(F.col("failure_kind")))
         .when(F.col("http_status") >= 400, F.lit("HTTP_ERROR"))
         .otherwise(F.lit("ok"))
     )
-    return fetched.select("url", status.alias("status"), F.when(status == "ok", F.col("body")).alias("content"))
 
 
-def _search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    queries = table(spark, data_dir, "place_queries")
-    return queries.select(
-        "query_id", "query", R.request_params(F.col("params")).alias("params")
+def _downloaded() -> Column:
+    return F.when(_download_status() == "ok", F.col("body"))
+
+
+def _with_new_ids(rows: DataFrame, stored: DataFrame, name: str) -> DataFrame:
+    """``rows`` with ids above those in ``stored``."""
+    last = stored.agg(F.max(name)).first()[0] or 0
+    return rows.withColumn(name, F.monotonically_increasing_id() + F.lit(last + 1)).select(*stored.columns)
+
+
+def download_pending_archives(
+    spark: SparkSession, data_dir: str, transport: Transport, partitions: int = 8, timeout: float = 300.0
+) -> DataFrame:
+    """Download every listed archive without a readable download into ``export_archives``, where ingest reads.
+
+    Each link is fetched once; a failed download is stored without content,
+    so the next run tries it again. Returns the links as they were pending.
+    """
+    pending = checkpointed(pending_archive_downloads(spark, data_dir))
+    fetched = call_each(pending.select(F.col("href").alias("url")), transport, url_col="url", partitions=partitions, timeout=timeout)
+    rows = fetched.select("url", F.col("fetched_at").alias("downloaded_at"), _downloaded().alias("content"))
+    stored = table(spark, data_dir, "export_archives")
+    _with_new_ids(rows, stored, "archive_id").write.mode("append").parquet(f"{data_dir}/export_archives.parquet")
+    return pending
+
+
+def _details_params(fields: Column, extra: Mapping[str, str] | None) -> Column:
+    """Parameters of a details request for ``place_id``; the caller's ``extra`` ones win over the field mask."""
+    given = {k: v for k, v in (extra or {}).items() if k != "place_id"}
+    mask = [] if "fields" in given else [F.concat(F.lit("fields="), fields)]
+    return F.array(F.concat(F.lit("place_id="), F.col("place_id")), *mask, *[F.lit(f"{k}={v}") for k, v in given.items()])
+
+
+def complete_place_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    transport: Transport,
+    details_url: str,
+    fields: str | None = None,
+    extra: Mapping[str, str] | None = None,
+    partitions: int = 8,
+    min_interval: float = 0.1,
+) -> DataFrame:
+    """Request the fields that no response of a place asked for, and append the answers to ``details_responses``.
+
+    Each place is asked for exactly its missing fields, or for ``fields`` if
+    given; ``extra`` request parameters win over both. Returns the merged
+    profiles after the run.
+    """
+    mask = (extra or {}).get("fields") or fields
+    missing = place_profiles(spark, data_dir).where(F.size("unrequested") > 0).select(
+        "place_id", (F.lit(mask) if mask else F.array_join("unrequested", ",")).alias("fields")
     )
+    requests = missing.withColumn("params", _details_params(F.col("fields"), extra))
+    called = call_each(requests, transport, url=details_url, params_col="params", partitions=partitions, min_interval=min_interval)
+    stored = table(spark, data_dir, "details_responses")
+    rows = _with_new_ids(called.withColumn("body", F.col("body").cast("string")), stored, "response_id")
+    rows.write.mode("append").parquet(f"{data_dir}/details_responses.parquet")
+    return place_profiles(spark, data_dir)
 
 
 def place_lookup_live(
@@ -71,24 +131,27 @@ def place_lookup_live(
     out_dir: str | None = None,
     partitions: int = 8,
     min_interval: float = 0.1,
+    fields: str | None = None,
+    extra: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Search, then details for the kept top-five hits; the raw responses of both stages.
 
-    Live (with a transport, endpoints and ``out_dir``): each distinct search
-    request and each distinct place id is called once, and the responses are
-    appended under ``out_dir`` before they are parsed; a rerun sends only the
-    requests that have no stored response yet. Replay (no
+    Live (with a transport, endpoints and ``out_dir``): the queries and places
+    without a response in the stored tables are looked up. Each distinct search
+    request and each place id is called once, and the responses are
+    appended under ``out_dir`` before they are parsed; a rerun sends only what
+    has no response there either. ``fields`` is the field mask of the details
+    requests, ``extra`` their further parameters, which win over it. Replay (no
     transport): each query's and place's latest stored response answers.
     Rows: kind ('search' or 'details'), request (query text or place id),
     response_id, http_status, failure_kind, body.
     """
-    requests = _search_requests(spark, data_dir)
     if transport is None:
         stored = ["http_status", "failure_kind", "body"]  # the bodies themselves are the result here
         search = latest_search(table(spark, data_dir, "search_responses"), *stored)
         hits = kept_hits(table(spark, data_dir, "search_responses")).select("place_id").distinct()
         details = latest_details(table(spark, data_dir, "details_responses"), *stored).join(hits, "place_id", "left_semi")
-        answered = requests.join(search, "query_id").select(
+        answered = table(spark, data_dir, "place_queries").select("query_id", "query").join(search, "query_id").select(
             F.lit("search").alias("kind"), F.col("query").alias("request"),
             "response_id", "http_status", "failure_kind", "body",
         )
@@ -102,7 +165,7 @@ def place_lookup_live(
     sent = F.array_sort(F.array_union(
         F.col("params"), F.array(F.concat(F.lit("query="), F.coalesce("query", F.lit(""))))
     ))
-    requests = requests.withColumn("sent", sent)
+    requests = pending_search_requests(spark, data_dir).withColumn("sent", sent)
     to_send = requests.select("sent")
     if path_exists(spark, f"{out_dir}/search_calls"):
         to_send = to_send.join(spark.read.parquet(f"{out_dir}/search_calls").select("sent"), "sent", "left_anti")
@@ -115,11 +178,11 @@ def place_lookup_live(
         "query_id", F.xxhash64("query_id", "fetched_at").alias("response_id"), "fetched_at",
         "http_status", "failure_kind", F.col("body").cast("string").alias("body"),
     )
-    places = kept_hits(as_search).select("place_id").distinct()
-    detail_requests = places.select(
-        "place_id",
-        F.array(F.concat(F.lit("place_id="), F.col("place_id")), F.lit(f"fields={R.DEFAULT_DETAILS_FIELDS}")).alias("params"),
+    found = kept_hits(as_search).select("place_id").distinct().join(
+        table(spark, data_dir, "details_responses").select("place_id"), "place_id", "left_anti"
     )
+    places = found.union(pending_details_requests(spark, data_dir).select("place_id")).distinct()
+    detail_requests = places.select("place_id", _details_params(F.lit(fields or R.DEFAULT_DETAILS_FIELDS), extra).alias("params"))
     if path_exists(spark, f"{out_dir}/details_calls"):
         done = spark.read.parquet(f"{out_dir}/details_calls").select("place_id")
         detail_requests = detail_requests.join(done, "place_id", "left_anti")

@@ -15,6 +15,7 @@ standard library; tests pass an in-process fake.
 
 from __future__ import annotations
 
+import http.client
 import socket
 import time
 import urllib.error
@@ -59,41 +60,42 @@ class HttpTransport:
         except urllib.error.URLError as err:
             kind = "timeout" if isinstance(err.reason, (socket.timeout, TimeoutError)) else "connection"
             return None, kind, None
-        except (ValueError, OSError):
+        except (ValueError, OSError, http.client.HTTPException):
             return None, "request", None
 
 
+# Responses are handed on once their bodies reach this many bytes, so a task holds few large downloads at once.
+FLUSH_BYTES = 32 << 20
+
+
 def _runner(url_col: str | None, url: str | None, param_col: str | None, keep: Sequence[str],
             transport: Transport, timeout: float, min_interval: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = 0.0
         for batch in batches:
-            rows = batch.to_pylist()
-            out = {c: [] for c in keep}
-            out.update(http_status=[], failure_kind=[], body=[], fetched_at=[])
-            for row in rows:
+            schema = pa.schema([batch.schema.field(c) for c in keep] + [
+                pa.field("http_status", pa.int32()), pa.field("failure_kind", pa.string()),
+                pa.field("body", pa.binary()), pa.field("fetched_at", pa.timestamp("us", tz="UTC")),
+            ])
+            out, held = [], 0
+            for row in batch.to_pylist():
                 wait = min_interval - (time.monotonic() - last)
                 if wait > 0:
                     time.sleep(wait)
                 target = row[url_col] if url_col else url
                 pairs = (p.partition("=") for p in (row[param_col] or [])) if param_col else ()
                 params = {k: v for k, _, v in pairs if k not in SECRET_PARAMS}
-                if target:
-                    status, kind, body = transport(target, params, timeout)
-                else:
-                    status, kind, body = None, "request", None
+                status, kind, body = transport(target, params, timeout) if target else (None, "request", None)
                 last = time.monotonic()
-                for c in keep:
-                    out[c].append(row[c])
-                out["http_status"].append(status)
-                out["failure_kind"].append(kind)
-                out["body"].append(body)
-                out["fetched_at"].append(int(time.time() * 1_000_000))
-            schema_fields = [batch.schema.field(c) for c in keep] + [
-                pa.field("http_status", pa.int32()), pa.field("failure_kind", pa.string()),
-                pa.field("body", pa.binary()), pa.field("fetched_at", pa.timestamp("us", tz="UTC")),
-            ]
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema(schema_fields))
+                out.append({c: row[c] for c in keep} | {
+                    "http_status": status, "failure_kind": kind, "body": body, "fetched_at": int(time.time() * 1_000_000),
+                })
+                held += len(body or b"")
+                if held >= FLUSH_BYTES:
+                    yield pa.RecordBatch.from_pylist(out, schema=schema)
+                    out, held = [], 0
+            if out:
+                yield pa.RecordBatch.from_pylist(out, schema=schema)
     return run
 
 

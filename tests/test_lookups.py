@@ -1,11 +1,16 @@
 """Lookups with an in-process fake transport: one call per distinct request, no key in any output."""
 
+import datetime as dt
+import io
 import json
 import sys
+import zipfile
 
 from pyspark import cloudpickle
 
-from statefold.plans.lookups import fetch_archives, place_lookup_live
+from statefold.plans.archives import pending_archive_downloads
+from statefold.plans.lookups import complete_place_profiles, download_pending_archives, fetch_archives, place_lookup_live
+from statefold.plans.places import pending_details_requests, pending_search_requests
 from statefold.sources.lookup import call_each
 
 
@@ -45,15 +50,16 @@ def test_call_each_calls_each_distinct_request_once(spark):
 
 
 def test_live_lookup_with_fake_transport(spark, data_root, scratch):
-    data_dir = str(data_root / "sf0.001")
+    data_dir = str(data_root / "sf0.01")
     out = place_lookup_live(spark, data_dir, FakePlaces(), "https://places.invalid/search",
                             "https://places.invalid/details", scratch + "/calls", partitions=2, min_interval=0.0)
     rows = out.collect()
     searches = [r for r in rows if r.kind == "search"]
     details = {r.request: r for r in rows if r.kind == "details"}
-    queries = spark.read.parquet(f"{data_dir}/place_queries.parquet").count()
-    assert len(searches) == queries
-    assert set(details) <= {"P0", "P1", "P2", "P3", "P9"} and "P9" in details
+    # Only what the stored responses leave open is sent.
+    assert len(searches) == pending_search_requests(spark, data_dir).count() > 0
+    open_places = {r.place_id for r in pending_details_requests(spark, data_dir).collect()}
+    assert open_places < set(details) <= open_places | {"P0", "P1", "P2", "P3", "P9"} and "P9" in details
     assert details["P9"].failure_kind == "timeout"
     assert "" not in details
     # A rerun sends nothing new: every request already has a stored response.
@@ -76,3 +82,63 @@ def test_http_transport_turns_bad_requests_into_data():
 
     # A malformed URL fails before any connection is attempted.
     assert HttpTransport(api_key="made-up-key")("not a url", {"q": "x"}, 1.0) == (None, "request", None)
+    assert HttpTransport()("http://places.invalid/a b", {}, 1.0) == (None, "request", None)
+
+
+ARCHIVES = "https://archive.incentive-data.example.net/fullexports/"
+
+
+def _zip() -> bytes:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        archive.writestr("readme.txt", "made up")
+    return buffer.getvalue()
+
+
+def test_pending_archives_are_fetched_until_readable(spark, scratch):
+    # Made-up listing pages: two sources share a link, and an older page lists one that no longer counts.
+    day, good = lambda n: dt.datetime(2026, 1, n), _zip()
+    url = lambda month: f"{ARCHIVES}incdb-{month}.zip"
+    link = lambda month: f'<a href="{url(month)}">x</a>'
+    pages = [(1, "a", day(1), link("2020-01")), (2, "a", day(2), link("2025-01") + link("2025-02") + link("2025-03")),
+             (3, "b", day(1), link("2025-01") + link("2024-12")), (4, None, day(3), link("2019-01")), (5, "c", day(1), None)]
+    spark.createDataFrame(pages, "page_id long, source string, fetched_at timestamp, html string").write.parquet(f"{scratch}/listing_pages.parquet")
+    archives = [(1, url("2025-03"), day(1), b"no zip"), (2, url("2025-03"), day(2), good), (3, url("2025-02"), day(1), good),
+                (4, url("2025-02"), day(2), good[:40]), (5, url("2024-12"), day(1), None)]
+    spark.createDataFrame(archives, "archive_id long, url string, downloaded_at timestamp, content binary").write.parquet(f"{scratch}/export_archives.parquet")
+
+    def state():
+        return {r.href[-11:-4]: (r.reason, r.sources, r.is_newest) for r in pending_archive_downloads(spark, scratch).collect()}
+
+    before = {"2025-01": ("not_downloaded", 2, True), "2025-02": ("bad_archive", 1, False), "2024-12": ("not_downloaded", 1, False)}
+    assert state() == before
+
+    def transport(target, params, timeout):
+        return (404, None, b"gone") if "2024-12" in target else (200, None, good)
+
+    assert download_pending_archives(spark, scratch, transport, partitions=2).count() == 3
+    assert state() == {"2024-12": before["2024-12"]}
+    assert download_pending_archives(spark, scratch, transport, partitions=2).count() == 1
+    stored = spark.read.parquet(f"{scratch}/export_archives.parquet")
+    assert stored.count() == stored.select("archive_id").distinct().count() == 9
+
+
+def test_profiles_request_only_missing_fields(spark, scratch):
+    def body(**result):
+        return json.dumps({"status": "OK", "result": result})
+
+    # Made-up responses: the newer one of P1 asked for its name only, so it blanks nothing else.
+    rows = [(1, "P1", None, dt.datetime(2026, 1, 1), 200, None, body(name="Old", rating=4.5, types=["a", "b"])),
+            (2, "P1", "name", dt.datetime(2026, 1, 2), 200, None, body(name="New")),
+            (3, "P2", "name,rating", dt.datetime(2026, 1, 1), 200, None, body(name="Two", rating=3.0, website="unasked"))]
+    spark.createDataFrame(rows, "response_id long, place_id string, fields string, fetched_at timestamp, http_status int, failure_kind string, body string").write.parquet(f"{scratch}/details_responses.parquet")
+
+    def transport(url, params, timeout):
+        assert params["place_id"] == "P2" and params["language"] == "en"
+        assert params["fields"] == "formatted_address,geometry,user_ratings_total,website,formatted_phone_number,business_status,place_id,type"
+        return 200, None, body(website="w", geometry={"location": {"lat": 1.5, "lng": 2.5}}).encode()
+
+    merged = complete_place_profiles(spark, scratch, transport, "https://places.invalid/details", extra={"language": "en"}, min_interval=0.0)
+    got = {r.place_id: r for r in merged.collect()}
+    assert (got["P1"].Name, got["P1"].Rating, got["P1"].Types, got["P1"].unrequested) == ("New", 4.5, "a, b", [])
+    assert (got["P2"].Name, got["P2"].Rating, got["P2"].Website, got["P2"].Latitude, got["P2"].unrequested) == ("Two", 3.0, "w", 1.5, [])
