@@ -153,6 +153,22 @@ def spine_rows_per_export(exports_sel: DataFrame, spine: DataFrame, n: int | Non
     return expanded.join(side, "ID")
 
 
+def with_member_columns(rows: DataFrame, exports_sel: DataFrame, member_rows: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` (with export_id, State_ID and the ``keyless_<member>`` counts) and the columns of their state's first lines.
+
+    States without a line and keyless members get the published defaults.
+    """
+    filled = {}
+    for m in MEMBERS:
+        first = first_lines(member_rows[m.name], m, exports_sel).withColumnRenamed("state_key", "State_ID")
+        rows = rows.join(first, ["export_id", "State_ID"], "left")
+        for out, _, how in m.fields:
+            filled[out] = F.when(F.col(f"keyless_{m.name}") > 0, keyless_value(how)).otherwise(
+                F.coalesce(F.col(out), unmatched_value(how))
+            )
+    return rows.withColumns(filled)
+
+
 def build_master(county: DataFrame, exports_sel: DataFrame, member_rows: dict[str, DataFrame]) -> DataFrame:
     """Master rows (export_id + the 26 columns) for each export in ``exports_sel``.
 
@@ -161,21 +177,8 @@ def build_master(county: DataFrame, exports_sel: DataFrame, member_rows: dict[st
     lines (export_id, row_ord, state_id and the raw field columns).
     """
     exports_sel = exports_sel.select("export_id", *[f"keyless_{m.name}" for m in MEMBERS])
-    spine = county_spine(county)
-    out = spine_rows_per_export(exports_sel, spine, clean_lookup(county).count())
-    for m in MEMBERS:
-        first = first_lines(member_rows[m.name], m, exports_sel).withColumnRenamed("state_key", "State_ID")
-        out = out.join(first, ["export_id", "State_ID"], "left")
-    projected = {}
-    for m in MEMBERS:
-        for out_col, _, how in m.fields:
-            projected[out_col] = (
-                F.when(F.col(f"keyless_{m.name}") > 0, keyless_value(how))
-                .otherwise(F.coalesce(F.col(out_col), unmatched_value(how)))
-                .alias(out_col)
-            )
-    cols = [projected.get(c, F.col(c)) for c in MASTER_COLUMNS]
-    return out.select("export_id", *cols)
+    counties = spine_rows_per_export(exports_sel, county_spine(county), clean_lookup(county).count())
+    return with_member_columns(counties, exports_sel, member_rows).select("export_id", *MASTER_COLUMNS)
 
 
 def landed_members(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -221,10 +224,15 @@ def _all_exports_keyless(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_entries(table(spark, data_dir, "exports")).select("export_id", *[f"keyless_{m.name}" for m in MEMBERS])
 
 
-def _member_lines_unless_keyless(spark: SparkSession, data_dir: str, member: Member) -> DataFrame:
-    """Distinct lines of a member, leaving out exports that log the member as keyless."""
+def _member_lines_unless_keyless(
+    spark: SparkSession, data_dir: str, member: Member, exports_sel: DataFrame | None = None
+) -> DataFrame:
+    """Distinct lines of a member (in ``exports_sel``, if given), leaving out exports that log the member as keyless."""
     keyless = _all_exports_keyless(spark, data_dir).where(F.col(f"keyless_{member.name}") > 0).select("export_id")
-    rows = table(spark, data_dir, member.table).join(keyless, "export_id", "left_anti")
+    rows = table(spark, data_dir, member.table)
+    if exports_sel is not None:
+        rows = rows.join(exports_sel.select("export_id"), "export_id", "left_semi")
+    rows = rows.join(keyless, "export_id", "left_anti")
     return with_state_key(distinct_by(rows, ["export_id", "row_ord"]))
 
 
@@ -259,8 +267,8 @@ def _budget_number(c: Column) -> Column:
     return F.when(~T.is_missing(c), T.parse_number(T.strip_whitespace(T.strip_tags(c))))
 
 
-def _program_budget_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _member_lines_unless_keyless(spark, data_dir, PROGRAM).select("export_id", "row_ord", "state_key", "budget")
+def _program_budget_lines(spark: SparkSession, data_dir: str, exports_sel: DataFrame | None = None) -> DataFrame:
+    lines = _member_lines_unless_keyless(spark, data_dir, PROGRAM, exports_sel).select("export_id", "row_ord", "state_key", "budget")
     return lines.select("export_id", "row_ord", "state_key", _budget_number(F.col("budget")).alias("amount"))
 
 
@@ -283,9 +291,7 @@ def county_program_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     county = county_list(spark, data_dir)
     spine = county_spine(county).select("ID", "State_ID")
     base = spine_rows_per_export(newest, spine, clean_lookup(county).count())
-    totals = _budget_totals(
-        _program_budget_lines(spark, data_dir).join(newest.select("export_id"), "export_id", "left_semi")
-    ).withColumnRenamed("state_key", "State_ID")
+    totals = _budget_totals(_program_budget_lines(spark, data_dir, newest)).withColumnRenamed("state_key", "State_ID")
     joined = base.join(totals, ["export_id", "State_ID"], "left")
     keep = F.col("keyless_program") == 0
     return joined.select(
@@ -349,27 +355,35 @@ def unmatched_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def master_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source and county: master columns that changed between the newest and previous complete export."""
+    """Per source and county: master columns that changed between the newest and previous complete export.
+
+    Both exports share the county list, so only member columns can differ.
+    They are compared once per state, then each state's counties get its result.
+    """
     complete = complete_exports(table(spark, data_dir, "exports"))
     order = Window.partitionBy("source").orderBy(F.desc("export_month"), F.desc("landed_at"), F.desc("export_id"))
-    ranked = complete.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= 2)
-    master = build_master_from_tables(spark, data_dir, ranked).join(
-        ranked.select("export_id", "source", "_rank"), "export_id"
-    )
-    compared = [c for c in MASTER_COLUMNS if c != "ID"]
-    newest = master.where(F.col("_rank") == 1).select(
-        "source", "ID", F.col("export_id").alias("newest_export_id"), *[F.col(c).alias(f"n_{c}") for c in compared]
-    )
-    previous = master.where(F.col("_rank") == 2).select(
-        "source", "ID", F.col("export_id").alias("previous_export_id"), *[F.col(c).alias(f"p_{c}") for c in compared]
-    )
-    both = newest.join(previous, ["source", "ID"])
-    changed = F.filter(
-        F.array(*[F.when(~F.col(f"n_{c}").eqNullSafe(F.col(f"p_{c}")), F.lit(c)) for c in compared]),
-        lambda x: x.isNotNull(),
+    ranked = complete.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= 2).select(
+        "export_id", "source", "_rank", *[f"keyless_{m.name}" for m in MEMBERS]
     )
-    return both.select("source", "ID", "newest_export_id", "previous_export_id", changed.alias("changed_columns")).where(
-        F.size("changed_columns") > 0
+    counties = county_spine(county_list(spark, data_dir)).select("ID", "State_ID")
+    states = sequential_id(counties.select("State_ID").distinct(), "State_ID", "ID")
+    values = with_member_columns(spine_rows_per_export(ranked, states), ranked, landed_members(spark, data_dir))
+
+    from_members = {out for m in MEMBERS for out, _, _ in m.fields}
+    compared = [c for c in MASTER_COLUMNS if c in from_members]
+    row = F.struct("export_id", *compared)
+    pairs = values.groupBy("source", "State_ID").agg(
+        F.first(F.when(F.col("_rank") == 1, row), ignorenulls=True).alias("newest"),
+        F.first(F.when(F.col("_rank") == 2, row), ignorenulls=True).alias("previous"),
+    ).where(F.col("previous").isNotNull())
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"newest.{c}").eqNullSafe(F.col(f"previous.{c}")), F.lit(c)) for c in compared
+    ]))
+    return pairs.select(
+        "source", "State_ID", F.col("newest.export_id").alias("newest_export_id"),
+        F.col("previous.export_id").alias("previous_export_id"), changed.alias("changed_columns"),
+    ).where(F.size("changed_columns") > 0).join(counties, "State_ID").select(
+        "source", "ID", "newest_export_id", "previous_export_id", "changed_columns"
     )
 
 
