@@ -11,9 +11,10 @@ knows how often every word occurs in the corpus.
 from __future__ import annotations
 
 import base64
+import math
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -31,8 +32,11 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 STRIDE = 16
 WIDTH = 16
 CLASSES = 128
-# Attention is trained on this many subwords at most; counts come from all texts.
-TRAINING_SUBWORDS = 3_000_000
+# Attention is trained on all texts, by one task for each of this many subwords or by as many as run at once.
+TASK_SUBWORDS = 3_000_000
+# Several tasks average their weights this many times, each time after another part of the texts.
+ROUNDS = 8
+_SUM_AT_ONCE = 1 << 16
 # Words that make up this share of the corpus are looked up in memory, so there
 # are at most 1 / MIN_SHARE of them; the counts of all others are joined.
 MIN_SHARE = 1e-6
@@ -161,27 +165,35 @@ class AttentionModel:
             total += np.bincount(owner, np.where(goal >= 0, log10, 0).reshape(targets.shape).sum(axis=1), len(total))
         return total
 
-    def train(self, ids: np.ndarray, firsts: np.ndarray, seed: int = 0) -> None:
-        """Two passes over the texts in random order, or more if the texts are few, with Adam."""
-        names = ["embed", "place", "query", "key", "value", "output"]
-        moments = {n: (np.zeros_like(getattr(self, n)), np.zeros_like(getattr(self, n))) for n in names}
+    def train(self, ids: np.ndarray, firsts: np.ndarray, rates: tuple[float, float], passes: int, least: int, seed: int) -> np.ndarray:
+        """Learn from the texts in random order with Adam; how many steps changed each row of ``embed``.
+
+        The learning rate goes from the first of ``rates`` to the second. Texts
+        of few windows are repeated until ``least`` windows are read.
+        """
+        moments = {n: (np.zeros_like(getattr(self, n)), np.zeros_like(getattr(self, n))) for n in _WEIGHTS}
+        changed = np.zeros(len(self.embed), np.float32)
         parts = [part[:3] for part in _windows(ids, firsts, len(self.classes) - 1, 1 << 30)]
         if not parts:
-            return
+            return changed
         inputs, first, targets = parts[0]
         draw = np.random.default_rng(seed)
-        order = np.concatenate([draw.permutation(len(inputs)) for _ in range(max(2, 800 * 128 // len(inputs)))])
+        order = np.concatenate([draw.permutation(len(inputs)) for _ in range(max(passes, least // len(inputs)))])
         steps = -(-len(order) // 128)
         for step, rows in enumerate(np.array_split(order, steps), 1):
-            rate = 0.01 * (1 - step / (steps + 1))
-            for name, d in zip(names, self._gradients(inputs[rows], first[rows], targets[rows])):
+            rate = rates[0] + (rates[1] - rates[0]) * step / (steps + 1)
+            used, *gradients = self._gradients(inputs[rows], first[rows], targets[rows])
+            changed[used] += 1
+            for name, d in zip(_WEIGHTS, gradients):
+                at = used if name == "embed" else slice(None)
                 m, v = moments[name]
-                m += 0.1 * (d - m)
-                v += 0.01 * (d * d - v)
-                w = getattr(self, name)
-                w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-7)
+                m[at] += 0.1 * (d - m[at])
+                v[at] += 0.01 * (d * d - v[at])
+                getattr(self, name)[at] -= rate * (m[at] / (1 - 0.9**step)) / (np.sqrt(v[at] / (1 - 0.99**step)) + 1e-7)
+        return changed
 
     def _gradients(self, ids: np.ndarray, first: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
+        """The rows of ``embed`` that the windows use, the gradients of these rows, and those of all other weights."""
         e, late, q, k, v, a, weight, h, out, sums = self._forward(ids, first)
         goal = targets.ravel()
         a = a / weight
@@ -196,11 +208,13 @@ class AttentionModel:
         to_q, to_k = to_a @ k, to_a.transpose(0, 2, 1) @ q
         to_e = to_k @ self.key.T + to_v @ self.value.T
         to_e[:, STRIDE:] += to_h + to_q @ self.query.T
-        to_embed = np.zeros_like(self.embed)
-        np.add.at(to_embed, self.rows[ids.ravel()], to_e.reshape(-1, WIDTH))
+        rows = self.rows[ids.ravel()]
+        order = np.argsort(rows, kind="stable")
+        used, begins = np.unique(rows[order], return_index=True)
         flat = lambda x: x.reshape(-1, WIDTH).T
         return [
-            to_embed,
+            used,
+            np.add.reduceat(to_e.reshape(-1, WIDTH)[order], begins),
             to_e.sum(axis=0),
             flat(late) @ to_q.reshape(-1, WIDTH),
             flat(e) @ to_k.reshape(-1, WIDTH),
@@ -209,6 +223,7 @@ class AttentionModel:
         ]
 
 
+_WEIGHTS = ("embed", "place", "query", "key", "value", "output")
 _CAUSAL = np.where(np.arange(2 * STRIDE) <= np.arange(STRIDE)[:, None] + STRIDE, 1, 0).astype(np.float32)
 
 
@@ -232,22 +247,29 @@ def _windows(ids: np.ndarray, firsts: np.ndarray, end: int, at_once: int = 192)
         yield inputs, at == 0, targets, text
 
 
-def subword_classes(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A class for every subword: frequent ones have their own, the others are grouped by the subwords they stand next to."""
+def neighbours(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often each subword stands after and before each of the most frequent ones, as (subwords, CLASSES) numbers."""
     own = CLASSES // 2
-    common = np.argsort(-counts, kind="stable")[:own]
     rank = np.full(len(counts), -1)
-    rank[common] = np.arange(own)
-    near = np.zeros((len(counts), 2 * own), np.float32)
+    rank[np.argsort(-counts, kind="stable")[:own]] = np.arange(own)
+    near = np.zeros(len(counts) * 2 * own, np.int64)
     for here, there, shift in ((ids[1:], ids[:-1], 0), (ids[:-1], ids[1:], own)):
         column = rank[there]
-        pair = here[column >= 0].astype(np.int64) * 2 * own + column[column >= 0] + shift
-        near += np.bincount(pair, minlength=near.size).reshape(near.shape)
+        near += np.bincount(here[column >= 0].astype(np.int64) * 2 * own + column[column >= 0] + shift, minlength=len(near))
+    return near.reshape(len(counts), 2 * own)
+
+
+def subword_classes(near: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A class for every subword: frequent ones have their own, the others are grouped by their ``neighbours``."""
+    own = CLASSES // 2
+    rank = np.full(len(counts), -1)
+    rank[np.argsort(-counts, kind="stable")[:own]] = np.arange(own)
+    near = near.astype(np.float32)
     near = np.sqrt(near / np.maximum(near.sum(axis=1, keepdims=True), 1))
     others = np.argsort(-counts, kind="stable")[own:]
     centers = near[others[: CLASSES - own - 1]].copy()
     seen = near[others].any(axis=1)
-    label = np.full(len(others), CLASSES - own - 1)  # never seen in the sample
+    label = np.full(len(others), CLASSES - own - 1)  # never next to a frequent one
     for _ in range(8):
         if not seen.any():
             break
@@ -264,10 +286,11 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return found, np.bincount(inverse, np.concatenate(counts)).astype(np.int64)
 
 
-def corpus_counts(texts: DataFrame, tokenizer: str) -> DataFrame:
-    """How often each word and each subword occurs in ``texts``: columns ``subword`` (boolean), ``key``, ``n``.
+def read_corpus(texts: DataFrame, tokenizer: str) -> tuple[DataFrame, DataFrame]:
+    """How often each word and subword occurs in ``texts`` (``subword``, ``key``, ``n``), and all texts as subwords (``ids``).
 
     Words are given by their hashes; the end of a text counts as a word, too.
+    A row of ``ids`` holds many texts, each with its end mark.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,6 +299,7 @@ def corpus_counts(texts: DataFrame, tokenizer: str) -> DataFrame:
             for start, stop in row_chunks(batch.column("text")):
                 words, _, ids, _ = _texts(batch.column("text").slice(start, stop - start), tokenizer)
                 pieces += np.bincount(ids, minlength=len(pieces))
+                yield pa.RecordBatch.from_pylist([{"ids": ids.astype(_id_type(tokenizer)).tobytes()}], schema=_CORPUS)
                 found = np.unique(np.append(words, np.zeros(stop - start, np.uint64) + np.uint64(_END_WORD)), return_counts=True)
                 keys.append(found[0])
                 counts.append(found[1])
@@ -292,35 +316,61 @@ def corpus_counts(texts: DataFrame, tokenizer: str) -> DataFrame:
 
     def rows(subword: bool, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(keys), subword)), pa.array(keys.view(np.int64)), pa.array(counts)], names=["subword", "key", "n"]
+            [pa.array(np.full(len(keys), subword)), pa.array(keys.view(np.int64)), pa.array(counts), pa.nulls(len(keys), pa.binary())],
+            schema=_CORPUS,
         )
 
-    return texts.select("text").mapInArrow(count, "subword boolean, key long, n long").groupBy("subword", "key").agg(F.sum("n").alias("n"))
+    read = checkpointed(texts.select("text").mapInArrow(count, "subword boolean, key long, n long, ids binary"))
+    counts = read.where("ids IS NULL").groupBy("subword", "key").agg(F.sum("n").alias("n"))
+    return checkpointed(counts), read.where("ids IS NOT NULL").select("ids")
 
 
-def train_attention(texts: DataFrame, counts: np.ndarray, tokenizer: str, seed: int = 0) -> AttentionModel:
-    """Train on ``texts(doc_id, text)``, on about TRAINING_SUBWORDS subwords if there are more. ``counts`` has all subwords'."""
-    share = min(1.0, TRAINING_SUBWORDS / max(int(counts.sum()), 1))
+_CORPUS = pa.schema([("subword", pa.bool_()), ("key", pa.int64()), ("n", pa.int64()), ("ids", pa.binary())])
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in row_chunks(batch.column("text")):
-                part = batch.slice(start, stop - start)
-                _, _, ids, firsts = _texts(part.column("text"), tokenizer)
-                rows = [ids[a:b].astype(np.int32).tobytes() for a, b in zip(firsts, firsts[1:])]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(rows, pa.binary())], names=["doc_id", "ids"])
-
-    chosen = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000)) < round(share * 1_000_000)
-    sample = (
-        texts.where(chosen)
-        .select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .mapInArrow(encode, "doc_id long, ids binary")
-        .toPandas()
-        .sort_values(["doc_id", "ids"])
-    )
-    bags = [np.frombuffer(x, np.int32) for x in sample["ids"]]
-    ids = np.concatenate(bags) if bags else np.zeros(0, np.int32)
-    classes = subword_classes(ids, counts)
+
+def _id_type(tokenizer: str) -> type:
+    return np.uint16 if _subwords(tokenizer).end < 1 << 16 else np.int32
+
+
+def _read_ids(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for ids in batch.column("ids"):
+            yield np.frombuffer(ids.as_buffer(), _id_type(tokenizer)).astype(np.int32)
+
+
+def corpus_neighbours(encoded: DataFrame, counts: np.ndarray, tokenizer: str) -> np.ndarray:
+    """The ``neighbours`` of every subword over all texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        near = np.zeros((len(counts), CLASSES // 2 * 2), np.int64)
+        held = []
+        for ids in _read_ids(batches, tokenizer):
+            held.append(ids)
+            if sum(map(len, held)) >= TASK_SUBWORDS:
+                near += neighbours(np.concatenate(held), counts)
+                held = []
+        if held:
+            near += neighbours(np.concatenate(held), counts)
+        used = np.flatnonzero(near)
+        for at in np.array_split(used, len(used) // 100_000 + 1):
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(near.ravel()[at])], names=["pair", "n"])
+
+    found = encoded.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    near = np.zeros(len(counts) * (CLASSES // 2 * 2), np.int64)
+    near[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return near.reshape(len(counts), -1)
+
+
+def train_attention(encoded: DataFrame, counts: np.ndarray, tokenizer: str, seed: int = 0) -> AttentionModel:
+    """Train on all texts of ``encoded(ids)``; ``counts`` has how often each subword occurs there.
+
+    Tasks train side by side on their own texts. After each round their weights
+    are averaged, those of a subword by how often each task changed them.
+    """
+    total = int(counts.sum())
+    tasks = max(1, min(encoded.sparkSession.sparkContext.defaultParallelism, math.ceil(total / TASK_SUBWORDS)))
+    encoded = encoded.coalesce(tasks)
+    classes = subword_classes(corpus_neighbours(encoded, counts, tokenizer), counts)
     in_class = np.bincount(classes, counts + 1)
     draw = np.random.default_rng(seed)
     size = lambda *shape: (draw.normal(size=shape) * 0.2).astype(np.float32)
@@ -330,11 +380,60 @@ def train_attention(texts: DataFrame, counts: np.ndarray, tokenizer: str, seed:
         size(WIDTH + 1, len(in_class)), classes, np.log10((counts + 1) / in_class[classes]),
     )
     model.output[-1] = np.log(in_class + 1) - np.log(in_class.sum())
-    if len(bags):
-        model.train(ids, np.concatenate([[0], np.cumsum([len(b) for b in bags])]).astype(np.int64), seed)
+    rounds = 1 if total <= TASK_SUBWORDS else ROUNDS
+    passes = 2 if total <= 2 * TASK_SUBWORDS else 1
+    for part in range(rounds if total else 0):
+        rates = (0.01 * (1 - part / rounds), 0.01 * (1 - (part + 1) / rounds))
+        model = _trained(encoded, model, tokenizer, (part, rounds), rates, passes, seed + part)
     return model
 
 
+def _trained(encoded, model, tokenizer: str, part: tuple[int, int], rates, passes: int, seed: int) -> AttentionModel:
+    """``model`` after each task trained it on every ``part[1]``-th of its texts, from number ``part[0]`` on."""
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    end = len(model.classes) - 1
+    least = 800 * 128 if part[1] == 1 else 0
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = replace(shared.value, **{n: getattr(shared.value, n).copy() for n in _WEIGHTS})
+        changed, steps, held, seen = np.zeros(len(own.embed), np.float32), 0, [], 0
+
+        def learn() -> None:
+            nonlocal changed, steps
+            ids = np.concatenate(held)
+            changed += own.train(ids, np.append(0, np.flatnonzero(ids == end) + 1), rates, passes, least, seed)
+            steps += len(ids)
+
+        for ids in _read_ids(batches, tokenizer):
+            text = np.cumsum(ids == end) - (ids == end) + seen
+            seen = int(text[-1]) + 1 if len(text) else seen
+            held.append(ids[text % part[1] == part[0]])
+            if sum(map(len, held)) >= 2 * TASK_SUBWORDS:
+                learn()
+                held = []
+        if sum(map(len, held)):
+            learn()
+        others = [getattr(own, n).ravel() for n in _WEIGHTS[1:]]
+        sums = np.concatenate([(own.embed * changed[:, None]).ravel(), changed, *(w * steps for w in others), [steps]])
+        for i in range(0, len(sums), _SUM_AT_ONCE):
+            piece = sums[i : i + _SUM_AT_ONCE].astype(np.float64).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([piece], pa.binary())], names=["at", "sums"])
+
+    def add(pieces: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer(), np.float64) for x in pieces.column("sums"))
+        return pa.table({"at": pieces.column("at")[:1], "sums": pa.array([total.tobytes()], pa.binary())})
+
+    added = encoded.mapInArrow(train, "at long, sums binary").groupBy("at").applyInArrow(add, "at long, sums binary")
+    sums = np.frombuffer(b"".join(added.toPandas().sort_values("at")["sums"]), np.float64)
+    shared.unpersist()
+    shapes = [model.embed.shape, (len(model.embed),), *(getattr(model, n).shape for n in _WEIGHTS[1:]), (1,)]
+    cuts = np.cumsum([math.prod(shape) for shape in shapes])[:-1]
+    embed, changed, *others, steps = (x.reshape(shape) for x, shape in zip(np.split(sums, cuts), shapes))
+    embed = np.where(changed[:, None] > 0, embed / np.maximum(changed, 1)[:, None], model.embed)
+    weights = [embed, *(w / steps for w in others)]
+    return replace(model, **{n: w.astype(np.float32) for n, w in zip(_WEIGHTS, weights)})
+
+
 def score_texts(docs: DataFrame, learn: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``docs`` with ``text`` replaced by the scores of its whole text by a model learned from ``learn``.
 
@@ -348,14 +447,14 @@ def score_texts(docs: DataFrame, learn: DataFrame, tokenizer: str | None = None)
     """
     tokenizer = tokenizer or default_tokenizer()
     docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    counts = checkpointed(corpus_counts(learn, tokenizer))
+    counts, encoded = read_corpus(learn, tokenizer)
     words = counts.where("NOT subword").select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     pieces = np.zeros(_subwords(tokenizer).end + 1, np.int64)
     found = counts.where("subword").toPandas()
     pieces[found["key"].to_numpy()] = found["n"].to_numpy()
     frequent = words.where(F.col("n") >= total * MIN_SHARE).toPandas().sort_values("key")
-    model = train_attention(learn, pieces, tokenizer)
+    model = train_attention(encoded, pieces, tokenizer)
     return _scored(docs, words.where(F.col("n") < total * MIN_SHARE), frequent, model, tokenizer, total, distinct)
 
 

@@ -230,13 +230,34 @@ def test_text_scores_are_probabilities_of_words(spark):
     assert sum(r.score for r in found if 150 <= r.doc_id < 200) > 0.9 * by_frequency
 
 
+def test_attention_learns_from_every_text(spark, monkeypatch):
+    # Invented texts, far more than one task trains on: every subword's weights change and every neighbour counts.
+    monkeypatch.setattr(language_model, "TASK_SUBWORDS", 1_000)
+    rng = random.Random(9)
+    docs = frame(spark, [sentence(rng, 40) for _ in range(300)]).repartition(5)
+    path = language_model.default_tokenizer()
+    seen = []
+    trained = language_model._trained
+    monkeypatch.setattr(language_model, "_trained", lambda encoded, model, *rest: seen.append(model) or trained(encoded, model, *rest))
+    counts, encoded = language_model.read_corpus(docs, path)
+    pieces = np.zeros(language_model.Subwords(path).end + 1, np.int64)
+    for r in counts.where("subword").collect():
+        pieces[r.key] = r.n
+    model = language_model.train_attention(encoded, pieces, path)
+    used = np.unique(model.rows[pieces > 0])
+    assert len(seen) == language_model.ROUNDS and (model.embed[used] != seen[0].embed[used]).any(axis=1).all()
+    near = language_model.corpus_neighbours(encoded, pieces, path)
+    ids = [np.frombuffer(r.ids, np.uint16).astype(np.int32) for r in encoded.collect()]
+    assert (near == sum(language_model.neighbours(x, pieces) for x in ids)).all()
+
+
 def test_attention_scores_do_not_depend_on_what_follows():
     path = language_model.default_tokenizer()
     end = language_model.Subwords(path).end
     rng = np.random.default_rng(0)
     counts = rng.integers(0, 9, end + 1)
     ids = np.append(rng.integers(0, end, 99), end).astype(np.int32)
-    classes = language_model.subword_classes(ids, counts)
+    classes = language_model.subword_classes(language_model.neighbours(ids, counts), counts)
     in_class = np.bincount(classes, counts + 1)
     draw = lambda *s: rng.normal(size=s).astype(np.float32) * 0.3
     w = language_model.WIDTH
