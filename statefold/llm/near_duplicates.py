@@ -14,6 +14,7 @@ Bands of the signature find candidates, and the full multisets decide.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -200,6 +201,27 @@ def _candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield _pairs({(min(ids[i], ids[j]), max(ids[i], ids[j])) for i, j in links()[0]})
 
 
+def _unjoined_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All pairs of different groups that are similar by estimate, from rows sorted by bucket and pair of blocks."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    found: set[tuple[int, int]] = set()
+    for (_, low, high), block in groupby(rows, lambda row: row[:3]):
+        block = list(block)
+        left, right = ([row[4:] for row in block if row[3] == side] for side in (low, high))
+        if not left or not right:
+            continue
+        ids, groups, sketches = zip(*right)
+        groups = np.array(groups)
+        matrix = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(right), COMPONENTS)
+        for doc_id, group, sketch in left:
+            alike = (matrix == np.frombuffer(sketch, np.uint8)).mean(axis=1) >= CHECK_FROM
+            found.update((min(doc_id, ids[j]), max(doc_id, ids[j])) for j in np.flatnonzero(alike & (groups != group)))
+            if len(found) >= 100_000:
+                yield _pairs(found)
+                found = set()
+    yield _pairs(found)
+
+
 def _pairs(found: set[tuple[int, int]]) -> pa.RecordBatch:
     pairs = np.array(sorted(found), np.int64).reshape(-1, 2)
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
@@ -227,6 +249,54 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(keep)
 
 
+def _exact_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose texts are similar enough."""
+    return checkpointed(
+        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        .mapInArrow(_verified, "a long, b long")
+    )
+
+
+def _links_between_groups(members: DataFrame, first: DataFrame, groups: DataFrame, checked: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that still join two of ``groups(id, component)``, from all pairs of a bucket that are not yet ``checked``.
+
+    A bucket is cut into blocks, and each pair of blocks is compared on its
+    own, so no task holds a whole large bucket.
+    """
+    grouped = members.join(groups, F.col("doc_id") == F.col("id"), "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("group")
+    )
+    parted = (
+        grouped.groupBy("bucket")
+        .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+        .where("low < high")
+        .select("bucket", "blocks")
+    )
+    blocks = (
+        grouped.join(parted, "bucket")
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .join(first.select("doc_id", "sketch"), "doc_id")
+        .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "doc_id", "group", "sketch")
+    )
+    pairs = (
+        blocks.repartition("bucket", "low", "high")
+        .sortWithinPartitions("bucket", "low", "high")
+        .mapInArrow(_unjoined_pairs, "a long, b long")
+        .distinct()
+        .join(checked, ["a", "b"], "left_anti")
+    )
+    # Texts whose lengths differ too much cannot be similar enough.
+    size = lambda side: first.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"))
+    pairs = pairs.join(size("a"), "a").join(size("b"), "b")
+    pairs = checkpointed(pairs.where(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * (SIMILARITY - 1e-9)).select("a", "b"))
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Few ids are sent to the texts, so that only texts to compare are shuffled.
+    few = pairs.count() <= 1_000_000
+    return _exact_links(pairs, texts.join(F.broadcast(needed) if few else needed, "doc_id", "left_semi"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Columns ``doc_id``, ``group_id``, ``n_shingles``: the group of every document.
 
@@ -262,12 +332,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .distinct()
     )
     pairs = checkpointed(pairs)
-    links = (
-        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInArrow(_verified, "a long, b long")
-    )
-    groups = connected_components(links)
+    groups = connected_components(_exact_links(pairs, texts))
+    # A strong estimate can hide a weaker one that holds, so all other pairs between groups are checked, too.
+    more = _links_between_groups(members, first, groups, pairs, texts)
+    groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
     named = classes.join(groups, F.col("class_id") == F.col("id"), "left").select(
         *same, F.coalesce("component", "class_id").alias("group_id")
     )

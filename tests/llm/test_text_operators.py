@@ -71,6 +71,23 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+@pytest.mark.parametrize("block", [512, 32])
+def test_pairs_are_found_among_texts_that_share_a_passage(spark, monkeypatch, block):
+    # Invented texts: all share a passage and are 0.75 alike, each pair is 0.84 alike.
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng = random.Random(5)
+    shared, texts = sentence(rng, 300), []
+    for _ in range(150):
+        own = sentence(rng, 50, "klmnopqrst").split()
+        texts.append(f"{shared} {' '.join(own)}")
+        for i in range(5, 50, 8):
+            own[i] = "changed"
+        texts.append(f"{shared} {' '.join(own)}")
+    assert similarity(texts[0], texts[1]) >= 0.8 > similarity(texts[0], texts[2])
+    found = near_duplicates.near_duplicate_groups(frame(spark, texts)).collect()
+    assert {r.doc_id: r.group_id for r in found} == {i: i - i % 2 for i in range(300)}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(0)
     shingles = rng.integers(0, 1 << 63, 400).astype(np.uint64)
