@@ -121,6 +121,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the contaminated ones."""
-    bad = benchmark_hits(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("bad_id"))
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("bad_id")), "left_anti")
+    """``docs`` without the contaminated ones. Rows may repeat a doc_id or have none; each is judged by its own text."""
+    rows = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
+    hits = benchmark_hits(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    bad = hits.where("contaminated").select(F.col("doc_id").alias("_row"))
+    return rows.join(bad, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

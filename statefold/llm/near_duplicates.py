@@ -345,6 +345,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group: the one that names it."""
-    kept = near_duplicate_groups(docs).where("doc_id = group_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` with one row of each group: the one with the smallest doc_id, or any if none has one.
+
+    Rows may repeat a doc_id or have none; each is judged by its own text.
+    """
+    rows = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("id").isNull().alias("without"), "id", "_row"))
+    kept = (
+        groups.select(F.col("doc_id").alias("_row"), "group_id")
+        .join(rows.select("_row", F.col("doc_id").alias("id")), "_row")
+        .groupBy("group_id")
+        .agg(first.alias("first"))
+        .select("first._row")
+    )
+    return rows.join(kept, "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

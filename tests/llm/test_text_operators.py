@@ -88,6 +88,18 @@ def test_pairs_are_found_among_texts_that_share_a_passage(spark, monkeypatch, bl
     assert {r.doc_id: r.group_id for r in found} == {i: i - i % 2 for i in range(300)}
 
 
+def test_rows_without_or_with_repeated_ids_are_judged_alone(spark):
+    # Rows made up for the test: two have no id, two repeat id and text.
+    item = "one two three four five six seven eight nine ten eleven twelve thirteen"
+    rows = [(None, "a clean text of its own"), (None, item), (7, "the same text stands here twice"), (7, "the same text stands here twice")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.without_near_duplicates(docs).collect()
+    assert sorted(r.text for r in kept) == sorted({text for _, text in rows})
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    clean = decontamination.without_contaminated(docs, benchmark).collect()
+    assert sorted(r.text for r in clean) == sorted(text for _, text in rows if text != item)
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(0)
     shingles = rng.integers(0, 1 << 63, 400).astype(np.uint64)
