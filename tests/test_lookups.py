@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 
 from statefold.plans.archives import pending_archive_downloads
 from statefold.plans.lookups import complete_place_profiles, download_pending_archives, fetch_archives, place_lookup_live
+from statefold.plans.members import REQUIRED_FILES
 from statefold.plans.places import pending_details_requests, pending_search_requests
 from statefold.sources.lookup import call_each
 
@@ -123,6 +124,30 @@ def test_pending_archives_are_fetched_until_readable(spark, scratch):
     assert stored.count() == stored.select("archive_id").distinct().count() == 9
 
 
+def test_archives_with_a_damaged_member_are_pending(spark, scratch):
+    # Made-up archives, two of them deliberately corrupted inside a member; their directories stay intact.
+    def archive(packing, damaged):
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w", packing) as out:
+            for name in REQUIRED_FILES:
+                out.writestr(name, "state_id,name\n" + "1,made up\n" * 50)
+        content = bytearray(buffer.getvalue())
+        if damaged:
+            at = 30 + len(REQUIRED_FILES[0]) + 5
+            content[at : at + 8] = b"\xff" * 8
+        return bytes(content)
+
+    day = dt.datetime(2026, 1, 1)
+    contents = [archive(zipfile.ZIP_STORED, True), archive(zipfile.ZIP_DEFLATED, True), archive(zipfile.ZIP_DEFLATED, False)]
+    urls = [f"{ARCHIVES}incdb-2025-0{i}.zip" for i in (1, 2, 3)]
+    page = "".join(f'<a href="{url}">x</a>' for url in urls)
+    spark.createDataFrame([(1, "a", day, page)], "page_id long, source string, fetched_at timestamp, html string").write.parquet(f"{scratch}/listing_pages.parquet")
+    rows = [(i, url, day, content) for i, (url, content) in enumerate(zip(urls, contents))]
+    spark.createDataFrame(rows, "archive_id long, url string, downloaded_at timestamp, content binary").write.parquet(f"{scratch}/export_archives.parquet")
+    pending = {r.href: r.reason for r in pending_archive_downloads(spark, scratch).collect()}
+    assert pending == {urls[0]: "bad_archive", urls[1]: "bad_archive"}
+
+
 def test_profiles_request_only_missing_fields(spark, scratch):
     def body(**result):
         return json.dumps({"status": "OK", "result": result})
