@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statefold.llm import decontamination, language_id, language_model, mixing, near_duplicates, nearest_vectors, quality, sharding, warc
+from statefold.llm import decontamination, language_id, language_model, line_dedup, mixing, near_duplicates, nearest_vectors, quality, sharding, warc
 from statefold.operators.materialize import ensure_checkpoint_dir
 from statefold.tables import table
 
@@ -77,3 +77,9 @@ def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of every document's text, learned from six of seven folds; the seventh is ``held_out``."""
     docs = table(spark, data_dir, "documents").select("doc_id", (_fold(7) == 2).alias("held_out"), "text")
     return language_model.score_texts(docs, docs.where("NOT held_out"))
+
+
+def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document has and loses to others, and a digest of the text that stays."""
+    kept = line_dedup.without_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
