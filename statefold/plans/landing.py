@@ -1,47 +1,52 @@
-"""Landing downloaded archives: member rows as text plus an export-log entry per archive.
+"""Landing downloaded archives: member rows as text plus an export-log entry per source and archive.
 
 Only complete archives (all three members loaded) are landed; incomplete
 ones are left out, with no fallback to an older archive. Member rows are
 appended partitioned by export, and exports already in the target's export
 log are skipped, so landing the same archive again does not double its
-lines and nothing landed before is removed. A run stopped after writing
-member rows but before its log entry lands those rows again on rerun; such
-copies are equal on (export_id, row_ord), which every job collapses.
+lines and nothing landed before is removed. An export's id follows from its
+source and link, so a run stopped after writing member rows but before their log
+entry lands the same rows again on rerun; such copies are equal on
+(export_id, row_ord), which every job collapses.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statefold.functions.links import archive_file_month
 from statefold.operators.materialize import checkpointed
-from statefold.plans.archives import ingest_latest_archives, unlanded_archives
+from statefold.plans.archives import chosen_archives, ingest_status, unlanded_archives
 from statefold.plans.listings import candidates_of, links_of
 from statefold.plans.members import MEMBERS, REQUIRED_FILES, header_names
 from statefold.sources.sinks import write_by_export
 from statefold.sources.zipcsv import member_records, member_status, read_members
-from statefold.tables import table
+from statefold.tables import path_exists, table
 
 
 def _landed_rows(records: DataFrame, member, file: str) -> DataFrame:
     cols = ["state_id", *member.raw_columns]
     rows = records.where(F.col("member") == file)
     return rows.select(
-        F.col("archive_id").alias("export_id"), "row_ord",
+        "export_id", "row_ord",
         *[F.try_element_at(F.col("fields"), F.lit(h)).alias(c) for c, h in zip(cols, header_names(member))],
     )
 
 
-def _landed_links(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """Links (as ``url``) of the exports in ``<out_dir>/exports.parquet``, or None before the first landing."""
-    try:
-        return spark.read.parquet(f"{out_dir}/exports.parquet").select(F.col("href").alias("url"))
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+def export_log(spark: SparkSession, *folders: str) -> DataFrame | None:
+    """The export logs of the given folders together; None if no folder has one yet."""
+    return stacked(spark, "exports", *folders)
+
+
+def stacked(spark: SparkSession, name: str, *folders: str) -> DataFrame | None:
+    """The tables ``name`` of the given folders together, each folder once; None if none has it."""
+    found = [table(spark, f, name) for f in dict.fromkeys(folders) if path_exists(spark, f"{f}/{name}.parquet")]
+    out = found[0] if found else None
+    for other in found[1:]:
+        # The key of partitioned tables is read back with the narrowest type that fits.
+        out = out.unionByName(other.select(*[F.col(f.name).cast(f.dataType) for f in out.schema]))
+    return out
 
 
 def _sources_of_links(pages: DataFrame) -> DataFrame:
@@ -52,54 +57,73 @@ def _sources_of_links(pages: DataFrame) -> DataFrame:
     return links.groupBy("url").agg(newest).select("url", "by.source")
 
 
-def land_archives(spark: SparkSession, data_dir: str, archive_ids: DataFrame, out_dir: str) -> DataFrame:
-    """Land the complete archives among ``archive_ids`` not yet landed in ``out_dir``; returns the log rows appended.
+def _export_id() -> Column:
+    """A positive id that follows from the export's source and link."""
+    return F.shiftrightunsigned(F.xxhash64("source", "href"), 1)
+
 
-    Each landed archive becomes export ``archive_id``: its members go to
-    ``<out_dir>/<member table>.parquet`` (partitioned by export_id) and one
-    entry to ``<out_dir>/exports.parquet`` with the source whose pages linked it
-    last, the month in its file name, and which loaded members had no state_id
-    column. A link landed before is skipped, whatever its export was called, and
-    so is an archive that no page with a source links.
+def land_exports(spark: SparkSession, data_dir: str, wanted: DataFrame, out_dir: str) -> DataFrame:
+    """Land the archives of ``wanted`` (source, page_id, href, export_month, archive_id), one export per row.
+
+    Members go to ``<out_dir>/<member table>.parquet`` (partitioned by
+    export_id), log entries to ``<out_dir>/exports.parquet``. An archive that
+    several sources link is read once and landed for each. New exports count as
+    landed after all those logged before. Returns ``wanted`` with the archives'
+    status, as ``ingest_latest_archives`` gives it, and the ``export_id`` of landed ones.
     """
-    urls = table(spark, data_dir, "export_archives").select("archive_id", "url")
-    linked = checkpointed(_sources_of_links(table(spark, data_dir, "listing_pages")))
-    wanted = urls.join(archive_ids.select("archive_id"), "archive_id", "left_semi").join(linked, "url", "left_semi")
-    landed = _landed_links(spark, out_dir)
-    if landed is not None:
-        wanted = wanted.join(landed, "url", "left_anti")
+    wanted = checkpointed(wanted)
     archives = table(spark, data_dir, "export_archives").join(wanted, "archive_id", "left_semi")
     read = checkpointed(read_members(archives, REQUIRED_FILES, raw=True))
-    status = member_status(read)
-    complete = status.groupBy("archive_id").agg(
-        F.count_if(F.col("status") == "loaded").alias("_loaded"),
-        F.filter(F.collect_list(F.when(F.col("has_state_id") == F.lit(False), F.col("member"))), lambda x: x.isNotNull())
-        .alias("keyless_members"),
-    ).where(F.col("_loaded") == len(REQUIRED_FILES)).select("archive_id", "keyless_members")
-    records = member_records(read).join(complete.select("archive_id"), "archive_id", "left_semi")
+    status = checkpointed(
+        ingest_status(wanted, member_status(read)).withColumn("export_id", F.when(F.col("status") == "loaded", _export_id()))
+    )
+    landed = status.where(F.col("export_id").isNotNull())
+    if landed.isEmpty():
+        return status
+    records = member_records(read).join(landed.select("archive_id", "export_id"), "archive_id")
     for m, f in zip(MEMBERS, REQUIRED_FILES):
         write_by_export(_landed_rows(records, m, f), f"{out_dir}/{m.table}.parquet")
 
-    log = (
-        complete.join(urls, "archive_id").join(linked, "url")
-        .select(
-            F.col("archive_id").alias("export_id"), "source", F.col("url").alias("href"),
-            archive_file_month(F.col("url")).alias("export_month"),
-            F.current_timestamp().alias("landed_at"),
-            F.array(*[F.lit(f) for f in REQUIRED_FILES]).alias("members"),
-            F.array_sort("keyless_members").alias("keyless_members"),
-        )
-    )
-    log.write.mode("append").parquet(f"{out_dir}/exports.parquet")
-    return spark.read.parquet(f"{out_dir}/exports.parquet").join(log.select("export_id"), "export_id", "left_semi")
+    before = export_log(spark, data_dir, out_dir)
+    last = before.agg(F.max("landed_at")).first()[0] if before is not None else None
+    after_last = F.lit(last).cast("timestamp") + F.expr("INTERVAL 1 SECOND")
+    keyless = F.array_compact(F.array(*[F.when(F.col(f"keyless_{m.name}") > 0, F.lit(m.file)) for m in MEMBERS]))
+    landed.select(
+        "export_id", "source", "href", "export_month", F.greatest(F.current_timestamp(), after_last).alias("landed_at"),
+        F.array(*[F.lit(f) for f in REQUIRED_FILES]).alias("members"), F.array_sort(keyless).alias("keyless_members"),
+    ).write.mode("append").parquet(f"{out_dir}/exports.parquet")
+    return status
 
 
 def land_unlanded(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Restart ingest: land every complete downloaded archive whose link was never landed."""
-    return land_archives(spark, data_dir, unlanded_archives(spark, data_dir), out_dir)
+    """Restart ingest: land every complete downloaded archive whose link was never landed in ``out_dir`` either.
+
+    Each goes to the source whose page linked it last. Returns the archives with
+    their status; 'no_source' marks those that no page with a source links, which stay unlanded.
+    """
+    linked = _sources_of_links(table(spark, data_dir, "listing_pages"))
+    wanted = unlanded_archives(spark, data_dir).join(linked, "url", "left").select(
+        "source", F.lit(None).cast("bigint").alias("page_id"), F.col("url").alias("href"),
+        archive_file_month(F.col("url")).alias("export_month"), "archive_id",
+    )
+    log = export_log(spark, out_dir)
+    if log is not None:
+        wanted = wanted.join(log.select("href"), "href", "left_anti")
+    wanted = checkpointed(wanted)
+    status = land_exports(spark, data_dir, wanted.where(F.col("source").isNotNull()), out_dir)
+    return status.unionByName(wanted.where(F.col("source").isNull()).withColumn("status", F.lit("no_source")), allowMissingColumns=True)
 
 
 def land_latest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Land the newest archive of each source (per its latest listing page), when complete."""
-    chosen = ingest_latest_archives(spark, data_dir).where(F.col("status") == "loaded")
-    return land_archives(spark, data_dir, chosen.select("archive_id"), out_dir)
+    """Land the newest archive of each source (per its latest listing page), when complete.
+
+    Sources that already have a complete export with this link, in ``data_dir`` or
+    ``out_dir``, gain none and are left out of the result; the others are returned
+    with their archive's status, so that rejected archives can be reported.
+    """
+    wanted = chosen_archives(spark, data_dir)
+    log = export_log(spark, data_dir, out_dir)
+    if log is not None:
+        complete = [F.coalesce(F.array_contains("members", f), F.lit(False)) for f in REQUIRED_FILES]
+        wanted = wanted.join(log.where(complete[0] & complete[1] & complete[2]), ["source", "href"], "left_anti")
+    return land_exports(spark, data_dir, wanted, out_dir)

@@ -72,14 +72,15 @@ def _with_new_ids(rows: DataFrame, stored: DataFrame, name: str) -> DataFrame:
 
 
 def download_pending_archives(
-    spark: SparkSession, data_dir: str, transport: Transport, partitions: int = 8, timeout: float = 300.0
+    spark: SparkSession, data_dir: str, transport: Transport, partitions: int = 8, timeout: float = 300.0, newest_only: bool = False
 ) -> DataFrame:
     """Download every listed archive without a readable download into ``export_archives``, where ingest reads.
 
-    Each link is fetched once; a failed download is stored without content,
-    so the next run tries it again. Returns the links as they were pending.
+    With ``newest_only``, only those that are some source's newest. Each link is
+    fetched once; a failed download is stored without content, so the next run
+    tries it again. Returns the links as they were pending.
     """
-    pending = checkpointed(pending_archive_downloads(spark, data_dir))
+    pending = checkpointed(pending_archive_downloads(spark, data_dir).where(F.lit(not newest_only) | F.col("is_newest")))
     fetched = call_each(pending.select(F.col("href").alias("url")), transport, url_col="url", partitions=partitions, timeout=timeout)
     rows = fetched.select("url", F.col("fetched_at").alias("downloaded_at"), _downloaded().alias("content"))
     stored = table(spark, data_dir, "export_archives")
