@@ -236,16 +236,6 @@ def details_summary(details: DataFrame) -> DataFrame:
     )
 
 
-def matches_from_summaries(latest_search: DataFrame, latest_details: DataFrame) -> DataFrame:
-    """Top-five matches from each query's latest search summary and each place's latest details summary."""
-    hits = latest_search.where("ok").select("query_id", F.explode("hits").alias("_h")).select(
-        "query_id", "_h.rank", "_h.place_id"
-    )
-    flat = latest_details.where("usable").select("place_id", "flat.*")
-    joined = salted_lookup_join(hits, flat, "place_id", "inner", salt_by=["query_id", "rank"])
-    return joined.select("query_id", "rank", *R.place_columns())
-
-
 def top_place_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every query: up to five matched places with their details, as 11 flat columns."""
     return matches_from(table(spark, data_dir, "search_responses"), table(spark, data_dir, "details_responses"))

@@ -72,11 +72,13 @@ def _rebuilt_rows(
     return with_member_columns(counties, exports, lines).select("source", *MASTER_COLUMNS)
 
 
-def publish_master(spark: SparkSession, data_dir: str, out_dir: str) -> list[str]:
+def publish_master(spark: SparkSession, data_dir: str, out_dir: str, touched: DataFrame | None = None) -> list[str]:
     """Bring the master table in ``<out_dir>/master`` up to date with all exports; returns the rebuilt sources.
 
     Exports and member lines are those of ``data_dir`` and ``out_dir`` together.
     The result equals ``regional_master`` over them, whatever was published before.
+    Lines of an export that is already published are looked at again only if its
+    ``export_id`` is in ``touched``.
     """
     log = export_log(spark, data_dir, out_dir)
     members = {m.name: stacked(spark, m.table, data_dir, out_dir) for m in MEMBERS}
@@ -94,6 +96,9 @@ def publish_master(spark: SparkSession, data_dir: str, out_dir: str) -> list[str
         for r in newest.collect()
     }
     stale = {s: facts for s, facts in now.items() if any(before.get(s, {}).get(k) != v for k, v in facts.items())}
+    if touched is not None:
+        again = newest.join(touched, "export_id", "left_semi").select("source").collect()
+        stale |= {r.source: now[r.source] for r in again}
     if before.keys() <= now.keys() and not stale and live.version():
         return []
     exports = newest.join(F.broadcast(spark.createDataFrame([(s,) for s in stale], "source string")), "source", "left_semi")
@@ -107,6 +112,8 @@ def publish_master(spark: SparkSession, data_dir: str, out_dir: str) -> list[str
         for state in states:
             kept = comparable and old["states"].get(str(state)) == facts["states"].get(str(state))
             (same.append((source, state)) if kept else changed.append((facts["export_id"], state)))
+    if before.keys() == now.keys() and not changed and all(before[s]["export_id"] == f["export_id"] for s, f in stale.items()):
+        return []
     rows = _rebuilt_rows(members, exports, spine, spark.createDataFrame(changed, "export_id bigint, State_ID bigint"))
     if same:
         kept_rows = live.read(stale).join(F.broadcast(spark.createDataFrame(same, "source string, State_ID bigint")), ["source", "State_ID"], "left_semi")

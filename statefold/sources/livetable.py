@@ -78,12 +78,13 @@ class LiveTable:
         state = self._load(version)
         folder = f"data/{uuid.uuid4().hex}"
         numbers = {name: i for i, name in enumerate(sorted(facts))}
-        if numbers:
+        if len(numbers) == 1:
+            rows.withColumn(_PART, F.lit(0)).write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+        elif numbers:
             numbered = self.spark.createDataFrame(list(numbers.items()), f"_name string, {_PART} int")
             placed = rows.join(F.broadcast(numbered), F.col(key).cast("string") == F.col("_name")).drop("_name")
-            placed.repartition(_PART, F.pmod(F.monotonically_increasing_id(), F.lit(8))).write.partitionBy(_PART).parquet(
-                f"{self.path}/{folder}"
-            )
+            # Small parts get one file each, large ones several.
+            placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
         gone = set(drop)
         parts = {name: part for name, part in state["parts"].items() if name not in gone}
         for name, number in numbers.items():

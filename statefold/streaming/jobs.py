@@ -2,11 +2,11 @@
 
 Every stream reads a stored table as a file stream, keeps its state in the
 streaming state store, and writes each micro-batch's changed rows (update
-mode) into ``<log>/epoch=<n>`` through ``foreachBatch``. The log is only
-appended to: a micro-batch replayed after a restart from the checkpoint
-writes the same rows for the same epoch again, and the current result (the
-latest epoch's row per key, read back with an ordinary batch query) keeps
-one of those copies, so a restart neither loses nor doubles rows.
+mode) into a table with one part per epoch through ``foreachBatch``. A
+micro-batch replayed after a restart from the checkpoint replaces its part, so
+a restart neither loses nor doubles rows. The current result is the latest
+epoch's row per key, read back with an ordinary batch query; parts are merged
+from time to time, so reading does not slow down as epochs add up.
 
 Checkpoints and logs go under the session's ``spark.checkpoint.dir``; only a
 local session without one gets a fresh temporary folder.
@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +26,13 @@ from statefold.functions import responses as R
 from statefold.functions import text as T
 from statefold.operators.relational import pick_by_key
 from statefold.plans import places
+from statefold.plans.master import regional_master
+from statefold.plans.members import MASTER_COLUMNS, MEMBERS
+from statefold.plans.refresh import publish_master
+from statefold.sources.livetable import LiveTable
+from statefold.streaming.matches import MOST_PARTS, run_matches
 
-_EPOCH = "_epoch"
+_EPOCH, _PART = "_epoch", "_in"
 
 
 def stream_root(spark: SparkSession) -> str:
@@ -61,13 +66,22 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int =
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
 
 
-def run_to_log(stream: DataFrame, log: str, checkpoint: str, mode: str = "update") -> None:
-    """Run ``stream`` over everything available, writing each epoch's output to ``log/epoch=n``."""
+def run_to_log(stream: DataFrame, log: str, checkpoint: str, keys: list[str]) -> None:
+    """Run ``stream`` over everything available, keeping each epoch's rows as a part of the table ``log``.
+
+    Once parts pile up they are merged into one that has each key's latest row.
+    """
+    live = LiveTable(stream.sparkSession, log)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return _latest(rows, keys).withColumn(_PART, F.lit("merged"))
+
     def write_epoch(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("append").parquet(f"{log}/{_EPOCH[1:]}={epoch}")
+        live.commit(batch.withColumns({_EPOCH: F.lit(epoch), _PART: F.lit(str(epoch))}), _PART, {str(epoch): {}})
+        live.compact(_PART, "merged", latest, MOST_PARTS)
 
     query = (
-        stream.writeStream.outputMode(mode)
+        stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_epoch)
         .trigger(availableNow=True)
@@ -76,22 +90,20 @@ def run_to_log(stream: DataFrame, log: str, checkpoint: str, mode: str = "update
     query.awaitTermination()
 
 
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return pick_by_key(rows.drop(_PART), keys, [F.col(_EPOCH)])
+
+
 def latest_per_key(spark: SparkSession, log: str, keys: list[str], schema: str) -> DataFrame:
     """The row from the greatest epoch per key in a stream log (empty with ``schema`` if none)."""
-    try:
-        rows = spark.read.parquet(log).withColumnRenamed(_EPOCH[1:], _EPOCH)
-    except AnalysisException as err:
-        # No micro-batch ran (the source had no files), so nothing was logged.
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return spark.createDataFrame([], schema)
-        raise
-    return pick_by_key(rows, keys, [F.col(_EPOCH)]).drop(_EPOCH)
-
-
-def _run(spark: SparkSession, name: str, stream: DataFrame, keys: list[str], schema: str,
-         root: str | None = None, mode: str = "update") -> DataFrame:
+    rows = LiveTable(spark, log).read()
+    # None if no micro-batch ran, as the source had no files.
+    return spark.createDataFrame([], schema) if rows is None else _latest(rows, keys).drop(_EPOCH)
+
+
+def _run(spark: SparkSession, name: str, stream: DataFrame, keys: list[str], schema: str, root: str | None = None) -> DataFrame:
     base = f"{root or stream_root(spark)}/{name}"
-    run_to_log(stream, f"{base}/log", f"{base}/checkpoint", mode)
+    run_to_log(stream, f"{base}/log", f"{base}/checkpoint", keys)
     return latest_per_key(spark, f"{base}/log", keys, schema)
 
 
@@ -214,31 +226,35 @@ def stream_latest_archive(spark: SparkSession, data_dir: str, root: str | None =
     )
 
 
-def _latest_summary_stream(summaries: DataFrame, key: str) -> DataFrame:
-    value = F.struct(*[c for c in summaries.columns if c != key])
-    return summaries.groupBy(key).agg(
-        F.max_by(value, F.struct(F.col("fetched_at"), F.col("response_id"))).alias("_r")
-    )
+def stream_top_place_matches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Top-five place matches kept current as search and details responses stream in."""
+    search, details = (read_stream(spark, data_dir, name) for name in ("search_responses", "details_responses"))
+    return run_matches(spark, search, details, f"{root or _fresh(spark)}/stream_top_place_matches")
 
 
-def stream_top_place_matches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Top-five place matches kept current as search and details responses stream in.
+def stream_regional_master(spark: SparkSession, data_dir: str, root: str | None = None, max_files: int = 1000) -> DataFrame:
+    """The published master kept current while exports and their lines stream in.
 
-    Each response is parsed once on arrival and reduced to what matching
-    needs (kept hits of a search; usable flag and flat columns of details),
-    so the state holds one small summary per query and per place. The
-    matches are then derived from those two current views.
+    The streams tell which exports changed. Only sources whose newest complete
+    export is among them are looked at, and only states with changed lines are
+    built again. A micro-batch repeated after a stop finds its work done.
     """
-    base = root or _fresh(spark)
-    search = places.search_summary(read_stream(spark, data_dir, "search_responses"))
-    details = places.details_summary(read_stream(spark, data_dir, "details_responses"))
-    search_schema = "query_id bigint, _r " + _struct_ddl(search, "query_id")
-    details_schema = "place_id string, _r " + _struct_ddl(details, "place_id")
-    latest_search = _run(spark, "latest_search", _latest_summary_stream(search, "query_id"), ["query_id"], search_schema, base)
-    latest_details = _run(spark, "latest_details", _latest_summary_stream(details, "place_id"), ["place_id"], details_schema, base)
-    return places.matches_from_summaries(latest_search.select("query_id", "_r.*"), latest_details.select("place_id", "_r.*"))
-
-
-def _struct_ddl(df: DataFrame, key: str) -> str:
-    fields = [f for f in df.schema.fields if f.name != key]
-    return "struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in fields) + ">"
+    base = f"{root or _fresh(spark)}/stream_regional_master"
+    names = ["exports", *[m.table for m in MEMBERS]]
+    changes = [read_stream(spark, data_dir, name, max_files).select("export_id") for name in names]
+    query = (
+        reduce(DataFrame.unionByName, changes)
+        .writeStream.option("checkpointLocation", f"{base}/checkpoint")
+        .foreachBatch(lambda batch, epoch: publish_master(spark, data_dir, base, touched=batch.distinct()) and None)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    live = LiveTable(spark, f"{base}/master")
+    exports = [(source, facts["export_id"]) for source, facts in live.parts().items()]
+    published = live.read()
+    if published is None:  # nothing has arrived yet
+        return regional_master(spark, data_dir).limit(0)
+    return published.join(F.broadcast(spark.createDataFrame(exports, "source string, export_id bigint")), "source").select(
+        "export_id", *MASTER_COLUMNS
+    )

@@ -1,6 +1,7 @@
 """Streams resume from their checkpoint without losing or doubling rows."""
 
 import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 from oracle import assert_same
 from statefold.functions.text import state_key
 from statefold.plans.listings import latest_archive_per_source
+from statefold.plans.master import regional_master
 from statefold.plans.places import top_place_matches
-from statefold.streaming import jobs
+from statefold.sources.livetable import LiveTable
+from statefold.streaming import jobs, matches
+from statefold.streaming.jobs import read_stream
 
 
 def _land(source_dir, name, target, parts):
@@ -85,3 +89,48 @@ def test_details_kind_counts_over_several_epochs(spark, data_root, scratch):
     _write(_land(src, "details_responses", scratch + "/data", 3))
     got = jobs.stream_details_kind_counts(spark, scratch + "/data", root=scratch + "/streams")
     assert_same(got, src, "stream_details_kind_counts")
+
+
+def test_matches_follow_new_responses_over_restarts(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(matches, "MOST_PARTS", 2)
+    monkeypatch.setattr(jobs, "read_stream", lambda *args: read_stream(*args, max_files=2))
+    src, data, root = str(data_root / "odd"), f"{scratch}/data", f"{scratch}/streams"
+    search, details = (_land(src, name, data, 4) for name in ("search_responses", "details_responses"))
+    # Later files first, so that older responses arrive after newer ones; some files arrive twice.
+    for files in (search[2:] + details[3:], details[:3], search[:2] + [(search[2][0].replace("part-002", "part-900"), search[2][1])]):
+        _write(files)
+        got = jobs.stream_top_place_matches(spark, data, root=root)
+        assert sorted(got.collect(), key=str) == sorted(top_place_matches(spark, data).collect(), key=str)
+    live = LiveTable(spark, f"{root}/stream_top_place_matches/matches")
+    assert live.version() > 3 and len(live.parts()) <= 3
+    assert sorted(jobs.stream_top_place_matches(spark, data, root=root).collect(), key=str) == sorted(got.collect(), key=str)
+
+
+def test_a_new_response_changes_only_its_own_rows(spark, data_root, scratch):
+    src, data, root = str(data_root / "odd"), f"{scratch}/data", f"{scratch}/streams"
+    _write(_land(src, "search_responses", data, 1) + _land(src, "details_responses", data, 1))
+    place = jobs.stream_top_place_matches(spark, data, root=root).where("Place_ID != 'N/A'").first().Place_ID
+    newest = spark.read.parquet(f"{data}/details_responses.parquet").where(F.col("place_id") == place).orderBy(F.desc("fetched_at")).limit(1)
+    newer = newest.withColumns({"response_id": F.lit(1).cast("bigint"), "fetched_at": F.col("fetched_at") + F.expr("INTERVAL 900 DAYS")})
+    newer.write.mode("append").parquet(f"{data}/details_responses.parquet")
+    jobs.stream_top_place_matches(spark, data, root=root)
+    live = LiveTable(spark, f"{root}/stream_top_place_matches/matches")
+    last = max(live.parts(), key=int)
+    hits = live.read([last])
+    assert hits.count() > 0 and hits.where("details_id != 1").count() == 0
+
+
+def test_master_follows_exports_and_late_lines(spark, data_root, scratch):
+    src, data, root = str(data_root / "odd"), f"{scratch}/data", f"{scratch}/streams"
+    _write(_land(src, "county_lookup", data, 1))
+    tables = {name: _land(src, name, data, 3) for name in ("exports", "program_rows", "state_info_rows", "contact_rows")}
+    # Lines before their export's log entry and after it, the first lines of exports last.
+    _write([f for name, files in tables.items() for f in (files[2:] if name == "exports" else files[1:])])
+    jobs.stream_regional_master(spark, data, root=root, max_files=1)
+    _write([f for files in tables.values() for f in files])
+    got = jobs.stream_regional_master(spark, data, root=root, max_files=1)
+    want = Counter(map(tuple, regional_master(spark, data).collect()))
+    assert want and Counter(map(tuple, got.collect())) == want
+    version = LiveTable(spark, f"{root}/stream_regional_master/master").version()
+    assert Counter(map(tuple, jobs.stream_regional_master(spark, data, root=root).collect())) == want
+    assert LiveTable(spark, f"{root}/stream_regional_master/master").version() == version
