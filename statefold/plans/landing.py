@@ -19,7 +19,8 @@ from statefold.functions.links import archive_file_month
 from statefold.operators.materialize import checkpointed
 from statefold.plans.archives import chosen_archives, ingest_status, unlanded_archives
 from statefold.plans.listings import candidates_of, links_of
-from statefold.plans.members import MEMBERS, REQUIRED_FILES, header_names
+from statefold.plans.members import MEMBERS, PROGRAM, REQUIRED_FILES, header_names
+from statefold.sources.csvio import read_large_csv
 from statefold.sources.sinks import write_by_export
 from statefold.sources.zipcsv import member_records, member_status, read_members
 from statefold.tables import path_exists, table
@@ -127,3 +128,16 @@ def land_latest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
         complete = [F.coalesce(F.array_contains("members", f), F.lit(False)) for f in REQUIRED_FILES]
         wanted = wanted.join(log.where(complete[0] & complete[1] & complete[2]), ["source", "href"], "left_anti")
     return land_exports(spark, data_dir, wanted, out_dir)
+
+
+def import_program_csv(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
+    """Load one CSV file of programs, however large, as a new table at ``out_path``; returns it.
+
+    Columns are ``row_ord`` (the record's number in the file), ``state_id`` and the
+    landed program columns, found by their header; missing values are null.
+    """
+    names = ["state_id", *PROGRAM.raw_columns]
+    rows = read_large_csv(spark, csv_path, columns={name: name for name in names})
+    absent = [F.lit(None).cast("string").alias(name) for name in names if name not in rows.columns]
+    rows.select("*", *absent).select("row_ord", *names).write.parquet(out_path)
+    return spark.read.parquet(out_path)
