@@ -16,7 +16,7 @@ from statefold.tables import table
 RETRY_KINDS = ("CONNECTION_ERROR", "TIMEOUT_ERROR", "REQUEST_ERROR", "HTTP_ERROR", "JSON_ERROR", "OVER_QUERY_LIMIT")
 
 
-def _request() -> Column:
+def request_digest() -> Column:
     """Digest of a search request (exact text, where null is no text, and parameters without the key), short to shuffle."""
     return F.sha2(F.to_json(F.struct("query", R.request_params(F.col("params")).alias("params"))), 256)
 
@@ -26,7 +26,7 @@ def query_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``outcome`` is 'pending' where no query with the same request has a response.
     """
-    requests = table(spark, data_dir, "place_queries").select("query_id", _request().alias("request"))
+    requests = table(spark, data_dir, "place_queries").select("query_id", request_digest().alias("request"))
     latest = latest_search(table(spark, data_dir, "search_responses"), search_outcome().alias("outcome"))
     answers = pick_by_key(latest.join(requests, "query_id"), ["request"], [F.col("fetched_at"), F.col("response_id")])
     answers = answers.select("request", "response_id", F.col("query_id").alias("sent_query_id"), "outcome")

@@ -217,7 +217,7 @@ def matches_from(search: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def search_summary(search: DataFrame) -> DataFrame:
-    """Each stored search response reduced to what matching needs: ok and its kept top-five hits."""
+    """Each stored search response reduced to what matching needs: its kind, whether it is ok, and its kept top-five hits."""
     parsed = with_parsed(search.select("query_id", "response_id", "fetched_at", "http_status", "failure_kind", "body"))
     ok = R.search_ok(F.col("failure_kind"), F.col("http_status"), F.col("body"), F.col("_v"))
     top = F.transform(
@@ -225,7 +225,7 @@ def search_summary(search: DataFrame) -> DataFrame:
         lambda h, i: F.struct((i + 1).cast("bigint").alias("rank"), R.vget(h, "$.place_id", "string").alias("place_id")),
     )
     kept = F.filter(top, lambda h: R.present_id(h["place_id"]))
-    return parsed.select("query_id", "response_id", "fetched_at", ok.alias("ok"), F.when(ok, kept).alias("hits"))
+    return parsed.select("query_id", "response_id", "fetched_at", kind_of().alias("kind"), ok.alias("ok"), F.when(ok, kept).alias("hits"))
 
 
 def details_summary(details: DataFrame) -> DataFrame:

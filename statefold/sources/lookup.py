@@ -7,6 +7,7 @@ per second overall). Every outcome becomes data: the HTTP status, a failure
 kind (``connection``, ``timeout``, ``request``) and the raw body. Calls are
 side effects, so results should be written out (or checkpointed) before they
 are used twice; a retried task repeats its calls (at-least-once delivery).
+``call_into_ledger`` stores every response as it comes, so it repeats none.
 
 A transport is any picklable callable ``(url, params, timeout) ->
 (http_status, failure_kind, body_bytes)``. :class:`HttpTransport` uses the
@@ -15,19 +16,27 @@ standard library; tests pass an in-process fake.
 
 from __future__ import annotations
 
+import hashlib
 import http.client
+import itertools
+import json
 import socket
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statefold.tables import path_exists
+
 Transport = Callable[[str, Mapping[str, str], float], tuple]
 
 RESPONSE_COLUMNS = "http_status int, failure_kind string, body binary, fetched_at timestamp"
@@ -128,3 +137,118 @@ def call_each(
     return spread.mapInArrow(
         _runner(url_col, url, params_col, keep, transport, timeout, min_interval), out_schema
     )
+
+
+# ------------------------------------------------------- calls with a ledger
+
+CALLS = (
+    "request string, call int, response_id bigint, fetched_at timestamp, http_status int, failure_kind string, body string"
+)
+_CALLS = pa.schema([
+    ("request", pa.string()), ("call", pa.int32()), ("response_id", pa.int64()), ("fetched_at", pa.timestamp("us", tz="UTC")),
+    ("http_status", pa.int32()), ("failure_kind", pa.string()), ("body", pa.string()),
+])
+# Requests whose calls are stored together. A task that is run again repeats no more than these.
+REQUESTS_PER_FILE = 20
+SPENT = "OVER_QUERY_LIMIT"
+
+
+def _outcome(status: int | None, failure: str | None, body: bytes | None) -> str:
+    """'spent' if the quota is used up, 'failed' if the call is worth repeating, else 'answered'."""
+    if failure or status is None or status >= 400:
+        return "failed"
+    try:
+        parsed = json.loads(body or b"")
+    except ValueError:
+        return "failed"
+    if not isinstance(parsed, dict):
+        return "failed"
+    return "spent" if parsed.get("status") == SPENT else "answered"
+
+
+class _Caller:
+    """Calls one request after another, again after failures, and none once the quota is spent."""
+
+    def __init__(self, transport: Transport, url: str, min_interval: float, attempts: int, backoff: float, timeout: float):
+        self.transport, self.url, self.timeout = transport, url, timeout
+        self.min_interval, self.attempts, self.backoff = min_interval, attempts, backoff
+        self.spent = False
+
+    def calls(self, row: dict) -> Iterator[dict]:
+        pairs = (p.partition("=") for p in row["params"])
+        params = {k: v for k, _, v in pairs if k not in SECRET_PARAMS}
+        for call in range(1, self.attempts + 1):
+            if self.spent:
+                return
+            status, failure, body = self.transport(self.url, params, self.timeout)
+            at = time.time_ns() // 1000
+            digest = hashlib.blake2b(f"{row['request']} {call} {at}".encode(), digest_size=8).digest()
+            yield {
+                "request": row["request"], "call": call, "response_id": int.from_bytes(digest, "big") >> 1, "fetched_at": at,
+                "http_status": status, "failure_kind": failure, "body": None if body is None else body.decode("utf-8", "replace"),
+            }
+            outcome = _outcome(status, failure, body)
+            self.spent = outcome == "spent"
+            # Each failure of a request doubles the pause before its next call.
+            time.sleep(self.min_interval if outcome != "failed" or call == self.attempts else max(self.min_interval, self.backoff * 2 ** (call - 1)))
+            if outcome == "answered":
+                return
+
+
+def call_into_ledger(
+    requests: DataFrame,
+    transport: Transport,
+    url: str,
+    ledger: str,
+    *,
+    partitions: int = 8,
+    min_interval: float = 0.1,
+    attempts: int = 4,
+    backoff: float = 1.0,
+    timeout: float = 30.0,
+) -> int:
+    """Send every row of ``requests`` (request, params) and store each response in the folder ``ledger``; returns the calls made.
+
+    ``requests`` must be checkpointed, with one row per request. Failed calls are
+    repeated up to ``attempts`` times, each after a longer pause. Once a response says that the
+    quota is spent, the task sends nothing more, and its other requests stay without
+    calls. Tasks write to ``ledger`` themselves, a file for every few requests, so a task that is
+    run again goes on where it stopped. Read the folder with :func:`read_ledger`.
+    """
+    import statefold.sources.lookup as this
+
+    cloudpickle.register_pickle_by_value(this)
+    run = uuid.uuid4().hex
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = fs.FileSystem.from_uri(ledger)
+        files.create_dir(folder, recursive=True)
+        caller = _Caller(transport, url, min_interval, attempts, backoff, timeout)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        task, made = TaskContext.get().partitionId(), 0
+        for number in itertools.count():
+            group = list(itertools.islice(rows, REQUESTS_PER_FILE))
+            if not group or caller.spent:
+                break
+            name = f"{run}-{task:06d}-{number:06d}.parquet"
+            if files.get_file_info(f"{folder}/{name}").type == fs.FileType.File:
+                stored = pq.read_table(f"{folder}/{name}", schema=_CALLS, filesystem=files).to_pylist()
+                caller.spent = any(SPENT in (c["body"] or "") for c in stored[-1:])
+                continue
+            calls = [call for row in group for call in caller.calls(row)]
+            # Files whose name begins with _ are not read, so an unfinished one does no harm.
+            draft = f"{folder}/_{uuid.uuid4().hex}"
+            pq.write_table(pa.Table.from_pylist(calls, _CALLS), draft, filesystem=files)
+            files.move(draft, f"{folder}/{name}")
+            made += len(calls)
+        yield pa.RecordBatch.from_pydict({"made": [made]})
+
+    ordered = requests.select("request", "params").repartition(partitions, "request").sortWithinPartitions("request")
+    return sum(row.made for row in ordered.mapInArrow(send, "made bigint").collect())
+
+
+def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
+    """All calls stored in the folder ``ledger``; empty if it does not exist."""
+    if not path_exists(spark, ledger):
+        return spark.createDataFrame([], CALLS)
+    return spark.read.schema(CALLS).option("recursiveFileLookup", True).parquet(ledger)
