@@ -1,14 +1,14 @@
 """Column functions over stored places-API responses.
 
-Bodies are parsed once into a VARIANT with ``try_parse_json`` (null for
-malformed or truncated JSON), and fields are read with ``try_variant_get``,
+Bodies are parsed once into a VARIANT by ``with_parsed`` (null for malformed or
+truncated JSON), and fields are read with ``try_variant_get``,
 which yields null for absent fields, JSON nulls and type mismatches. All of
 it is JVM-side; no Python touches a response.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Field mask sent with a details request when the caller gives none.
@@ -27,8 +27,29 @@ FAILURE_KINDS = (
 TOP_N = 5
 
 
-def parse_body(body: Column) -> Column:
-    return F.try_parse_json(body)
+# Whether JSON objects may repeat a key; the last value then counts, as for other JSON readers.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def _parse_body(body: Column) -> Column:
+    """The body's JSON value, null unless the whole body is one value.
+
+    Spark's parser ignores what follows a value, so the body is read as the first of two elements of an array.
+    """
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]"))), "$", "array<variant>")
+    return F.when(F.size(elements) == 2, F.get(elements, F.lit(0)))
+
+
+def with_parsed(df: DataFrame) -> DataFrame:
+    """``df`` with the parsed ``body`` in column ``_v``."""
+    conf = df.sparkSession.conf
+    before = conf.get(REPEATED_KEYS, None)
+    # The setting counts when the column is added, not when rows are read.
+    conf.set(REPEATED_KEYS, "true")
+    try:
+        return df.withColumn("_v", _parse_body(F.col("body")))
+    finally:
+        conf.unset(REPEATED_KEYS) if before is None else conf.set(REPEATED_KEYS, before)
 
 
 def is_json_object(body: Column, parsed: Column) -> Column:

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statefold.functions import responses as R
+from statefold.functions.responses import with_parsed
+from statefold.operators.components import connected_components
 from statefold.operators.materialize import checkpointed
 from statefold.operators.relational import distinct_by, pick_by_key
 from statefold.operators.skew import salted_lookup_join
-from statefold.plans.places import kind_of, latest_search, search_outcome, usable_details, with_parsed
+from statefold.plans.places import kept_hits, kind_of, latest_search, search_outcome, usable_details
 from statefold.tables import table
 
 # Outcome kinds worth sending again; every other kind is an answer.
@@ -70,26 +72,58 @@ _MASK_NAMES = {
 }
 
 
-def place_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every place's details merged field by field, each from the newest usable response that asked for it.
-
-    A response fetched with a narrow field mask so blanks nothing.
-    ``unrequested`` lists the default fields that no usable response of the
-    place asked for by that name.
-    """
+def usable_fields(details: DataFrame, *outputs: Column) -> DataFrame:
+    """Usable responses with their flat columns, ``outputs``, order ``_at`` and the field mask ``_mask`` they were asked with."""
     mask = F.split(R.details_fields(F.col("fields")), ",")
-    flat = with_parsed(table(spark, data_dir, "details_responses")).where(usable_details()).select(
-        "place_id", F.struct("fetched_at", "response_id").alias("_at"), mask.alias("_mask"), *R.flatten_details(F.col("_v"))
+    return with_parsed(details).where(usable_details()).select(
+        "place_id", F.struct("fetched_at", "response_id").alias("_at"), mask.alias("_mask"), *R.flatten_details(F.col("_v")), *outputs
     )
-    newest = [
-        F.max_by(column, F.when(F.arrays_overlap("_mask", F.array(*map(F.lit, names))), F.col("_at"))).alias(column)
-        for column, names in _MASK_NAMES.items()
-    ]
-    defaults = R.DEFAULT_DETAILS_FIELDS.split(",")
-    asked = F.array(*[F.when(~F.bool_or(F.array_contains("_mask", name)), F.lit(name)) for name in defaults])
-    merged = flat.groupBy("place_id").agg(*newest, F.array_compact(asked).alias("unrequested"))
+
+
+def merged_fields(fields: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` every flat column from the newest response that asked for it, and the default fields none asked for."""
+
+    def asked(*names: str) -> Column:
+        return F.arrays_overlap("_mask", F.array(*map(F.lit, names)))
+
+    newest = [F.max_by(column, F.when(asked(*names), F.col("_at"))).alias(column) for column, names in _MASK_NAMES.items()]
+    defaults = {name: next((names for names in _MASK_NAMES.values() if name in names), (name,)) for name in R.DEFAULT_DETAILS_FIELDS.split(",")}
+    open_fields = F.array(*[F.when(~F.bool_or(asked(*names)), F.lit(name)) for name, names in defaults.items()])
+    merged = fields.groupBy(key).agg(*newest, F.array_compact(open_fields).alias("unrequested"))
     never = {"Types": "", "Rating": None, "Total_Ratings": None, "Latitude": None, "Longitude": None}
-    return merged.select("place_id", *[
+    return merged.select(key, *[
         F.coalesce(column, F.lit(never.get(column, "N/A"))).alias("current_place_id" if column == R.RESULT_PLACE_ID else column)
         for column in _MASK_NAMES
     ], "unrequested")
+
+
+def place_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place's details merged field by field, each from the newest usable response that asked for it.
+
+    A response fetched with a narrow field mask so blanks nothing.
+    ``unrequested`` lists the default fields that no usable response of the place asked for.
+    """
+    return merged_fields(usable_fields(table(spark, data_dir, "details_responses")), "place_id")
+
+
+def business_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every business that a query found, once, however often the provider gave it a new place id.
+
+    Two ids are one business if a usable response requested for one returns the
+    other, directly or over further ids. Its details are merged from all its ids
+    as in :func:`place_profiles`, and ``queries`` counts those that found any of them.
+    """
+    returned = R.vget(F.col("_v"), "$.result.place_id", "string").alias("_returned")
+    fields = checkpointed(usable_fields(table(spark, data_dir, "details_responses"), returned))
+    links = fields.where(R.present_id(F.col("_returned"))).select(F.col("place_id").alias("a"), F.col("_returned").alias("b"))
+    moved = checkpointed(connected_components(links))
+    alone = fields.select(F.col("place_id").alias("id")).distinct().join(moved, "id", "left_anti")
+    members = moved.unionByName(alone.withColumn("component", F.col("id"))).withColumnRenamed("component", "business_id")
+
+    hits = kept_hits(table(spark, data_dir, "search_responses")).select("query_id", F.col("place_id").alias("id")).distinct()
+    reached = salted_lookup_join(hits, members, "id", salt_by=["query_id"]).select("business_id", "query_id").distinct()
+    queries = reached.groupBy("business_id").agg(F.count(F.lit(1)).alias("queries"))
+    ids = members.groupBy("business_id").agg(F.array_sort(F.collect_set("id")).alias("place_ids"))
+    of_business = salted_lookup_join(fields, members.withColumnRenamed("id", "place_id"), "place_id", salt_by=["_at"])
+    details = merged_fields(of_business, "business_id").drop("unrequested")
+    return ids.join(queries, "business_id").join(details, "business_id")

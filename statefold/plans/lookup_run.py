@@ -65,7 +65,7 @@ class StoredService:
         given = read_ledger(spark, ledger).select("response_id")
         asked = stored.join(requests.select("request"), "request", "left_semi").join(given, "response_id", "left_anti")
         failed = places.kind_of().isin(*RETRY_KINDS)
-        calls = checkpointed(places.with_parsed(asked).withColumn("failed", failed).drop("_v"))
+        calls = checkpointed(R.with_parsed(asked).withColumn("failed", failed).drop("_v"))
         answered = calls.where("NOT failed").groupBy("request").agg(F.min(_at()).alias("answered"))
         made = salted_lookup_join(calls, answered, "request", "left", salt_by=["response_id"], materialize_probe=False)
         made.where(F.col("answered").isNull() | (_at() <= F.col("answered"))).select(
@@ -75,7 +75,7 @@ class StoredService:
 
 def _last_calls(calls: DataFrame, *outputs: Column) -> DataFrame:
     """Per request: ``calls`` made, and ``response_id``, ``kind`` and ``outputs`` of the last response."""
-    parsed = places.with_parsed(calls).select("request", "response_id", "fetched_at", places.kind_of().alias("kind"), *outputs)
+    parsed = R.with_parsed(calls).select("request", "response_id", "fetched_at", places.kind_of().alias("kind"), *outputs)
     last = F.struct(*[c for c in parsed.columns if c not in ("request", "fetched_at")])
     return parsed.groupBy("request").agg(F.count(F.lit(1)).alias("calls"), F.max_by(last, _at()).alias("last")).select(
         "request", "calls", "last.*"

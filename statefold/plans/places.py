@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from statefold.functions import responses as R
 from statefold.functions.render import integer_text, render_doubles
+from statefold.functions.responses import with_parsed
 from statefold.operators.materialize import checkpointed
 from statefold.operators.relational import distinct_by, pick_by_key
 from statefold.operators.skew import salted_lookup_join
@@ -28,10 +29,6 @@ def _by_latest() -> list[Column]:
 
 # ------------------------------------------------------------------ searches
 
-def with_parsed(df: DataFrame) -> DataFrame:
-    return df.withColumn("_v", R.parse_body(F.col("body")))
-
-
 def kind_of() -> Column:
     """Outcome kind of a parsed response row (see ``responses.response_kind``)."""
     return R.response_kind(F.col("failure_kind"), F.col("http_status"), F.col("body"), F.col("_v"))

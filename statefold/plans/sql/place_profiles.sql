@@ -28,6 +28,6 @@ SELECT place_id,
   coalesce(max(array_to_string(r->>'$.types[*]', ', ')) FILTER (WHERE field = 'type'), '') AS Types,
   CAST(max(r->>'$.geometry.location.lat') FILTER (WHERE field = 'geometry') AS DOUBLE) AS Latitude,
   CAST(max(r->>'$.geometry.location.lng') FILTER (WHERE field = 'geometry') AS DOUBLE) AS Longitude,
-  (SELECT list_filter(string_split(defaults.mask, ','), lambda n: NOT list_contains(held.names, n)) FROM defaults) AS unrequested
+  (SELECT list_filter(string_split(defaults.mask, ','), lambda n: NOT list_contains(held.names, n) AND NOT (n = 'type' AND list_contains(held.names, 'types'))) FROM defaults) AS unrequested
 FROM newest JOIN (SELECT place_id, flatten(list(names)) AS names FROM asked GROUP BY place_id) held USING (place_id)
 GROUP BY place_id, held.names

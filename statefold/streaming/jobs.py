@@ -118,7 +118,7 @@ def details_flat_stream(details: DataFrame) -> DataFrame:
 
     The result's place id is in ``responses.RESULT_PLACE_ID``.
     """
-    parsed = details.withColumn("_v", R.parse_body(F.col("body")))
+    parsed = R.with_parsed(details)
     usable = R.details_usable(F.col("failure_kind"), F.col("http_status"), F.col("body"), F.col("_v"))
     return parsed.where(usable).select("response_id", "place_id", "fetched_at", *R.flatten_details(F.col("_v")))
 
@@ -155,7 +155,7 @@ def stream_landed_line_counts(spark: SparkSession, data_dir: str, root: str | No
 
 
 def search_kind_counts_stream(search: DataFrame) -> DataFrame:
-    kinds = places.with_parsed(search).select(
+    kinds = R.with_parsed(search).select(
         "response_id", R.utc_hour(F.col("fetched_at")).alias("window_start"), places.kind_of().alias("kind")
     )
     return kinds.dropDuplicates(["response_id"]).groupBy("window_start", "kind").agg(
@@ -176,7 +176,7 @@ def details_kind_counts_stream(details: DataFrame) -> DataFrame:
     Stored details responses have no copies, so no de-duplication state is
     kept; the only state is one count per (hour, kind).
     """
-    parsed = details.withColumn("_v", R.parse_body(F.col("body")))
+    parsed = R.with_parsed(details)
     kind = R.response_kind(F.col("failure_kind"), F.col("http_status"), F.col("body"), F.col("_v"))
     usable = R.details_usable(F.col("failure_kind"), F.col("http_status"), F.col("body"), F.col("_v"))
     return parsed.groupBy(R.utc_hour(F.col("fetched_at")).alias("window_start"), kind.alias("kind")).agg(

@@ -6,10 +6,11 @@ import pytest
 
 from statefold.functions.text import NULL_TOKENS
 from statefold.plans.master import program_catalog
-from statefold.plans.versions import program_versions
+from statefold.plans.versions import current_programs, program_versions
 
 
-def expected_versions(spark, data_dir):
+def snapshots_and_lines(spark, data_dir):
+    """The export of every source and month, its log entry, and each export's cleaned values by program."""
     logged = {}
     for e in spark.read.parquet(f"{data_dir}/exports.parquet").collect():
         if e.export_id not in logged or e.landed_at > logged[e.export_id].landed_at:
@@ -22,6 +23,11 @@ def expected_versions(spark, data_dir):
     for line in sorted(program_catalog(spark, data_dir).collect(), key=lambda r: r.row_ord):
         if line.program_id and line.program_id not in NULL_TOKENS:
             first.setdefault(line.export_id, {}).setdefault(line.program_id, (line.state_key, *line[4:]))
+    return chosen, logged, first
+
+
+def expected_versions(spark, data_dir):
+    chosen, _, first = snapshots_and_lines(spark, data_dir)
     months = defaultdict(list)
     for source, month in sorted(chosen):
         months[source].append(month)
@@ -48,3 +54,24 @@ def test_versions_follow_the_months(spark, data_root, folder):
     got = [tuple(r) for r in program_versions(spark, data_dir).collect()]
     assert len(got) == len(set(got)) > 0
     assert set(got) == expected_versions(spark, data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_current_programs_of_all_sources(spark, data_root, folder):
+    data_dir = str(data_root / folder)
+    chosen, logged, first = snapshots_and_lines(spark, data_dir)
+    newest = {source: (month, export) for (source, month), export in sorted(chosen.items())}
+    held = defaultdict(list)
+    for source, (month, export) in newest.items():
+        for program, values in first.get(export, {}).items():
+            held[program].append((-month.toordinal(), -logged[export].landed_at.timestamp(), source, month, values))
+    got = current_programs(spark, data_dir)
+    names = got.columns[5:]
+    want = set()
+    for program, copies in held.items():
+        *_, source, month, values = min(copies)
+        conflicts = tuple(n for i, n in enumerate(names) if len({c[-1][i] for c in copies}) > 1)
+        want.add((program, source, month, len(copies), conflicts, *values))
+    rows = got.collect()
+    assert len(rows) == len(want) > 0
+    assert {(*r[:4], tuple(r.conflicts), *r[5:]) for r in rows} == want

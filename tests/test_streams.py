@@ -77,7 +77,7 @@ def test_hourly_kind_counts_over_several_epochs(spark, data_root, scratch):
     _write(files + [(files[0][0].replace("part-000", "part-500"), files[0][1])])
     got = jobs.stream_search_kind_counts(spark, scratch + "/data", root=scratch + "/streams")
     rows = spark.read.parquet(f"{src}/search_responses.parquet").dropDuplicates(["response_id"])
-    parsed = rows.withColumn("_v", R.parse_body(F.col("body")))
+    parsed = R.with_parsed(rows)
     kind = R.response_kind(F.col("failure_kind"), F.col("http_status"), F.col("body"), F.col("_v"))
     expected = parsed.groupBy(R.utc_hour(F.col("fetched_at")).alias("window_start"), kind.alias("kind")).agg(
         F.count(F.lit(1)).alias("responses"))
