@@ -13,6 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statefold.operators.materialize import checkpointed
+
+
+# Rows of a few short columns that every executor can hold.
+MOST_BROADCAST_ROWS = 1_000_000
+
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -38,26 +44,41 @@ def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def sequential_id(df: DataFrame, order_col: str, name: str = "ID", bucket_width: int = 1 << 20) -> DataFrame:
-    """Prepend gap-free ids 1..N in ``order_col`` order (which must be unique).
+def broadcast_if_small(df: DataFrame, most_rows: int = MOST_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """``df``, computed once, and whether it has few enough rows to be broadcast, in which case it is marked for that."""
+    df = checkpointed(df)
+    small = df.count() <= most_rows
+    return (F.broadcast(df) if small else df), small
+
+
+def distinct_texts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`distinct_by` for wide rows of which few have copies: only those are shuffled.
+
+    The repeated keys are found in a scan of the keys alone. If they are too many
+    to be broadcast, all rows are shuffled.
+    """
+    repeated, few = broadcast_if_small(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"))
+    if not few:
+        return distinct_by(df, keys)
+    return df.join(repeated, list(keys), "left_anti").unionByName(distinct_by(df.join(repeated, list(keys), "left_semi"), keys))
+
+
+def sequential_id(df: DataFrame, order_col: str, name: str = "ID") -> DataFrame:
+    """Prepend gap-free ids 1..N in ``order_col`` order (which must be unique), however sparse its values.
 
     A global ``row_number()`` would pull every row into one partition. Instead
-    rows are bucketed by ``order_col div bucket_width``; each bucket is
-    numbered in its own window partition, and a running total of the bucket
-    sizes (one row per bucket, so N / bucket_width rows) gives its offset.
+    rows are sorted into range partitions of like size and numbered within them;
+    a running total of the partitions' sizes, one row each, gives the offsets.
     """
-    bucket = F.floor(F.col(order_col) / F.lit(bucket_width)).cast("bigint")
-    with_bucket = df.withColumn("_bucket", bucket)
-    sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, ["_offset"])
-    numbered = with_bucket.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
+    # Spark's own ids hold the partition in the upper bits and count from 0 within it.
+    ranged = df.repartitionByRange(order_col).sortWithinPartitions(order_col)
+    placed = checkpointed(ranged.withColumn("_at", F.monotonically_increasing_id())).withColumn("_part", F.shiftright("_at", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size")).select(
+        "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
     )
-    out = numbered.join(offsets, "_bucket").withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-    return out.select(name, *df.columns)
+    local = F.col("_at") - F.shiftleft("_part", 33)
+    return placed.join(F.broadcast(offsets), "_part").select((F.col("_offset") + local + 1).alias(name), *df.columns)
 
 
 def conform_schema(df: DataFrame, columns: Sequence[str], default=None) -> DataFrame:

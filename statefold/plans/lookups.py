@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from statefold.functions import responses as R
 from statefold.operators.materialize import checkpointed
+from statefold.operators.relational import broadcast_if_small, pick_by_key
 from statefold.plans.archives import latest_downloads, pending_archive_downloads
 from statefold.plans.followups import place_profiles
 from statefold.plans.listings import newest_archive_links
-from statefold.plans.places import kept_hits, latest_details, latest_search, pending_details_requests, pending_search_requests
+from statefold.plans.places import kept_hits, pending_details_requests, pending_search_requests
 from statefold.sources.lookup import Transport, call_each
 from statefold.tables import path_exists, table
 
@@ -42,8 +43,10 @@ def fetch_archives(
     links = newest_archive_links(table(spark, data_dir, "listing_pages")).select(F.col("href").alias("url")).distinct()
     if transport is None:
         stored = latest_downloads(table(spark, data_dir, "export_archives")).select("url", "archive_id")
+        wanted, _ = broadcast_if_small(links.join(stored, "url", "left"))
         content = table(spark, data_dir, "export_archives").select("archive_id", "content")
-        found = links.join(stored, "url", "left").join(content, "archive_id", "left")
+        # Only the contents that are wanted leave the scan.
+        found = wanted.join(content.join(wanted, "archive_id", "left_semi"), "archive_id", "left")
         return found.select(
             "url",
             F.when(F.col("content").isNotNull(), F.lit("ok")).otherwise(F.lit("not_downloaded")).alias("status"),
@@ -148,10 +151,17 @@ def place_lookup_live(
     response_id, http_status, failure_kind, body.
     """
     if transport is None:
-        stored = ["http_status", "failure_kind", "body"]  # the bodies themselves are the result here
-        search = latest_search(table(spark, data_dir, "search_responses"), *stored)
         hits = kept_hits(table(spark, data_dir, "search_responses")).select("place_id").distinct()
-        details = latest_details(table(spark, data_dir, "details_responses"), *stored).join(hits, "place_id", "left_semi")
+
+        def latest_bodies(name: str, key: str) -> DataFrame:
+            """The latest response per key; it is picked without its body, which is then read for these only."""
+            rows = table(spark, data_dir, name)
+            picked = pick_by_key(rows.select(key, "response_id", "fetched_at"), [key], [F.col("fetched_at"), F.col("response_id")])
+            needed, _ = broadcast_if_small(picked if key == "query_id" else picked.join(hits, key, "left_semi"))
+            bodies = rows.select("response_id", "http_status", "failure_kind", "body").join(needed, "response_id")
+            return bodies.dropDuplicates(["response_id"])  # a response may be stored twice
+
+        search, details = latest_bodies("search_responses", "query_id"), latest_bodies("details_responses", "place_id")
         answered = table(spark, data_dir, "place_queries").select("query_id", "query").join(search, "query_id").select(
             F.lit("search").alias("kind"), F.col("query").alias("request"),
             "response_id", "http_status", "failure_kind", "body",

@@ -3,9 +3,9 @@ program, state-info and contact line of an export, cleaned for publication.
 
 Plan shape (per export set):
 
-* side tables are reduced to one line per (export_id, state key) by a
-  map-side-combined ``min_by`` on ``row_ord``; text is cleaned only on those
-  surviving lines, not once per county;
+* side tables are reduced to one line per (export_id, state key): the smallest
+  ``row_ord`` is found among keys alone, then only these lines give their text,
+  which is cleaned once per line, not once per county;
 * the county spine gets gap-free IDs; each selected export expands to IDs
   1..N and picks its spine row with an equi-join on ID (no cross join);
 * the three side tables are left-joined on (export_id, State_ID).
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statefold.functions import text as T
-from statefold.operators.relational import distinct_by, sequential_id
+from statefold.operators.relational import MOST_BROADCAST_ROWS, distinct_by, distinct_texts, sequential_id
 from statefold.plans.exports import complete_exports, export_entries, newest_complete_per_source
 from statefold.plans.members import (
     CONTACT, MASTER_COLUMNS, MEMBERS, PROGRAM, Member,
@@ -123,21 +123,24 @@ def keyed_lines(rows: DataFrame, member: Member, exports_sel: DataFrame) -> Data
     return with_state_key(rows.join(keyed_exports, "export_id", "left_semi"))
 
 
-def first_lines(rows: DataFrame, member: Member, exports_sel: DataFrame) -> DataFrame:
+def first_lines(rows: DataFrame, member: Member, exports_sel: DataFrame, states: DataFrame | None = None) -> DataFrame:
     """Per (export_id, state_key) the member line with the smallest row_ord, cleaned.
 
-    Later lines never fill gaps in the first one. ``min_by`` combines
-    map-side, so the hot state is reduced per partition before the shuffle.
+    Later lines never fill gaps in the first one. With ``states`` (``state_key``, few
+    enough to be broadcast for every export) a scan of the keys finds these lines for
+    those states, and only their text leaves the second scan. Otherwise ``min_by``
+    reduces the text map-side, so the hot state never lands whole on one task.
     """
     raws = sorted({raw for _, raw, _ in member.fields})
     lines = keyed_lines(rows, member, exports_sel).select("export_id", "state_key", "row_ord", *raws)
-    first = lines.groupBy("export_id", "state_key").agg(
-        F.min_by(F.struct(*raws), F.col("row_ord")).alias("_first")
-    )
-    return first.select(
-        "export_id", "state_key",
-        *[clean_field(F.col(f"_first.{raw}"), how).alias(out) for out, raw, how in member.fields],
-    )
+    keys = ["export_id", "state_key"]
+    if states is None:
+        first = lines.groupBy(*keys).agg(F.min_by(F.struct(*raws), F.col("row_ord")).alias("_first")).select(*keys, "_first.*")
+    else:
+        found = lines.join(F.broadcast(states), "state_key", "left_semi").groupBy(*keys).agg(F.min("row_ord").alias("row_ord"))
+        # A line may be landed twice.
+        first = lines.join(F.broadcast(found), [*keys, "row_ord"], "left_semi").dropDuplicates(keys)
+    return first.select(*keys, *[clean_field(F.col(raw), how).alias(out) for out, raw, how in member.fields])
 
 
 def spine_rows_per_export(exports_sel: DataFrame, spine: DataFrame, n: int | None = None) -> DataFrame:
@@ -153,14 +156,18 @@ def spine_rows_per_export(exports_sel: DataFrame, spine: DataFrame, n: int | Non
     return expanded.join(side, "ID")
 
 
-def with_member_columns(rows: DataFrame, exports_sel: DataFrame, member_rows: dict[str, DataFrame]) -> DataFrame:
+def with_member_columns(
+    rows: DataFrame, exports_sel: DataFrame, member_rows: dict[str, DataFrame], spine: DataFrame
+) -> DataFrame:
     """``rows`` (with export_id, State_ID and the ``keyless_<member>`` counts) and the columns of their state's first lines.
 
-    States without a line and keyless members get the published defaults.
+    States without a line and keyless members get the published defaults. ``spine`` holds all states of ``rows``.
     """
+    states = spine.select(F.col("State_ID").alias("state_key")).distinct()
+    few = states.count() * exports_sel.count() <= MOST_BROADCAST_ROWS
     filled = {}
     for m in MEMBERS:
-        first = first_lines(member_rows[m.name], m, exports_sel).withColumnRenamed("state_key", "State_ID")
+        first = first_lines(member_rows[m.name], m, exports_sel, states if few else None).withColumnRenamed("state_key", "State_ID")
         rows = rows.join(first, ["export_id", "State_ID"], "left")
         for out, _, how in m.fields:
             filled[out] = F.when(F.col(f"keyless_{m.name}") > 0, keyless_value(how)).otherwise(
@@ -177,8 +184,9 @@ def build_master(county: DataFrame, exports_sel: DataFrame, member_rows: dict[st
     lines (export_id, row_ord, state_id and the raw field columns).
     """
     exports_sel = exports_sel.select("export_id", *[f"keyless_{m.name}" for m in MEMBERS])
-    counties = spine_rows_per_export(exports_sel, county_spine(county), clean_lookup(county).count())
-    return with_member_columns(counties, exports_sel, member_rows).select("export_id", *MASTER_COLUMNS)
+    spine = county_spine(county)
+    counties = spine_rows_per_export(exports_sel, spine)
+    return with_member_columns(counties, exports_sel, member_rows, spine).select("export_id", *MASTER_COLUMNS)
 
 
 def landed_members(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -205,7 +213,7 @@ def regional_master_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def program_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed program line (copies once), cleaned like the master's program fields."""
-    rows = distinct_by(table(spark, data_dir, "program_rows"), ["export_id", "row_ord"])
+    rows = distinct_texts(table(spark, data_dir, "program_rows"), ["export_id", "row_ord"])
     return rows.select(
         "export_id", "row_ord", T.state_key(F.col("state_id")).alias("state_key"), "program_id",
         *cleaned_fields(PROGRAM),
@@ -214,7 +222,7 @@ def program_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed contact line (copies once), cleaned like the master's contact fields."""
-    rows = distinct_by(table(spark, data_dir, "contact_rows"), ["export_id", "row_ord"])
+    rows = distinct_texts(table(spark, data_dir, "contact_rows"), ["export_id", "row_ord"])
     return rows.select(
         "export_id", "row_ord", T.state_key(F.col("state_id")).alias("state_key"), *cleaned_fields(CONTACT),
     )
@@ -367,7 +375,7 @@ def master_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     counties = county_spine(county_list(spark, data_dir)).select("ID", "State_ID")
     states = sequential_id(counties.select("State_ID").distinct(), "State_ID", "ID")
-    values = with_member_columns(spine_rows_per_export(ranked, states), ranked, landed_members(spark, data_dir))
+    values = with_member_columns(spine_rows_per_export(ranked, states), ranked, landed_members(spark, data_dir), states)
 
     from_members = {out for m in MEMBERS for out, _, _ in m.fields}
     compared = [c for c in MASTER_COLUMNS if c in from_members]

@@ -69,7 +69,7 @@ def _rebuilt_rows(
     keys = F.broadcast(changed.withColumnRenamed("State_ID", "state_key"))
     lines = {name: with_state_key(rows).join(keys, ["export_id", "state_key"], "left_semi") for name, rows in members.items()}
     counties = spine_rows_per_export(exports, spine).join(F.broadcast(changed), ["export_id", "State_ID"], "left_semi")
-    return with_member_columns(counties, exports, lines).select("source", *MASTER_COLUMNS)
+    return with_member_columns(counties, exports, lines, spine).select("source", *MASTER_COLUMNS)
 
 
 def publish_master(spark: SparkSession, data_dir: str, out_dir: str, touched: DataFrame | None = None) -> list[str]:

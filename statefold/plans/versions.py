@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statefold.functions import text as T
-from statefold.operators.relational import pick_by_key
+from statefold.operators.relational import broadcast_if_small, pick_by_key
 from statefold.plans.exports import export_entries
 from statefold.plans.members import PROGRAM, cleaned_fields
 from statefold.tables import table
@@ -54,7 +54,8 @@ def program_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.bool_or(F.col("seq") == F.col("last_seq")).alias("is_current"),
         F.min_by(F.struct("export_id", "row_ord"), "seq").alias("_line"),
     )
-    opening = versions.select("*", "_line.*").drop("_line")
+    # Only the lines that open a version leave the scan of the texts, unless they are too many.
+    opening, _ = broadcast_if_small(versions.select("*", "_line.*").drop("_line"))
     text = program.select("export_id", "row_ord", *values)
     return (
         opening.join(text, ["export_id", "row_ord"])
@@ -87,6 +88,7 @@ def current_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     differs = F.array_compact(F.array(*[F.when(F.min(f"_{name}") != F.max(f"_{name}"), F.lit(name)) for name in names]))
     programs = held.groupBy("program_id").agg(shown, F.count(F.lit(1)).alias("sources"), differs.alias("conflicts"))
     text = rows.select("export_id", "row_ord", *_cleaned())
-    shown = programs.select("program_id", "_line.*", "sources", "conflicts").join(text, ["export_id", "row_ord"])
+    lines, _ = broadcast_if_small(programs.select("program_id", "_line.*", "sources", "conflicts"))
+    shown = text.join(lines, ["export_id", "row_ord"])
     # A line may be landed twice.
     return shown.select("program_id", "source", "export_month", "sources", "conflicts", *names).dropDuplicates(["program_id"])

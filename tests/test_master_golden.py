@@ -91,8 +91,13 @@ def test_keyless_member_is_not_specified(spark, tables):
 def test_ids_are_gap_free_and_stable_under_repartition(spark, tables):
     from statefold.operators.relational import sequential_id
 
-    df = spark.range(1, 5000).selectExpr("id * 3 AS ord", "id AS v")
-    small_buckets = sequential_id(df.repartition(13), "ord", bucket_width=100)
-    ids = sorted((r.ID, r.ord) for r in small_buckets.collect())
+    # Keys far apart, one of them away from all others.
+    df = spark.range(1, 5000).selectExpr("if(id = 7, -1000000000000, id * id * 1000000007) AS ord", "id AS v")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ids = sorted((r.ID, r.ord) for r in sequential_id(df.repartition(13), "ord").collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert [i for i, _ in ids] == list(range(1, 5000))
     assert [o for _, o in ids] == sorted(o for _, o in ids)
+    assert sequential_id(df.limit(0), "ord").count() == 0

@@ -2,7 +2,7 @@
 
 import pytest
 
-from statefold.plans import exports, landed, listings, master, places
+from statefold.plans import exports, landed, listings, lookups, master, places, versions
 from statefold.plans.master import regional_master
 from statefold.sources.sinks import write_by_export
 
@@ -36,3 +36,25 @@ def test_member_tables_partitioned_by_export_are_pruned(spark, data_root, scratc
     df = regional_master(spark, scratch)
     assert plan_text(df).count("dynamicpruningexpression(export_id") >= 3
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, regional_master(spark, src).collect()))
+
+
+def shuffled_columns(df) -> set[str]:
+    """Names of all columns that an exchange of the plan moves, broadcasts left out."""
+    plan = df._jdf.queryExecution().executedPlan()
+    nodes = [plan.inputPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    names: set[str] = set()
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            names |= {node.output().apply(i).name() for i in range(node.output().size())}
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return names
+
+
+@pytest.mark.parametrize(
+    "query, text",
+    [(versions.program_versions, "Program_Summary"), (lookups.fetch_archives, "content"), (lookups.place_lookup_live, "_v")],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_texts_stay_where_they_are_read(spark, data_root, query, text):
+    assert text not in shuffled_columns(query(spark, str(data_root / "sf0.01")))
