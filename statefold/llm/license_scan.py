@@ -1,8 +1,8 @@
 """Finding the licence of every file in a tree of files.
 
-Licences are recognised by their usual notices. Every line of a file is
-compared with the notices as a sparse vector of its terms, weighted by how few
-notices have them (TF-IDF, cosine). A file without a notice of its own takes the
+Licences are recognised by their titles, standard headers and other notices.
+Passages of a file are compared with them as sparse vectors of their terms,
+weighted by how few notices have them (TF-IDF, cosine). A file without a notice of its own takes the
 licence of the licence file in the nearest directory above it.
 """
 
@@ -11,18 +11,28 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold.operators.materialize import checkpointed
 
-# Notices and titles by SPDX identifier, one line each.
+# Titles, standard source headers and other notices by SPDX identifier. Line breaks in them don't matter.
+_GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as "
+    "published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+)
 NOTICES = {
+    "AGPL-3.0": [
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+        _GNU_HEADER.format(name="Affero General Public License", version=3),
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         "Apache License Version 2.0, January 2004",
     ],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": [
         "Use of this source code is governed by a BSD-style license",
         "BSD 3-Clause License",
@@ -36,11 +46,23 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
+    "GPL-2.0": [
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+        _GNU_HEADER.format(name="General Public License", version=2),
+    ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3",
         "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        _GNU_HEADER.format(name="General Public License", version=3),
+    ],
+    "LGPL-2.1": [
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+        _GNU_HEADER.format(name="Lesser General Public License", version=2.1),
+    ],
+    "LGPL-3.0": [
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        _GNU_HEADER.format(name="Lesser General Public License", version=3),
     ],
-    "LGPL-3.0": ["GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
     "MIT": [
         "Released under the MIT License",
         "Licensed under the MIT License",
@@ -55,70 +77,75 @@ LICENSE_FILE = r"(?i)^(un)?licen[cs]e|^copying"
 _SEPARATORS = r"[^a-z0-9.]+|\.(?![a-z0-9])"
 
 
-def _terms(line: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(F.lower(line), _SEPARATORS, " "), " "), "")
-
-
-def notice_vectors(notices: dict[str, list[str]]) -> tuple[list[tuple[str, int, str, float]], float, list[str]]:
-    """Unit vectors of all notices as (licence, notice, term, weight) rows, the weight of
-    a term that no notice has, and the terms one of which any similar line must contain."""
-    lines = [(name, Counter(re.sub(_SEPARATORS, " ", line.lower()).split())) for name, of in notices.items() for line in of]
-    having = Counter(term for _, terms in lines for term in terms)
-    weight = {term: math.log(1 + len(lines) / n) for term, n in having.items()}
-    rows, needed = [], set()
-    for i, (name, terms) in enumerate(lines):
-        norm = math.sqrt(sum((n * weight[t]) ** 2 for t, n in terms.items()))
-        vector = [(n * weight[t] / norm, t) for t, n in terms.items()]
-        rows += [(name, i, t, w) for w, t in vector]
-        # A line without any of these terms cannot reach the similarity with the remaining ones.
-        # Any such set will do; one of long terms excludes the most lines.
-        rest = 1.0
-        for w, t in sorted(vector, key=lambda v: (len(v[1]) < 4, -round(v[0], 9), v[1])):
+class Template(NamedTuple):
+    """A notice as a unit vector of its terms, and where it has its anchors."""
+
+    license: str
+    size: int
+    weights: dict[str, float]
+    # Terms, with their places, of which every similar passage has one.
+    anchors: list[tuple[str, int]]
+
+
+def notice_templates(notices: dict[str, list[str]]) -> tuple[list[Template], dict[str, float], float]:
+    """All notices as vectors weighted by how few notices have a term (TF-IDF), these weights, and that of other terms."""
+    lines = [(name, re.sub(_SEPARATORS, " ", line.lower()).split()) for name, of in notices.items() for line in of]
+    having = Counter(term for _, terms in lines for term in set(terms))
+    idf = {term: math.log(1 + len(lines) / n) for term, n in having.items()}
+    templates = []
+    for name, terms in lines:
+        counts = Counter(terms)
+        norm = math.sqrt(sum((n * idf[t]) ** 2 for t, n in counts.items()))
+        weights = {t: n * idf[t] / norm for t, n in counts.items()}
+        # A passage without any of these terms cannot reach the similarity with the remaining ones.
+        # Any such set will do; one of long terms meets the fewest passages.
+        needed, rest = set(), 1.0
+        for t, w in sorted(weights.items(), key=lambda v: (len(v[0]) < 4, -round(v[1], 9), v[0])):
             if rest < SIMILARITY**2 - 1e-9:
                 break
             needed.add(t)
             rest -= w * w
-    return rows, math.log(1 + len(lines)), sorted(needed)
+        templates.append(Template(name, len(terms), weights, [(t, i) for i, t in enumerate(terms) if t in needed]))
+    return templates, idf, math.log(1 + len(lines))
 
 
 def license_notices(files: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
     """Columns ``path``, ``license``, ``similarity``: the best notice of each file that has one.
 
-    All lines of the whole text are compared. Of equally similar notices the
-    licence that comes first in alphabetical order wins.
+    A notice may stand anywhere in the text, across lines and within them. It is
+    compared with every passage of its own length in which one of its anchors
+    stands in its place. It must hold two thirds of the notice's different terms,
+    and may lack what lies beyond an end of the text.
+    Of equally similar notices the licence that comes first in alphabetical order wins.
+    Each passage is compared within its text's row, so only results are shuffled.
     """
-    rows, other, needed = notice_vectors(notices)
-    spark = files.sparkSession
-    vectors = spark.createDataFrame(rows, "license string, notice int, term string, weight double")
-    idf = spark.createDataFrame(
-        [(t, math.log(1 + len({i for _, i, _, _ in rows}) / n)) for t, n in Counter(t for _, _, t, _ in rows).items()],
-        "term string, idf double",
-    )
-    likely = r"\b(?:" + "|".join(map(re.escape, needed)) + r")\b"
-    lines = (
-        files.where(F.lower("text").rlike(likely))
-        .select("path", F.posexplode(F.split("text", r"\r\n|\r|\n")).alias("line", "content"))
-        .where(F.lower("content").rlike(likely))
-    )
-    terms = (
-        lines.select("path", "line", F.explode(_terms(F.col("content"))).alias("term"))
-        .groupBy("path", "line", "term")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .join(F.broadcast(idf), "term", "left")
-        .withColumn("w", F.col("n") * F.coalesce("idf", F.lit(other)))
+    templates, idf, other = notice_templates(notices)
+    anchors = files.sparkSession.createDataFrame(
+        [(term, at, *t[:3]) for t in templates for term, at in t.anchors],
+        "term string, offset int, license string, size int, weights map<string, double>",
     )
-    terms = checkpointed(terms)
-    norms = terms.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    products = (
-        terms.where("idf IS NOT NULL")
-        .join(F.broadcast(vectors), "term")
-        .groupBy("path", "line", "license", "notice")
-        .agg(F.sum(F.col("w") * F.col("weight")).alias("product"))
+    idf_of = F.create_map(*[F.lit(x) for pair in idf.items() for x in pair])
+    likely = r"\b(?:" + "|".join(sorted({re.escape(term) for t in templates for term, _ in t.anchors})) + r")\b"
+    lower = F.lower("text")
+    terms = F.array_remove(F.split(F.regexp_replace(lower, _SEPARATORS, " "), " "), "")
+    texts = files.where(lower.rlike(likely)).select("path", terms.alias("terms"))
+    placed = texts.select("path", "terms", F.posexplode("terms").alias("at", "term")).join(F.broadcast(anchors), "term")
+    start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
+    passage = F.slice("terms", start + 1, F.col("at") - F.col("offset") + F.col("size") - start)
+
+    def weight(term: Column) -> Column:
+        return F.coalesce(F.try_element_at(idf_of, term), F.lit(other))
+
+    def total(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.lit(0.0), lambda a, b: a + b)
+
+    compared = placed.select("path", "license", "weights", passage.alias("passage")).where(
+        F.size(F.array_intersect("passage", F.map_keys("weights"))) * 3 >= F.size("weights") * 2
     )
-    similar = (
-        products.join(norms, ["path", "line"])
-        .select("path", "license", F.round(F.col("product") / F.col("norm"), 9).alias("similarity"))
-        .where(F.col("similarity") >= SIMILARITY)
+    product = total(F.transform("passage", lambda t: F.coalesce(F.try_element_at("weights", t), F.lit(0.0)) * weight(t)))
+    square = total(F.transform("passage", lambda t: weight(t) * weight(t) * F.size(F.filter("passage", lambda u: u == t))))
+    similar = compared.select("path", "license", F.round(product / F.sqrt(square), 9).alias("similarity")).where(
+        F.col("similarity") >= SIMILARITY
     )
     best = F.min(F.struct((-F.col("similarity")).alias("s"), "license")).alias("best")
     return similar.groupBy("path").agg(best).select("path", "best.license", (-F.col("best.s")).alias("similarity"))
@@ -142,7 +169,7 @@ def file_licenses(files: DataFrame, notices: dict[str, list[str]] = NOTICES) ->
     license_files = (
         own.where(name.rlike(LICENSE_FILE))
         .groupBy(folder.alias("above"))
-        .agg(F.min(F.struct("path", "license")).alias("by"))
+        .agg(F.min(F.struct("path", "license")).alias("_by"))
     )
     # Each directory looks through itself and all directories above it, the top one ('') included.
     above = F.expr("transform(sequence(0, size(parts)), n -> array_join(slice(parts, 1, n), '/'))")
@@ -152,7 +179,7 @@ def file_licenses(files: DataFrame, notices: dict[str, list[str]] = NOTICES) ->
         .select("folder", F.explode(above).alias("above"))
         .join(license_files, "above")
         .groupBy("folder")
-        .agg(F.max_by("by", F.length("above")).alias("by"))
+        .agg(F.max_by("_by", F.length("above")).alias("_by"))
     )
     named = own.select("path", F.col("license").alias("_own"), "similarity")
     result = (
@@ -161,11 +188,11 @@ def file_licenses(files: DataFrame, notices: dict[str, list[str]] = NOTICES) ->
         .join(named, "path", "left")
         .join(inherited.withColumnRenamed("folder", "folder_"), "folder_", "left")
     )
-    found_in = F.when(F.col("_own").isNotNull(), "notice").when(F.col("by").isNotNull(), "directory")
+    found_in = F.when(F.col("_own").isNotNull(), "notice").when(F.col("_by").isNotNull(), "directory")
     return result.select(
         *[F.col(f"`{c}`") for c in files.columns if c != "text"],
-        F.coalesce("_own", "by.license").alias("license"),
+        F.coalesce("_own", "_by.license").alias("license"),
         "similarity",
         found_in.alias("found_in"),
-        F.when(F.col("_own").isNull(), F.col("by.path")).alias("licensed_by"),
+        F.when(F.col("_own").isNull(), F.col("_by.path")).alias("licensed_by"),
     )
