@@ -125,13 +125,23 @@ def license_notices(files: DataFrame, notices: dict[str, list[str]] = NOTICES) -
         "term string, offset int, license string, size int, weights map<string, double>",
     )
     idf_of = F.create_map(*[F.lit(x) for pair in idf.items() for x in pair])
-    likely = r"\b(?:" + "|".join(sorted({re.escape(term) for t in templates for term, _ in t.anchors})) + r")\b"
+    telling = sorted({term for t in templates for term, _ in t.anchors})
+    longest = max(t.size for t in templates)
     lower = F.lower("text")
     terms = F.array_remove(F.split(F.regexp_replace(lower, _SEPARATORS, " "), " "), "")
-    texts = files.where(lower.rlike(likely)).select("path", terms.alias("terms"))
-    placed = texts.select("path", "terms", F.posexplode("terms").alias("at", "term")).join(F.broadcast(anchors), "term")
+    texts = files.where(lower.rlike(r"\b(?:" + "|".join(map(re.escape, telling)) + r")\b")).select("path", terms.alias("terms"))
+    # Each anchor leaves its text with the terms around it only.
+    places = F.filter(F.transform("terms", lambda term, i: F.when(term.isin(telling), i)), lambda i: i.isNotNull())
+
+    def around(at: Column) -> Column:
+        first = F.greatest(at - longest, F.lit(0))
+        return F.struct(F.get("terms", at).alias("term"), (at - first).alias("at"), F.slice("terms", first + 1, F.lit(2 * longest)).alias("near"))
+
+    # An outer explode keeps Spark from computing the places once more, only to skip texts without any.
+    found = texts.select("path", F.explode_outer(F.transform(places, around)).alias("found")).select("path", "found.*")
+    placed = found.join(F.broadcast(anchors), "term")
     start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
-    passage = F.slice("terms", start + 1, F.col("at") - F.col("offset") + F.col("size") - start)
+    passage = F.slice("near", start + 1, F.col("at") - F.col("offset") + F.col("size") - start)
 
     def weight(term: Column) -> Column:
         return F.coalesce(F.try_element_at(idf_of, term), F.lit(other))
