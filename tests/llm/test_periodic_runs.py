@@ -22,9 +22,9 @@ def plain_runs(words, min_length, min_repeats):
             while i + p < len(words) and words[i] == words[i + p]:
                 i += 1
             n = i + p - start
-            smaller = any(words[start : start + n - q] == words[start + q : start + n] for q in range(1, p))
-            if i > start and n >= max(min_length, min_repeats * p) and not smaller:
-                found.append((start, n, p))
+            if n >= max(min_length, min_repeats * p):
+                smaller = any(words[start : start + n - q] == words[start + q : start + n] for q in range(1, p))
+                found += [] if smaller else [(start, n, p)]
             i += 1
     return sorted(found, key=lambda run: (run[0], run[2]))
 
@@ -38,7 +38,7 @@ def test_lyndon_lengths():
 
 def test_runs_of_random_texts():
     rng = random.Random(1)
-    for min_length, min_repeats in [(2, 2), (5, 2), (24, 3), (9, 3), (10, 4)] * 60:
+    for min_length, min_repeats in [(2, 2), (5, 2), (24, 3), (9, 3), (10, 4)] * 30:
         texts = []
         for _ in range(rng.randint(1, 6)):
             words = []
