@@ -3,7 +3,7 @@
 Records are gzip members of their own. A page whose payload another page has
 too is stored as a revisit of that page, without the payload. The reader checks
 every record; after a damaged one it searches for the next valid member or
-version line, goes on from there and reports the bytes it skipped.
+version line, also within a member, goes on from there and reports what it skipped.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 32 << 20
 VERSION = b"WARC/1.1"
 _CANDIDATE = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _END = b"\r\n\r\n"
 
 
@@ -104,54 +105,88 @@ def _urn(page_id: int | None) -> str:
 def read_archive(data: bytes) -> Iterator[Record | Gap]:
     """All valid records of an archive in order, and the gaps between them.
 
-    Handles compressed members and plain records, also mixed. A record is
-    valid if its member unpacks with the right checksum, its length and end are
-    as stated and its payload has the stated SHA-256 digest.
+    Handles compressed members and plain records, also mixed. A record is valid
+    if its length and end are as stated and its payload has the stated SHA-256
+    digest. A member may be damaged or cut short: the records that unpack before
+    the damage are kept, and so are valid records beside invalid ones. Records of
+    a member have its place and size, and a gap of the same place and size tells
+    that the member lost something.
     """
     at = gap = 0
     while at < len(data):
         found = _CANDIDATE.search(data, at)
         at = found.start() if found else len(data)
-        if found:
-            records, end = _member(data, at) if data[at] == 0x1F else _plain(data, at)
-            if not records:
-                at += 1
-                continue
-            if at > gap:
-                yield Gap(gap, at - gap)
-            yield from records
-            at = gap = end
+        if not found:
+            break
+        if data[at] != 0x1F:
+            records, end = _plain(data, at)
+            whole = True
+        else:
+            content, end, ended = _unpacked(data, at)
+            records, whole = _inside(content)
+            if not ended and records:
+                # The damage hides where the member ends, so it counts up to the next start.
+                end, whole = _next_start(data, at + 1, records), False
+        if not records:
+            at += 1
+            continue
+        if at > gap:
+            yield Gap(gap, at - gap)
+        for record in records:
+            record.offset, record.size = at, end - at
+            yield record
+        if not whole:
+            yield Gap(at, end - at)
+        at = gap = end
     if gap < len(data):
         yield Gap(gap, len(data) - gap)
 
 
-def _member(data: bytes, at: int) -> tuple[list[Record], int]:
-    """The records of the gzip member at ``at`` and its end; none unless it is whole and holds only valid records."""
-    unpacker, parts, end = zlib.decompressobj(31), [], at
-    try:
-        while not unpacker.eof and end < len(data):
-            piece = data[end : end + (1 << 16)]
-            parts.append(unpacker.decompress(piece))
-            end += len(piece)
-    except zlib.error:
-        return [], at
-    if not unpacker.eof:
-        return [], at
-    end -= len(unpacker.unused_data)
-    content, records, inside = b"".join(parts), [], 0
-    while inside < len(content):
-        found, inside = _plain(content, inside)
-        if not found:
-            return [], at
-        records += found
-    for record in records:
-        record.offset, record.size = at, end - at
-    return records, end
+def _next_start(data: bytes, at: int, salvaged: list[Record]) -> int:
+    """Where the next member or plain record begins that holds a valid record other than the ``salvaged`` ones."""
+    known = [record.headers for record in salvaged]
+    for found in _CANDIDATE.finditer(data, at):
+        start = found.start()
+        records = _inside(_unpacked(data, start)[0])[0] if data[start] == 0x1F else _plain(data, start)[0]
+        # A member may hold text as it is, so the same record can show up once more within it.
+        if any(record.headers not in known for record in records):
+            return start
+    return len(data)
+
+
+def _unpacked(data: bytes, at: int) -> tuple[bytes, int, bool]:
+    """What the gzip member at ``at`` holds up to its end or its first damage, where that is, and whether it ended well."""
+    unpacker, parts, end, step = zlib.decompressobj(31), [], at, 1 << 16
+    while not unpacker.eof and end < len(data):
+        before = unpacker.copy()
+        try:
+            parts.append(unpacker.decompress(data[end : end + step]))
+            end += min(step, len(data) - end)
+        except zlib.error:
+            # Nothing of the piece was returned, so smaller ones come up to the damage.
+            if step == 1:
+                break
+            unpacker, step = before, step // 16
+    return b"".join(parts), end - len(unpacker.unused_data), unpacker.eof
+
+
+def _inside(content: bytes) -> tuple[list[Record], bool]:
+    """The valid records of a member's content, and whether it holds nothing else."""
+    records, at, whole = [], 0, True
+    while at < len(content):
+        found, end = _plain(content, at)
+        if found:
+            records, at = records + found, end
+            continue
+        whole = False
+        line = _VERSION_LINE.search(content, at + 1)
+        at = line.start() if line else len(content)
+    return records, whole
 
 
 def _plain(data: bytes, at: int) -> tuple[list[Record], int]:
     """The record whose version line is at ``at`` and its end, if it is valid."""
-    head_end = data.find(_END, at, at + (1 << 20))
+    head_end = data.find(_END, at)
     if head_end < 0 or not data.startswith(b"WARC/1.", at):
         return [], at
     lines = data[at:head_end].decode("utf-8", "replace").split("\r\n")[1:]
@@ -245,19 +280,23 @@ def read_archives(archives: DataFrame, payloads: bool = False) -> DataFrame:
     """One row per record of the archives named in ``path``, and one per gap with ``record_type`` 'gap'.
 
     ``offset`` and ``size`` tell where in the archive it lies. With
-    ``payloads`` the column ``payload`` is added; it is null for revisits.
+    ``payloads`` the column ``payload`` is added; it is null for revisits. If
+    ``archives`` has a column ``records``, as from :func:`write_archives`, an archive
+    with another number of valid records is an error. Archives are spread over as
+    many tasks as Spark uses for shuffles, whatever the size of their names.
     """
     names = [column.split()[0] for column in RECORD_COLUMNS.split(",")] + ["payload"] * payloads
     schema = RECORD_COLUMNS + ", payload binary" * payloads
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path in batch.column("path").to_pylist():
+            for path, expected in zip(*(column.to_pylist() for column in batch.columns)):
                 store, at = _store(path)
                 with store.open_input_file(at) as source:
                     data = source.read()
-                rows, held = [], 0
+                rows, held, count = [], 0, 0
                 for found in read_archive(data):
+                    count += isinstance(found, Record)
                     row = _row(path, found)
                     if payloads:
                         keep = isinstance(found, Record) and found.headers.get("warc-type") != "revisit"
@@ -267,9 +306,13 @@ def read_archives(archives: DataFrame, payloads: bool = False) -> DataFrame:
                     if len(rows) >= 10_000 or held >= ARCHIVE_BYTES:
                         yield _batch(rows, names)
                         rows, held = [], 0
+                if expected is not None and count != expected:
+                    raise ValueError(f"{path} has {count} valid records instead of {expected}")
                 yield _batch(rows, names)
 
-    return archives.select("path").repartition("path").mapInArrow(read, schema)
+    expected = F.col("records") if "records" in archives.columns else F.lit(None).cast("long")
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.select("path", expected.alias("records")).repartition(tasks).mapInArrow(read, schema)
 
 
 def _row(path: str, found: Record | Gap) -> dict:
