@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -92,23 +93,32 @@ def notice_templates(notices: dict[str, list[str]]) -> tuple[list[Template], dic
     lines = [(name, re.sub(_SEPARATORS, " ", line.lower()).split()) for name, of in notices.items() for line in of]
     having = Counter(term for _, terms in lines for term in set(terms))
     idf = {term: math.log(1 + len(lines) / n) for term, n in having.items()}
-    templates = []
+    templates: list[Template] = []
+    telling: set[str] = set()
     for name, terms in lines:
         counts = Counter(terms)
         norm = math.sqrt(sum((n * idf[t]) ** 2 for t, n in counts.items()))
         weights = {t: n * idf[t] / norm for t, n in counts.items()}
         # A passage without any of these terms cannot reach the similarity with the remaining ones.
-        # Any such set will do; one of long terms meets the fewest passages.
+        # Any such set will do; one of long terms that other notices need as well meets the fewest texts.
         needed, rest = set(), 1.0
-        for t, w in sorted(weights.items(), key=lambda v: (len(v[0]) < 4, -round(v[1], 9), v[0])):
+        for t, w in sorted(weights.items(), key=lambda v: (v[0] not in telling, len(v[0]) < 4, -round(v[1], 9), v[0])):
             if rest < SIMILARITY**2 - 1e-9:
                 break
             needed.add(t)
             rest -= w * w
+        telling |= needed
         templates.append(Template(name, len(terms), weights, [(t, i) for i, t in enumerate(terms) if t in needed]))
     return templates, idf, math.log(1 + len(lines))
 
 
+def _any_of(terms: list[str]) -> str:
+    """A pattern for any of the sorted ``terms`` as a word; grouped by first letter, as trying each term in turn is slow."""
+    groups = [(first, "|".join(re.escape(t[1:]) for t in of)) for first, of in groupby(terms, lambda t: t[0])]
+    letters = "".join(first for first, _ in groups)
+    return rf"\b(?=[{letters}])(?:" + "|".join(f"{first}(?:{rest})" for first, rest in groups) + r")\b"
+
+
 def license_notices(files: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
     """Columns ``path``, ``license``, ``similarity``: the best notice of each file that has one.
 
@@ -129,7 +139,7 @@ def license_notices(files: DataFrame, notices: dict[str, list[str]] = NOTICES) -
     longest = max(t.size for t in templates)
     lower = F.lower("text")
     terms = F.array_remove(F.split(F.regexp_replace(lower, _SEPARATORS, " "), " "), "")
-    texts = files.where(lower.rlike(r"\b(?:" + "|".join(map(re.escape, telling)) + r")\b")).select("path", terms.alias("terms"))
+    texts = files.where(lower.rlike(_any_of(telling))).select("path", terms.alias("terms"))
     # Each anchor leaves its text with the terms around it only.
     places = F.filter(F.transform("terms", lambda term, i: F.when(term.isin(telling), i)), lambda i: i.isNotNull())
 
