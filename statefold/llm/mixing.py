@@ -18,7 +18,8 @@ from statefold.operators.materialize import checkpointed
 WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
 MAX_REPEATS = 2
-# The knapsack closes gaps of up to this many words; its time and memory depend on this alone.
+# The knapsack fits gaps of up to this many words to the word and larger ones in coarser units, so its time
+# and memory depend on this alone.
 KNAPSACK_WORDS = 20_000
 # Documents of one source and length that are ranked together.
 RANK_GROUP = 1_000
@@ -63,13 +64,21 @@ def fit_lengths(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarra
     total = int((sizes * counts).sum())
     if budget >= total:
         return counts.copy()
-    take = (counts * (budget / total)).astype(np.int64) if total else np.zeros_like(counts)
-    gap = budget - int((sizes * take).sum())
+    share = (counts * (budget / total)).astype(np.int64) if total else np.zeros_like(counts)
+    take, gap = share.copy(), budget - int((sizes * share).sum())
     # Rounding down left less than one document per length. Give some back, spread over all lengths.
     for i in np.argsort((np.arange(len(sizes)) * 0.6180339887498949) % 1.0):
         if gap > KNAPSACK_WORDS and take[i] < counts[i] and sizes[i] <= gap:
             take[i] += 1
             gap -= int(sizes[i])
+    if gap > KNAPSACK_WORDS:
+        # What is left is longer than the gap, so the documents beyond the shares are chosen together, in units
+        # of several words; sizes are rounded up, so that the budget holds.
+        room = budget - int((sizes * share).sum())
+        unit = -(-room // KNAPSACK_WORDS)
+        coarse = share + _knapsack(-(-sizes // unit), counts - share, room // unit)
+        if (sizes * coarse).sum() > (sizes * take).sum():
+            take, gap = coarse, budget - int((sizes * coarse).sum())
     # The knapsack works with what it may choose anew, so short documents are put back first.
     for i in np.argsort(sizes):
         back = min(int(take[i]), max(KNAPSACK_WORDS - gap, 0) // int(sizes[i]))
@@ -112,16 +121,18 @@ def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(extra=extra)[["source", "size", "n", "extra"]]
 
 
-def mixed_copies(docs: DataFrame, seed: int = 0) -> DataFrame:
+def mixed_copies(docs: DataFrame, seed: int = 0, row: str | None = None) -> DataFrame:
     """Columns ``doc_id``, ``size``, ``source_size``, ``target``, ``copies``, ``taken`` per document.
 
     ``copies`` is how often the mix takes the document (0, 1 or 2) and
     ``taken`` its words times that. Which documents of a length are taken
     depends on ``seed`` and doc_id only, so reruns agree. Documents without
     words follow the whole passes over their source; a source without any word
-    is taken once. Rows that repeat a doc_id count as documents of their own.
+    is taken once. Rows that repeat a doc_id or have none count as documents of
+    their own; a column ``row`` that tells them apart is kept.
     """
-    sizes = checkpointed(docs.select("doc_id", "source", n_words(F.col("text")).alias("size")))
+    ids = ["doc_id", *([row] if row else [])]
+    sizes = checkpointed(docs.select(*ids, "source", n_words(F.col("text")).alias("size")))
     targets = checkpointed(source_targets(sizes)).withColumnRenamed("source", "_source")
     in_source = F.col("source").eqNullSafe(F.col("_source"))
     lengths = sizes.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"))
@@ -132,12 +143,12 @@ def mixed_copies(docs: DataFrame, seed: int = 0) -> DataFrame:
     )
     whole = F.coalesce(F.expr("try_divide(target, source_size)").cast("int"), F.lit(1))
     copies = whole + F.col("picked")
-    return _with_picks(sizes, fitted, seed).join(targets, in_source).select(
-        "doc_id", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
+    return _with_picks(sizes, fitted, seed, ids).join(targets, in_source).select(
+        *ids, "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
     )
 
 
-def _with_picks(sizes: DataFrame, fitted: DataFrame, seed: int) -> DataFrame:
+def _with_picks(sizes: DataFrame, fitted: DataFrame, seed: int, ids: list[str]) -> DataFrame:
     """``sizes`` with ``picked``: 1 for the first ``extra`` documents of each source and length in seeded order.
 
     A length that very many documents share is cut into groups of consecutive
@@ -150,7 +161,7 @@ def _with_picks(sizes: DataFrame, fitted: DataFrame, seed: int) -> DataFrame:
     place = F.shiftrightunsigned(order, 11) / F.lit(float(1 << 53))
     docs = checkpointed(
         sizes.join(fitted, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")), "left")
-        .select("doc_id", *keys, "n", "extra", order.alias("order"),
+        .select(*ids, *keys, "n", "extra", order.alias("order"),
                 F.floor(place * F.ceil(F.col("n") / RANK_GROUP)).alias("part"))
     )
     some = F.coalesce(F.col("extra").between(1, F.col("n") - 1), F.lit(False))
@@ -166,19 +177,20 @@ def _with_picks(sizes: DataFrame, fitted: DataFrame, seed: int) -> DataFrame:
         wanted,
         F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")) & (F.col("part") == F.col("_part")),
     )
-    first = F.row_number().over(in_part.orderBy("order", "doc_id")) <= F.col("want")
+    first = F.row_number().over(in_part.orderBy("order", *ids)) <= F.col("want")
     all_or_none = F.coalesce(F.col("extra") >= F.col("n"), F.lit(False))
     return (
-        ranked.select("doc_id", *keys, first.cast("int").alias("picked"))
-        .unionByName(docs.where(~some).select("doc_id", *keys, all_or_none.cast("int").alias("picked")))
+        ranked.select(*ids, *keys, first.cast("int").alias("picked"))
+        .unionByName(docs.where(~some).select(*ids, *keys, all_or_none.cast("int").alias("picked")))
     )
 
 
 def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """``docs`` as the mix takes them: each row as often as ``copies`` says."""
-    copies = mixed_copies(docs, seed).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies").distinct()
+    """``docs`` as the mix takes them: each row as often as ``copies`` says. Ids may repeat or be null."""
+    rows = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
+    taken = mixed_copies(rows, seed, "_row").where("copies > 0").select("_row", F.col("copies").alias("_copies"))
     return (
-        docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        rows.join(taken, "_row")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(*[F.col(f"`{c}`") for c in docs.columns])
     )

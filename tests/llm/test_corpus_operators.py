@@ -124,6 +124,21 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(warc.with_revisits(table.limit(0)), str(tmp_path / "none"))).count() == 0
 
 
+def test_long_documents_fill_their_budget():
+    for sizes, budget, reached in [((50_000, 60_000, 100_000), 100_000, 100_000), ((50_000, 60_000, 100_000), 112_000, 110_000), ((90_000,), 80_000, 0)]:
+        take = mixing.fit_lengths(np.array(sizes), np.ones(len(sizes), int), budget)
+        assert (take * sizes).sum() == reached
+
+
+def test_mix_of_rows_without_or_with_repeated_ids(spark):
+    rows = [(None if i % 2 else 7, "s" if i % 3 else None, "w " * (i % 20 + 1), 5) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, copies int")
+    want = mixing.mixed_copies(docs).agg(F.sum("copies"), F.sum("taken")).first()
+    got = mixing.mixed(docs)
+    assert got.columns == docs.columns
+    assert tuple(got.agg(F.count("*"), F.sum(mixing.n_words(F.col("text")))).first()) == tuple(want)
+
+
 def test_damaged_archives_are_salvaged():
     rng = random.Random(0)
     bodies = [bytes(rng.choices(b"abc \r\n", k=rng.randint(0, 900))) for _ in range(30)]
