@@ -40,6 +40,8 @@ BANDS, ROWS = 26, 5
 COMPONENTS = BANDS * ROWS
 # Rows of one bucket that are compared with each other at a time.
 BLOCK = 512
+# In larger buckets that still hold several groups, pairs are settled where they meet; smaller ones return their pairs.
+SMALL_BUCKET = 64
 # Estimates from signatures have a standard error of about 0.035, so pairs
 # this similar by estimate are checked exactly.
 CHECK_FROM = 0.65
@@ -222,6 +224,64 @@ def _unjoined_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield _pairs(found)
 
 
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each document as a sorted set, in which the n-th copy of a shingle is an element of its own."""
+    for batch in batches:
+        for start, stop in row_chunks(batch.column("text")):
+            part = batch.slice(start, stop - start)
+            shingles, owner = document_shingles(part.column("text"))
+            order = np.lexsort((shingles, owner))
+            shingles, owner = shingles[order], owner[order]
+            first = np.ones(len(shingles), bool)
+            first[1:] = (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])
+            copy = np.arange(len(shingles)) - np.flatnonzero(first)[np.cumsum(first) - 1]
+            elements = mix(shingles + copy.astype(np.uint64) * _NEXT)
+            elements = elements[np.lexsort((elements, owner))]
+            bounds = np.searchsorted(owner, np.arange(len(part) + 1))
+            sets = [elements[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+
+
+def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of sufficient similarity that join two groups, from rows like those of :func:`_unjoined_pairs` with shingles.
+
+    Groups that a link has joined count as one from then on, so a pair of blocks gives fewer links than it has rows.
+    """
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for (_, low, high), block in groupby(rows, lambda row: row[:3]):
+        block = list(block)
+        left, right = ([row[4:] for row in block if row[3] == side] for side in (low, high))
+        if not left or not right:
+            continue
+        joined: dict[int, int] = {}
+
+        def group_of(group: int) -> int:
+            while group in joined:
+                group = joined[group]
+            return group
+
+        ids, groups, sketches, sets = zip(*right)
+        groups, sets = np.array(groups), [np.frombuffer(x, np.uint64) for x in sets]
+        matrix = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(right), COMPONENTS)
+        links: set[tuple[int, int]] = set()
+        for doc_id, group, sketch, own in left:
+            near = np.flatnonzero(((matrix == np.frombuffer(sketch, np.uint8)).mean(axis=1) >= CHECK_FROM) & (groups != group_of(group)))
+            if not len(near):
+                continue
+            own = np.frombuffer(own, np.uint64)
+            sizes = np.array([len(sets[j]) for j in near])
+            others = np.concatenate([sets[j] for j in near])
+            held = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
+            shared = np.add.reduceat(held.astype(np.int64), np.cumsum(sizes) - sizes)
+            for j in near[shared / (len(own) + sizes - shared) >= SIMILARITY]:
+                old, new = int(groups[j]), group_of(group)
+                if old != new:
+                    links.add((min(doc_id, ids[j]), max(doc_id, ids[j])))
+                    joined[old] = new
+                    groups[groups == old] = new
+        yield _pairs(links)
+
+
 def _pairs(found: set[tuple[int, int]]) -> pa.RecordBatch:
     pairs = np.array(sorted(found), np.int64).reshape(-1, 2)
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
@@ -262,26 +322,37 @@ def _links_between_groups(members: DataFrame, first: DataFrame, groups: DataFram
     """Links that still join two of ``groups(id, component)``, from all pairs of a bucket that are not yet ``checked``.
 
     A bucket is cut into blocks, and each pair of blocks is compared on its
-    own, so no task holds a whole large bucket.
+    own, so no task holds a whole large bucket. Links grow with the rows, not with
+    the square of a bucket, however many texts are almost similar enough.
     """
     grouped = members.join(groups, F.col("doc_id") == F.col("id"), "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("group")
     )
     parted = (
         grouped.groupBy("bucket")
-        .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+        .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("n"))
         .where("low < high")
-        .select("bucket", "blocks")
+        .select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks"), (F.col("n") > SMALL_BUCKET).alias("large"))
     )
     blocks = (
         grouped.join(parted, "bucket")
         .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .join(first.select("doc_id", "sketch"), "doc_id")
-        .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "doc_id", "group", "sketch")
+        .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "doc_id", "group", "sketch", "large")
+    )
+    blocks = checkpointed(blocks)
+    crowded = blocks.where("large").drop("large")
+    sets = texts.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles binary")
+    settled = checkpointed(
+        crowded.join(sets, "doc_id")
+        .select(*crowded.columns, "shingles")
+        .repartition("bucket", "low", "high")
+        .sortWithinPartitions("bucket", "low", "high")
+        .mapInArrow(_joining_links, "a long, b long")
     )
     pairs = (
-        blocks.repartition("bucket", "low", "high")
+        blocks.where("NOT large").drop("large").repartition("bucket", "low", "high")
         .sortWithinPartitions("bucket", "low", "high")
         .mapInArrow(_unjoined_pairs, "a long, b long")
         .distinct()
@@ -294,7 +365,7 @@ def _links_between_groups(members: DataFrame, first: DataFrame, groups: DataFram
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # Few ids are sent to the texts, so that only texts to compare are shuffled.
     few = pairs.count() <= 1_000_000
-    return _exact_links(pairs, texts.join(F.broadcast(needed) if few else needed, "doc_id", "left_semi"))
+    return settled.unionByName(_exact_links(pairs, texts.join(F.broadcast(needed) if few else needed, "doc_id", "left_semi")))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

@@ -71,10 +71,11 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
-@pytest.mark.parametrize("block", [512, 32])
-def test_pairs_are_found_among_texts_that_share_a_passage(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, small", [(512, 64), (32, 64), (512, 1_000)])
+def test_pairs_are_found_among_texts_that_share_a_passage(spark, monkeypatch, block, small):
     # Invented texts: all share a passage and are 0.75 alike, each pair is 0.84 alike.
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", small)
     rng = random.Random(5)
     shared, texts = sentence(rng, 300), []
     for _ in range(150):
@@ -88,6 +89,23 @@ def test_pairs_are_found_among_texts_that_share_a_passage(spark, monkeypatch, bl
     assert {r.doc_id: r.group_id for r in found} == {i: i - i % 2 for i in range(300)}
 
 
+def test_links_of_a_crowded_block_grow_with_its_rows():
+    # Invented texts: 20 families of 10, alike within and 0.7 alike across, so that most pairs need the exact comparison.
+    rng = random.Random(6)
+    shared, texts = sentence(rng, 240), []
+    for _ in range(20):
+        own = sentence(rng, 50, "klmnopqrst").split()
+        texts += [f"{shared} {' '.join(own[:k] + ['changed'] + own[k + 1:])}" for k in range(10)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(200), "text": texts})
+    sets = next(near_duplicates._shingle_sets(iter([batch]))).column("shingles")
+    n = len(texts)
+    columns = {"bucket": [1] * n, "low": [0] * n, "high": [0] * n, "own": [0] * n, "doc_id": range(n), "group": range(n)}
+    block = pa.RecordBatch.from_pydict(columns | {"sketch": [bytes(near_duplicates.COMPONENTS)] * n, "shingles": sets})
+    links = next(near_duplicates._joining_links(iter([block]))).to_pydict()
+    assert len(links["a"]) == 180 and all(a // 10 == b // 10 for a, b in zip(links["a"], links["b"]))
+    assert all(similarity(texts[a], texts[b]) >= 0.8 for a, b in zip(links["a"], links["b"]))
+
+
 def test_rows_without_or_with_repeated_ids_are_judged_alone(spark):
     # Rows made up for the test: two have no id, two repeat id and text.
     item = "one two three four five six seven eight nine ten eleven twelve thirteen"
