@@ -7,6 +7,9 @@ and knows which one keeps it. The outcome is a bitmap per document.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +30,15 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _bare(line: Column) -> Column:
+    """The line without surrounding whitespace. Stripping walks over every character, so only lines that need it are stripped."""
+    padded = reduce(or_, [line.startswith(c) | line.endswith(c) for c in WHITESPACE])
+    return F.when(padded, F.btrim(line, F.lit(WHITESPACE))).otherwise(line)
+
+
 def _key(line: Column) -> Column:
     """What makes two lines the same: surrounding whitespace and the case of A-Z don't count."""
-    bare = F.btrim(line, F.lit(WHITESPACE))
+    bare = _bare(line)
     # Lower-casing is the same and much faster where a line is all ASCII.
     return F.when(F.octet_length(bare) == F.length(bare), F.lower(bare)).otherwise(
         F.translate(bare, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -61,7 +70,11 @@ def keep_bitmaps(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(_document().alias("doc"), _lines(F.col("text")).alias("lines"))
 
-    once = F.array_distinct(F.filter(F.transform("lines", _key), lambda key: F.length(key) >= MIN_CHARS))
+    # A key is as long as its bare line; asking that first spares every key a second computation in the filter.
+    def long_enough(line: Column) -> Column:
+        return F.length(_bare(line)) >= MIN_CHARS
+
+    once = F.array_distinct(F.transform(F.filter("lines", long_enough), _key))
     totals = (
         texts.select("doc", F.explode(once).alias("key"))
         .select("doc", *_hashes(F.col("key")))
@@ -73,9 +86,8 @@ def keep_bitmaps(docs: DataFrame) -> DataFrame:
 
     placed = (
         texts.select("doc", F.posexplode("lines").alias("pos", "line"))
-        .select("doc", "pos", _key(F.col("line")).alias("key"))
-        .where(F.length("key") >= MIN_CHARS)
-        .select("doc", "pos", *_hashes(F.col("key")))
+        .where(long_enough(F.col("line")))
+        .select("doc", "pos", *_hashes(_key(F.col("line"))))
         .join(F.broadcast(hot), ["h1", "h2"], "left")
         .withColumn("slice", F.when(F.col("keeper").isNull(), 0).otherwise(F.pmod(F.hash("doc"), F.lit(HOT_SLICES))))
     )

@@ -63,3 +63,17 @@ def test_whole_table(spark, data_root, folder):
     for r in got:
         text, n_lines, n_dropped = want[r.doc_id]
         assert (r.n_lines, r.n_dropped, r.kept_sha256) == (n_lines, n_dropped, hashlib.sha256(text.encode()).hexdigest())
+
+
+def test_lines_are_selected_without_computing_their_keys(spark):
+    docs = spark.createDataFrame([(1, "a line of some length")], "doc_id long, text string")
+    plan = line_dedup.keep_bitmaps(docs)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line and "length(" in line]
+    assert filters and not any("translate" in line for line in filters)
+
+
+def test_any_surrounding_whitespace_is_ignored(spark):
+    shared = "a line that all of these documents share"
+    rows = [(i, f"{i}\n{a}{shared}{b}") for i, (a, b) in enumerate((a, b) for a in ["", *line_dedup.WHITESPACE.replace("\n", "")] for b in ("", "\r", "\t "))]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in got.collect()} == expected(rows)
