@@ -1,80 +1,32 @@
 """Place matches that stay current while search and details responses arrive.
 
-Hits wait in keyed state until their place's details arrive, and details wait
-for hits. A new response therefore yields only the rows it changes, and no join
-over all responses is done again. The rows go to a table with one part per
-micro-batch, which is merged into a single part from time to time.
+Every micro-batch is stored, reduced to hits and details. Its hits are joined to
+the details known by then, and its details to the hits of earlier micro-batches.
+A new response therefore yields only the rows it changes, and earlier hits and
+details are not joined to each other again. Stored responses and matches have
+one part per micro-batch each, merged into a single part from time to time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
 from statefold.functions import responses as R
+from statefold.operators.relational import pick_by_key
+from statefold.operators.skew import salted_lookup_join
 from statefold.plans import places
 from statefold.sources.livetable import LiveTable
 
-# A place's hits are spread over this many keys by query, each with a copy of its details, so that a
-# place that very many queries find is not the work of one task.
-SLICES = 8
 # Parts that pile up before they are merged into one.
 MOST_PARTS = 20
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-
-# Times are microseconds, as state returns timestamps without their zone.
-HIT = "query_id bigint, rank bigint, searched_at bigint, search_id bigint"
-DETAILS = "detailed_at bigint, details_id bigint, usable boolean"
-
-
-class MatchHits(StatefulProcessor):
-    """Keeps, per place and slice, the place's latest details and every hit's latest search response."""
-
-    def __init__(self, flat: StructType):
-        self.flat = flat.names
-        self.details = StructType([*StructType.fromDDL(DETAILS), *flat])
-        self.match = Row(*StructType.fromDDL(f"{HIT}, {DETAILS}").names, *flat.names)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.latest = handle.getValueState("details", self.details)
-        self.hits = handle.getMapState("hits", "query_id bigint, rank bigint", "searched_at bigint, search_id bigint")
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        known = self.latest.get() if self.latest.exists() else None
-        newest, arrived = known, {}
-        for row in rows:
-            if row.details_id is None:
-                hit, search = (row.query_id, row.rank), (row.searched_at, row.search_id)
-                arrived[hit] = max(search, arrived.get(hit, search))
-            elif newest is None or (row.detailed_at, row.details_id) > (newest[0], newest[1]):
-                newest = (row.detailed_at, row.details_id, row.usable, *(row[c] for c in self.flat))
-        for hit, search in list(arrived.items()):
-            before = self.hits.getValue(hit) if self.hits.containsKey(hit) else None
-            if before is None or search > tuple(before):
-                self.hits.updateValue(hit, search)
-            else:
-                del arrived[hit]
-        if newest is not known:
-            self.latest.update(newest)
-            changed = ((tuple(hit), tuple(search)) for hit, search in self.hits.iterator())
-        else:
-            changed = iter(arrived.items())
-        if newest is not None:
-            for hit, search in changed:
-                yield self.match(*hit, *search, *newest)
-
-    def close(self) -> None:
-        pass
+
+HIT = ["query_id", "rank", "searched_at", "search_id"]
 
 
 def match_events(search: DataFrame, details: DataFrame) -> DataFrame:
-    """Hits and details in one table, keyed by place and slice.
+    """Hits and details in one table; hits have no ``details_id``.
 
     Every search response also gives a row of rank 0 without a place: it tells
     that the query's earlier hits no longer count, even if no new one was kept.
@@ -84,17 +36,39 @@ def match_events(search: DataFrame, details: DataFrame) -> DataFrame:
     hits = found.select(
         "query_id", F.unix_micros("fetched_at").alias("searched_at"), F.col("response_id").alias("search_id"),
         F.explode(F.concat(none, F.coalesce("hits", F.array().cast(found.schema["hits"].dataType)))).alias("hit"),
-    ).select(
-        "hit.place_id", F.pmod(F.xxhash64("query_id"), F.lit(SLICES)).cast("int").alias("slice"),
-        "query_id", "hit.rank", "searched_at", "search_id",
-    )
+    ).select("hit.place_id", "query_id", "hit.rank", "searched_at", "search_id")
     known = places.details_summary(details).where(F.col("place_id").isNotNull()).select(
-        "place_id", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice"),
-        F.unix_micros("fetched_at").alias("detailed_at"), F.col("response_id").alias("details_id"), "usable", "flat.*",
+        "place_id", F.unix_micros("fetched_at").alias("detailed_at"), F.col("response_id").alias("details_id"), "usable", "flat.*",
     )
     return hits.unionByName(known, allowMissingColumns=True)
 
 
+def _hits(events: DataFrame) -> DataFrame:
+    return events.where("details_id IS NULL").select("place_id", *HIT)
+
+
+def _latest_details(events: DataFrame) -> DataFrame:
+    return pick_by_key(events.where("details_id IS NOT NULL").drop(*HIT), ["place_id"], [F.col("detailed_at"), F.col("details_id")])
+
+
+def changed_matches(new: DataFrame, known: DataFrame) -> DataFrame:
+    """The matches that ``new`` events add or change, given all events ``known`` before."""
+    found = _hits(new)
+    pairs = [(found.where("place_id IS NOT NULL"), known.unionByName(new)), (_hits(known).where("place_id IS NOT NULL"), new)]
+    added, renewed = (
+        salted_lookup_join(hits, _latest_details(events), "place_id", salt_by=["query_id", "rank"]).drop("place_id")
+        for hits, events in pairs
+    )
+    return added.unionByName(renewed).unionByName(found.where("place_id IS NULL").select(*HIT), allowMissingColumns=True)
+
+
+def current_events(events: DataFrame) -> DataFrame:
+    """The hits of each query's latest response and each place's latest details."""
+    latest = _hits(events).groupBy("query_id").agg(F.max(F.struct("searched_at", "search_id")).alias("s")).select("query_id", "s.*")
+    hits = _hits(events).dropDuplicates(HIT).join(latest, ["query_id", "searched_at", "search_id"], "left_semi")
+    return _latest_details(events).unionByName(hits, allowMissingColumns=True)
+
+
 def current_matches(rows: DataFrame) -> DataFrame:
     """Of all rows written, those of each query's latest response, each with the latest details of its place."""
     hit = ["query_id", "searched_at", "search_id", "rank"]
@@ -109,40 +83,29 @@ def current_matches(rows: DataFrame) -> DataFrame:
 def run_matches(spark: SparkSession, search: DataFrame, details: DataFrame, folder: str) -> DataFrame:
     """Bring the matches in ``folder`` up to date with all that both streams hold by now, and return them.
 
-    A micro-batch repeated after a stop replaces its own part, so no row is lost or doubled.
+    A micro-batch repeated after a stop replaces its own parts, so no row is lost or doubled.
     """
-    import statefold.streaming.matches as this
-
-    cloudpickle.register_pickle_by_value(this)
     events = match_events(search, details)
-    flat = places.details_summary(details).schema["flat"].dataType
-    columns = StructType([*StructType.fromDDL(f"{HIT}, {DETAILS}"), *flat])
-    live = LiveTable(spark, f"{folder}/matches")
+    arrived, live = (LiveTable(spark, f"{folder}/{name}") for name in ("responses", "matches"))
 
     def keep(batch: DataFrame, epoch: int) -> None:
-        named = batch.withColumn("epoch", F.lit(str(epoch)))
-        live.commit(named, "epoch", {str(epoch): {}})
-        live.compact("epoch", "merged", lambda rows: current_matches(rows.drop("epoch")).withColumn("epoch", F.lit("merged")), MOST_PARTS)
-
-    # Rows of rank 0 have no place to wait for.
-    placed, unplaced = events.where(F.col("place_id").isNotNull()), events.where(F.col("place_id").isNull())
-    waiting = placed.groupBy("place_id", "slice").transformWithState(MatchHits(flat), columns, "Update", "None")
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
-    try:
-        query = (
-            waiting.unionByName(unplaced.select(*columns.names))
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{folder}/checkpoint")
-            .foreachBatch(keep)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-    finally:
-        spark.conf.set(PROVIDER, before)
+        part = F.lit(str(epoch)).alias("epoch")
+        arrived.commit(batch.select("*", part), "epoch", {str(epoch): {}})
+        earlier = arrived.parts().keys() - {str(epoch)}
+        new, known = (arrived.read(parts).drop("epoch") for parts in ([str(epoch)], earlier))
+        live.commit(changed_matches(new, known).select("*", part), "epoch", {str(epoch): {}})
+        for table, current in ((arrived, current_events), (live, current_matches)):
+            table.compact("epoch", "merged", lambda rows: current(rows.drop("epoch")).withColumn("epoch", F.lit("merged")), MOST_PARTS)
+
+    query = (
+        events.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+        .foreachBatch(keep)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
     rows = live.read()
     if rows is None:  # neither stream had a file
-        rows = spark.createDataFrame([], columns)
+        rows = spark.createDataFrame([], StructType([f for f in events.schema if f.name != "place_id"]))
     matches = current_matches(rows).where("usable AND rank > 0")
     return matches.select("query_id", "rank", *R.place_columns())

@@ -134,3 +134,12 @@ def test_master_follows_exports_and_late_lines(spark, data_root, scratch):
     version = LiveTable(spark, f"{root}/stream_regional_master/master").version()
     assert Counter(map(tuple, jobs.stream_regional_master(spark, data, root=root).collect())) == want
     assert LiveTable(spark, f"{root}/stream_regional_master/master").version() == version
+
+
+def test_new_events_are_matched_with_known_ones_only_where_they_meet(spark):
+    columns = "place_id string, query_id bigint, rank bigint, searched_at bigint, search_id bigint, detailed_at bigint, details_id bigint, usable boolean, Name string"
+    hit = lambda query, place: (place, query, 1, 5, query, None, None, None, None)
+    details = lambda number, place: (place, None, None, None, None, number, number, True, f"{place}{number}")
+    known = spark.createDataFrame([hit(1, "a"), hit(2, "b"), details(1, "b"), details(2, "b")], columns)
+    new = spark.createDataFrame([details(3, "a"), details(4, "a"), hit(3, "b")], columns)
+    assert sorted((r.query_id, r.Name) for r in matches.changed_matches(new, known).collect()) == [(1, "a4"), (3, "b2")]
