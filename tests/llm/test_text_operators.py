@@ -4,6 +4,7 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -298,6 +299,24 @@ def test_attention_learns_from_every_text(spark, monkeypatch):
     assert (near == sum(language_model.neighbours(x, pieces) for x in ids)).all()
 
 
+def test_training_holds_few_windows_at_once(monkeypatch):
+    w = language_model.WIDTH
+    shapes = [(2 * language_model.STRIDE, w), (w, w), (w, w), (w, w), (w + 1, 4)]
+    zeros = lambda *shape: np.zeros(shape, np.float32)
+    model = language_model.AttentionModel(np.arange(10), zeros(10, w), *(zeros(*s) for s in shapes), np.arange(10) % 4, np.zeros(10))
+    seen = []
+    nothing = [np.zeros(0, np.int64), zeros(0, w), *(zeros(*s) for s in shapes)]
+    monkeypatch.setattr(language_model.AttentionModel, "_gradients", lambda self, ids, first, targets: seen.append(len(ids)) or nothing)
+    ids = np.tile(np.append(np.zeros(99, np.int32), 9), 10_000).astype(np.int32)
+    tracemalloc.start()
+    try:
+        model.train(ids, np.arange(0, len(ids) + 1, 100), (0.01, 0.001), 1, 0, 0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(seen) == 70_000 and peak < 4 * ids.nbytes
+
+
 def test_attention_scores_do_not_depend_on_what_follows():
     path = language_model.default_tokenizer()
     end = language_model.Subwords(path).end
