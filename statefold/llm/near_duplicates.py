@@ -224,6 +224,28 @@ def _unjoined_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield _pairs(found)
 
 
+def _doubtful_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Those rows of each pair of blocks that resemble a row of another group there by estimate; rows come in the order of their blocks."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for (_, low, high), block in groupby(rows, lambda row: row[:3]):
+        block = list(block)
+        _, _, _, sides, _, groups, sketches = zip(*block)
+        sides, groups = np.array(sides), np.array(groups)
+        matrix = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(block), COMPONENTS)
+        right, keep = np.flatnonzero(sides == high), np.zeros(len(block), bool)
+        for i in np.flatnonzero(sides == low):
+            others = right[groups[right] != groups[i]]
+            near = others[(matrix[others] == matrix[i]).mean(axis=1) >= CHECK_FROM]
+            keep[near] = True
+            keep[i] |= len(near) > 0
+        columns = zip(*(block[i] for i in np.flatnonzero(keep)))
+        if keep.any():
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=_BLOCK_COLUMNS)
+
+
+_BLOCK_COLUMNS = ["bucket", "low", "high", "own", "doc_id", "group", "sketch"]
+
+
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingles of each document as a sorted set, in which the n-th copy of a shingle is an element of its own."""
     for batch in batches:
@@ -309,8 +331,15 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(keep)
 
 
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``texts`` whose doc_id is in ``ids``. Few ids are sent to the texts, so that only texts to compare are shuffled."""
+    ids = checkpointed(ids.distinct())
+    return texts.join(F.broadcast(ids) if ids.count() <= 1_000_000 else ids, "doc_id", "left_semi")
+
+
 def _exact_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of ``pairs(a, b)`` whose texts are similar enough."""
+    texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), texts)
     return checkpointed(
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -342,8 +371,15 @@ def _links_between_groups(members: DataFrame, first: DataFrame, groups: DataFram
         .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "doc_id", "group", "sketch", "large")
     )
     blocks = checkpointed(blocks)
-    crowded = blocks.where("large").drop("large")
-    sets = texts.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles binary")
+    # Most rows of a large bucket are of one group and resemble no other, so their shingles stay where they are.
+    crowded = checkpointed(
+        blocks.where("large")
+        .select(*_BLOCK_COLUMNS)
+        .repartition("bucket", "low", "high")
+        .sortWithinPartitions("bucket", "low", "high")
+        .mapInArrow(_doubtful_rows, "bucket long, low long, high long, own long, doc_id long, group long, sketch binary")
+    )
+    sets = _texts_of(crowded.select("doc_id"), texts).mapInArrow(_shingle_sets, "doc_id long, shingles binary")
     settled = checkpointed(
         crowded.join(sets, "doc_id")
         .select(*crowded.columns, "shingles")
@@ -362,10 +398,7 @@ def _links_between_groups(members: DataFrame, first: DataFrame, groups: DataFram
     size = lambda side: first.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"))
     pairs = pairs.join(size("a"), "a").join(size("b"), "b")
     pairs = checkpointed(pairs.where(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * (SIMILARITY - 1e-9)).select("a", "b"))
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # Few ids are sent to the texts, so that only texts to compare are shuffled.
-    few = pairs.count() <= 1_000_000
-    return settled.unionByName(_exact_links(pairs, texts.join(F.broadcast(needed) if few else needed, "doc_id", "left_semi")))
+    return settled.unionByName(_exact_links(pairs, texts))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

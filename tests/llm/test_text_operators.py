@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from statefold.llm import decontamination, language_id, language_model, license_scan, near_duplicates, quality, textbytes
+from statefold.operators.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -107,6 +108,33 @@ def test_links_of_a_crowded_block_grow_with_its_rows():
     assert all(similarity(texts[a], texts[b]) >= 0.8 for a, b in zip(links["a"], links["b"]))
 
 
+def test_only_rows_that_resemble_another_group_are_compared_by_shingles():
+    # Invented sketches: 100 rows of one group, one row of another that is like three of them, and one like none.
+    sketches = [bytes([k % 97 + 1]) * near_duplicates.COMPONENTS for k in range(100)]
+    sketches[:3] = [sketches[0]] * 3
+    sketches += [sketches[0], bytes([250]) * near_duplicates.COMPONENTS]
+    n = len(sketches)
+    rows = {"bucket": [1] * n, "low": [0] * n, "high": [0] * n, "own": [0] * n, "doc_id": range(n), "group": [0] * 100 + [100, 101]}
+    block = pa.RecordBatch.from_pydict(rows | {"sketch": sketches})
+    kept = pa.Table.from_batches(near_duplicates._doubtful_rows(iter([block])))
+    alike = [i for i in range(n) if sketches[i] == sketches[0]]
+    assert kept.column("doc_id").to_pylist() == alike and kept.schema.names == block.schema.names
+
+
+def test_few_links_are_joined_by_few_tasks(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        links = spark.range(49).selectExpr("id AS a", "id - id % 7 AS b")
+        found = connected_components(links)
+        assert found.rdd.getNumPartitions() <= 2
+        assert {r.id: r.component for r in found.collect()} == {i: i - i % 7 for i in range(49)}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_rows_without_or_with_repeated_ids_are_judged_alone(spark):
     # Rows made up for the test: two have no id, two repeat id and text.
     item = "one two three four five six seven eight nine ten eleven twelve thirteen"
