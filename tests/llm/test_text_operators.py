@@ -393,3 +393,27 @@ def test_empty_tables(spark):
     assert decontamination.benchmark_hits(frame(spark, ["x y"]), benchmark).first().n_words == 2
     assert language_id.in_known_language(docs).count() == 0
     assert language_model.score_texts(docs, docs).count() == 0
+
+
+def test_each_round_of_training_reads_only_its_own_texts(spark, monkeypatch):
+    # Invented texts. Together the rounds read every encoded row once.
+    monkeypatch.setattr(language_model, "TASK_SUBWORDS", 1_000)
+    rng = random.Random(3)
+    docs = frame(spark, [sentence(rng, 40) for _ in range(300)]).repartition(5)
+    path = language_model.default_tokenizer()
+    counts, encoded = language_model.read_corpus(docs, path)
+    read = spark.sparkContext.accumulator(0)
+    decode = language_model._read_ids
+
+    def counted(batches, tokenizer):
+        for ids in decode(batches, tokenizer):
+            read.add(len(ids))
+            yield ids
+
+    pieces = np.zeros(language_model.Subwords(path).end + 1, np.int64)
+    for r in counts.where("subword").collect():
+        pieces[r.key] = r.n
+    monkeypatch.setattr(language_model, "corpus_neighbours", lambda _, n, __: np.ones((len(n), language_model.CLASSES), np.int64))
+    monkeypatch.setattr(language_model, "_read_ids", counted)
+    language_model.train_attention(encoded, pieces, path)
+    assert read.value == pieces.sum()
